@@ -57,7 +57,8 @@ def local_day_of_epoch_ms(ms: str | Column, offset_seconds: int = SOURCE_OFFSET_
 def local_day_end(dt: str | Column, offset: str = SOURCE_OFFSET) -> Column:
     """The instant of midnight after local day ``dt``."""
     start = F.to_timestamp(F.concat(col_of(dt), F.lit(" 00:00:00" + offset)), "yyyy-MM-dd HH:mm:ssXXX")
-    return start + F.expr("INTERVAL 1 DAY")
+    # Whole microseconds, so a daylight-saving change of the session zone cannot shorten the day.
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(86_400_000_000))
 
 
 def epoch_seconds(ts: str | Column) -> Column:

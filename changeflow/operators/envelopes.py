@@ -95,8 +95,9 @@ def parse_envelopes(
     reason = (
         F.when(env.isNull() | env[_CORRUPT].isNotNull(), F.lit("not a JSON object"))
         .when(env["isDdl"].isNull(), F.lit("isDdl missing or not a boolean"))
-        .when(~env["isDdl"] & env["data"].isNull(), F.lit("data missing or not an array"))
     )
+    if "data" in names:
+        reason = reason.when(~env["isDdl"] & env["data"].isNull(), F.lit("data missing or not an array"))
     out = parsed.select(*keep, "_env", reason.alias("reject_reason"))
     valid = F.col("reject_reason").isNull()
     cols = []
@@ -110,6 +111,8 @@ def parse_envelopes(
 
 def row_envelopes(envelopes: DataFrame) -> DataFrame:
     """Valid envelopes of row changes: ``isDdl`` false and ``data`` an array."""
+    if "data" not in envelopes.columns:
+        raise ValueError("row changes need the data field decoded")
     return envelopes.filter(F.col("reject_reason").isNull() & ~F.col("isDdl"))
 
 
