@@ -27,6 +27,7 @@ def apply_changes(
     base: DataFrame | None = None,
     op: str = "op",
     row: str = "row",
+    keep_order: bool = False,
 ) -> DataFrame:
     """Current rows, with tombstones, after applying ``changes`` to ``base``.
 
@@ -36,6 +37,10 @@ def apply_changes(
     earlier current rows (with or without ``_deleted``); they come before
     every change. The result has one row per key seen and ``_deleted`` true
     where the last change was a DELETE.
+
+    With ``keep_order`` the result also keeps ``_order``, the position of the
+    change that won, so applying later batches on top of it orders changes by
+    their log position whatever batch they arrived in.
     """
     typed = [F.col(row).getItem(c).try_cast(t).alias(c) for c, t in columns.items()]
     events = changes.select(
@@ -45,19 +50,25 @@ def apply_changes(
     )
     if base is not None:
         deleted = F.col(DELETED) if DELETED in base.columns else F.lit(False)
-        nulls = [F.lit(None).cast(changes.schema[o].dataType).alias(o) for o in order]
+        if "_order" in base.columns:
+            base_order = F.col("_order")
+        else:
+            nulls = [F.lit(None).cast(changes.schema[o].dataType).alias(o) for o in order]
+            base_order = F.struct(F.lit(0).alias("_src"), *nulls)
         events = base.select(
             F.col(key).cast(columns[key]).alias("_key"),
-            F.struct(F.lit(0).alias("_src"), *nulls).alias("_order"),
+            base_order.alias("_order"),
             F.struct(*[F.col(c).cast(t).alias(c) for c, t in columns.items()], deleted.alias(DELETED)).alias("_image"),
         ).unionByName(events)
-    latest = events.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.max_by("_image", "_order").alias("_image"))
-    return latest.select("_image.*")
+    latest = events.filter(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.max_by(F.struct("_image", "_order"), "_order").alias("_win")
+    )
+    return latest.select("_win._image.*", *(["_win._order"] if keep_order else []))
 
 
 def current_rows(table: DataFrame) -> DataFrame:
-    """Drop the tombstones of an applied table."""
-    return table.filter(~F.col(DELETED)).drop(DELETED)
+    """Drop the tombstones (and change positions) of an applied table."""
+    return table.filter(~F.col(DELETED)).drop(DELETED, "_order")
 
 
 def version_history(changes: DataFrame, key: Column, order: Sequence[str], time: Column,
@@ -72,7 +83,7 @@ def overlay(row: str, old: str) -> Column:
     """The row as it was before an update: ``old``'s values laid over the row."""
     return F.transform_values(
         F.col(row),
-        lambda k, v: F.when(F.coalesce(F.map_contains_key(F.col(old), k), F.lit(False)), F.col(old).getItem(k)).otherwise(v),
+        lambda k, v: F.when(F.coalesce(F.map_contains_key(F.col(old), k), F.lit(False)), F.try_element_at(F.col(old), k)).otherwise(v),
     )
 
 

@@ -57,7 +57,7 @@ def row_images(entries: DataFrame, keep: Sequence[str] = ("log_file", "log_offse
 def changed_flag(before: Column, column: Column, value: Column) -> Column:
     """True when ``column`` is missing from ``before`` or its value differs, null-safely."""
     present = F.coalesce(F.map_contains_key(before, column), F.lit(False))
-    return ~present | ~before.getItem(column).eqNullSafe(value)
+    return ~present | ~F.try_element_at(before, column).eqNullSafe(value)
 
 
 def image_columns(images: DataFrame, keep: Sequence[str]) -> DataFrame:

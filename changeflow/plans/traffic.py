@@ -225,3 +225,32 @@ UV_IDLE_EXPIRY_LIFETIMES_SQL = CLICK_ROWS_CTE + """
   FROM flagged
 )
 SELECT dt, make_timestamp(started_us) AS started, count(DISTINCT user_id) AS uv FROM assigned GROUP BY 1, 2"""
+
+
+# Sliding windows of the click job: 30 seconds long, one ending every 20 seconds.
+WINDOW_LENGTH = "30 seconds"
+WINDOW_SLIDE = "20 seconds"
+# Spark windows start on the slide; starting them 10 seconds later makes them end on it.
+WINDOW_START = "10 seconds"
+
+
+def sliding_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks per province over 30-second windows ending every 20 seconds, on arrival time."""
+    clicks = click_rows(_records(spark, base), keep=("timestamp",), columns=("province",))
+    windows = F.window("timestamp", WINDOW_LENGTH, WINDOW_SLIDE, WINDOW_START)
+    counts = clicks.groupBy(windows.alias("w"), "province").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "province", "n")
+
+
+SLIDING_WINDOW_COUNTS_SQL = CLICK_ROWS_CTE + """
+, ends AS (
+  SELECT province, epoch_us("timestamp") AS us,
+         (CAST(floor(epoch_us("timestamp") / 20000000) AS BIGINT) + 1) * 20000000 AS e1
+  FROM click_rows
+), tagged AS (
+  SELECT province, e1 AS e FROM ends
+  UNION ALL
+  SELECT province, e1 + 20000000 FROM ends WHERE e1 + 20000000 - 30000000 <= us
+)
+SELECT make_timestamp(e - 30000000) AS window_start, make_timestamp(e) AS window_end, province, count(*) AS n
+FROM tagged GROUP BY 1, 2, 3"""
