@@ -100,7 +100,7 @@ def route_partition(changes: DataFrame, keys_by_table: Mapping[str, Sequence[str
 def primary_key_text(row: str = "row", pk_names: str = "pk_names") -> Column:
     """The values of the key columns joined by ``|``; null without key columns."""
     pk = F.col(pk_names)
-    joined = F.array_join(F.transform(pk, lambda k: F.col(row).getItem(k)), "|", "")
+    joined = F.array_join(F.transform(pk, lambda k: F.try_element_at(F.col(row), k)), "|", "")
     return F.when(pk.isNotNull() & (F.size(pk) > 0), joined)
 
 
