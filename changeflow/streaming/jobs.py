@@ -208,3 +208,18 @@ def list_table_folders(spark: SparkSession, out: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def change_audit_job(entries: DataFrame, out: str, checkpoint: str, exclude: Sequence[str],
+                     processing_time: str | None = None):
+    """Audit the row changes of replayed log batches: one row per image column, written per batch.
+
+    A batch is acknowledged (committed in the checkpoint) only after its
+    column rows are written.
+    """
+    from changeflow.plans.binlog import audit_columns
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        runner.write_part(audit_columns(batch, exclude), out, batch_id)
+
+    return runner.run(entries, sink, checkpoint, "append", processing_time)

@@ -102,3 +102,24 @@ def test_table_folders_split_and_type(spark, scratch):
     assert rejects.filter(F.col("reject_reason").isNull()).count() == 0 and rejects.count() > 0
     total = sum(runner.read_parts(spark, os.path.join(out, f)).count() for f in folders)
     assert total == sum(r.rows for r in streams.changes_to_table_folders(spark, base).collect())
+
+
+def test_change_audit_replays_bounded_batches(spark, scratch):
+    from changeflow.plans import binlog
+    from changeflow.sources import replay
+
+    base = data_dir("odd")
+    entries = read_table(spark, base, "binlog_entries")
+    staged = os.path.join(scratch, "staged")
+    replay.stage_batches(entries, staged, batch_size=1000)
+    sizes = [r["count"] for r in spark.read.parquet(staged).groupBy("batch_no").count().collect()]
+    assert max(sizes) <= 1000 and sum(sizes) == entries.count()
+    stream = replay.replay_stream(spark, staged, spark.read.parquet(staged).schema)
+    out, ck = os.path.join(scratch, "audit"), os.path.join(scratch, "ck")
+    query = jobs.change_audit_job(stream, out, ck, binlog.AUDIT_EXCLUDE)
+    query.processAllAvailable()
+    query.stop()
+    assert len(runner.list_batches(spark, out)) == len(sizes)
+    got = runner.read_parts(spark, out).drop(runner.BATCH)
+    want = binlog.change_audit_columns(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
