@@ -362,3 +362,36 @@ def click_table_net_rows(spark: SparkSession, base: str) -> DataFrame:
         .groupBy(F.substring("c_time", 1, 10).alias("dt"))
         .agg(F.sum("copies").cast("bigint").alias("rows"))
     )
+
+
+CLICK_TABLE_NET_ROWS_SQL = CHANGE_ROWS_CTE + """
+, clicks AS (
+  SELECT "timestamp", "partition", "offset", row_pos, op, elem,
+         json_extract(j, '$.old[' || row_pos || ']') AS old_e
+  FROM change_rows WHERE database = 'adtrack' AND "table" = 'user_click_log'
+), images AS (
+  SELECT "timestamp", "partition", "offset", row_pos, op, 1 AS sub, elem AS img, 1 AS step FROM clicks
+  WHERE op IN ('INSERT', 'UPDATE')
+  UNION ALL
+  SELECT "timestamp", "partition", "offset", row_pos, op, 0, elem, -1 FROM clicks WHERE op = 'DELETE'
+  UNION ALL
+  SELECT "timestamp", "partition", "offset", row_pos, op, 0, json_merge_patch(elem, old_e), -1 FROM clicks
+  WHERE op = 'UPDATE' AND old_e IS NOT NULL
+  UNION ALL
+  SELECT "timestamp", "partition", "offset", row_pos, op, 0, elem, -1 FROM clicks WHERE op = 'UPDATE' AND old_e IS NULL
+), steps AS (
+  SELECT "timestamp", "partition", "offset", row_pos, sub, step,
+         img->>'user_id' AS user_id, img->>'ip' AS ip, img->>'ad_id' AS ad_id, img->>'province' AS province,
+         img->>'city' AS city, img->>'c_time' AS c_time
+  FROM images
+), walk AS (
+  SELECT *, sum(step) OVER (PARTITION BY user_id, ip, ad_id, province, city, c_time
+                            ORDER BY "timestamp", "partition", "offset", row_pos, sub
+                            ROWS UNBOUNDED PRECEDING) AS run
+  FROM steps
+), per_value AS (
+  SELECT c_time, sum(step) - least(0, min(run)) AS copies FROM walk
+  GROUP BY user_id, ip, ad_id, province, city, c_time
+)
+SELECT substr(c_time, 1, 10) AS dt, CAST(sum(copies) AS BIGINT) AS rows
+FROM per_value WHERE c_time IS NOT NULL AND copies > 0 GROUP BY 1"""

@@ -254,3 +254,35 @@ SLIDING_WINDOW_COUNTS_SQL = CLICK_ROWS_CTE + """
 )
 SELECT make_timestamp(e - 30000000) AS window_start, make_timestamp(e) AS window_end, province, count(*) AS n
 FROM tagged GROUP BY 1, 2, 3"""
+
+
+# Ads listed per day by the top-ads report.
+TOP_ADS = 10
+
+
+def top_ads_daily(spark: SparkSession, base: str, k: int = TOP_ADS) -> DataFrame:
+    """The ``k`` most clicked ads of each day, ranked by clicks then ad id.
+
+    Clicks are first reduced to one row per (day, ad); the ranking window then
+    sees at most one row per ad and day.
+    """
+    clicks = daily_clicks(_records(spark, base), columns=("ad_id", "c_time")).filter(F.col("ad_id").isNotNull())
+    per_ad = clicks.groupBy("dt", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    rank = F.row_number().over(Window.partitionBy("dt").orderBy(F.col("clicks").desc(), F.col("ad_id")))
+    return per_ad.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select("dt", "rank", "ad_id", "clicks")
+
+
+TOP_ADS_DAILY_SQL = CLICK_ROWS_CTE + """
+, per_ad AS (SELECT dt, ad_id, count(*) AS clicks FROM daily_clicks WHERE ad_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY dt ORDER BY clicks DESC, ad_id) AS INTEGER) AS rank FROM per_ad)
+SELECT dt, rank, ad_id, clicks FROM ranked WHERE rank <= 10"""
+
+
+def province_daily_uv(spark: SparkSession, base: str) -> DataFrame:
+    """Page views and exact unique visitors per day and province."""
+    clicks = daily_clicks(_records(spark, base), columns=("user_id", "province", "c_time"))
+    return metrics.pv_uv_by(clicks, ["dt", "province"])
+
+
+PROVINCE_DAILY_UV_SQL = CLICK_ROWS_CTE + """
+SELECT dt, province, count(*) AS pv, count(DISTINCT user_id) AS uv FROM daily_clicks GROUP BY dt, province"""

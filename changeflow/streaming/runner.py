@@ -16,7 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,8 +82,9 @@ def read_newest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) ->
     """The newest row per key over all parts: the result of an update-mode job."""
     parts = read_parts(spark, path)
     cols = [c for c in parts.columns if c != BATCH]
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return parts.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).select(*cols)
+    values = [c for c in cols if c not in keys]
+    newest = parts.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values]).select(*cols)
 
 
 def run(
