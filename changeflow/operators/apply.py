@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.ordering import with_next
+from changeflow.operators.ordering import with_next, with_ordinal
 
 DELETED = "_deleted"
 
@@ -92,26 +92,39 @@ def net_copies(changes: DataFrame, fields: Sequence[str], order: Sequence[str],
 
     INSERT adds a copy; DELETE removes one equal copy if any; UPDATE removes
     one copy of its earlier image if any and adds the new one. Values compare
-    on ``fields`` with null equal to null. For one value the changes form a
-    walk of +1 and -1 steps that cannot go below zero, whose end is the sum
-    of the steps minus the lowest (non-positive) running sum.
+    on ``fields`` with null equal to null.
+
+    For one value the changes form a walk of +1 and -1 steps that cannot go
+    below zero; it ends at the sum of the steps minus the lowest running sum
+    (when that is negative). The running sum only falls at a -1 step, where it
+    equals the step's position among all the value's steps minus twice its
+    position among the value's -1 steps. Both positions are distributed
+    ordinals, so even a value holding a large share of all rows is spread
+    over every task.
     """
     before = overlay("row", "old")
+
+    def step(sub: int, image, delta: int):
+        return F.struct(F.lit(sub).alias("_sub"), image.alias("_img"), F.lit(delta).alias("_step"))
+
+    kind = F.col(op)
     steps = changes.select(
         *order,
         F.explode(
-            F.when(F.col(op) == "INSERT", F.array(F.struct(F.lit(0).alias("_sub"), F.col("row").alias("_img"), F.lit(1).alias("_step"))))
-            .when(F.col(op) == "DELETE", F.array(F.struct(F.lit(0).alias("_sub"), F.col("row").alias("_img"), F.lit(-1).alias("_step"))))
-            .when(F.col(op) == "UPDATE", F.array(
-                F.struct(F.lit(0).alias("_sub"), before.alias("_img"), F.lit(-1).alias("_step")),
-                F.struct(F.lit(1).alias("_sub"), F.col("row").alias("_img"), F.lit(1).alias("_step")),
-            ))
+            F.when(kind == "INSERT", F.array(step(0, F.col("row"), 1)))
+            .when(kind == "DELETE", F.array(step(0, F.col("row"), -1)))
+            .when(kind == "UPDATE", F.array(step(0, before, -1), step(1, F.col("row"), 1)))
         ).alias("_e"),
     ).select(*order, "_e._sub", "_e._step", *[F.col("_e._img").getItem(f).alias(f) for f in fields])
-    walk = Window.partitionBy(*fields).orderBy(*order, "_sub").rowsBetween(Window.unboundedPreceding, 0)
-    running = steps.withColumn("_run", F.sum("_step").over(walk))
-    per_value = running.groupBy(*fields).agg(
-        F.sum("_step").alias("_total"), F.min("_run").alias("_low")
-    )
-    copies = F.col("_total") - F.least(F.lit(0), F.col("_low"))
-    return per_value.select(*fields, copies.cast("bigint").alias("copies")).filter(F.col("copies") > 0)
+    walk_order = [*order, "_sub"]
+    totals = steps.groupBy(*fields).agg(F.sum("_step").alias("_total"))
+    placed = with_ordinal(steps, list(fields), walk_order, name="_pos")
+    removals = with_ordinal(placed.filter(F.col("_step") < 0), list(fields), walk_order, name="_removal")
+    lows = removals.groupBy(*fields).agg(F.min(F.col("_pos") - 2 * F.col("_removal")).alias("_low"))
+    cond = None
+    for f in fields:
+        c = totals[f].eqNullSafe(lows[f])
+        cond = c if cond is None else cond & c
+    joined = totals.join(lows, cond, "left").select(*[totals[f] for f in fields], "_total", "_low")
+    copies = F.col("_total") - F.least(F.lit(0), F.coalesce(F.col("_low"), F.lit(0)))
+    return joined.select(*fields, copies.cast("bigint").alias("copies")).filter(F.col("copies") > 0)

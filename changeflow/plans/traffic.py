@@ -256,20 +256,28 @@ SELECT make_timestamp(e - 30000000) AS window_start, make_timestamp(e) AS window
 FROM tagged GROUP BY 1, 2, 3"""
 
 
-# Ads listed per day by the top-ads report.
+# Ads listed per day by the top-ads report, and the hash buckets its ranking is split over.
 TOP_ADS = 10
+RANK_BUCKETS = 64
 
 
 def top_ads_daily(spark: SparkSession, base: str, k: int = TOP_ADS) -> DataFrame:
     """The ``k`` most clicked ads of each day, ranked by clicks then ad id.
 
-    Clicks are first reduced to one row per (day, ad); the ranking window then
-    sees at most one row per ad and day.
+    Clicks are first reduced to one row per (day, ad). The ranking then runs
+    in two steps so that no day's whole ad list meets in one task: the top
+    ``k`` within hash buckets of ads, then the top ``k`` of those candidates
+    (at most ``k`` per bucket) per day.
     """
     clicks = daily_clicks(_records(spark, base), columns=("ad_id", "c_time")).filter(F.col("ad_id").isNotNull())
     per_ad = clicks.groupBy("dt", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-    rank = F.row_number().over(Window.partitionBy("dt").orderBy(F.col("clicks").desc(), F.col("ad_id")))
-    return per_ad.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k).select("dt", "rank", "ad_id", "clicks")
+    by_clicks = (F.col("clicks").desc(), F.col("ad_id"))
+    bucket = F.pmod(F.xxhash64("ad_id"), F.lit(RANK_BUCKETS))
+    local = F.row_number().over(Window.partitionBy("dt", "_bucket").orderBy(*by_clicks))
+    candidates = per_ad.withColumn("_bucket", bucket).withColumn("_local", local).filter(F.col("_local") <= k)
+    rank = F.row_number().over(Window.partitionBy("dt").orderBy(*by_clicks))
+    ranked = candidates.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("dt", "rank", "ad_id", "clicks")
 
 
 TOP_ADS_DAILY_SQL = CLICK_ROWS_CTE + """
