@@ -223,3 +223,42 @@ def change_audit_job(entries: DataFrame, out: str, checkpoint: str, exclude: Seq
         runner.write_part(audit_columns(batch, exclude), out, batch_id)
 
     return runner.run(entries, sink, checkpoint, "append", processing_time)
+
+
+def per_batch_job(stream: DataFrame, compute: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                  processing_time: str | None = None):
+    """Run ``compute`` on each micro-batch alone, tagged with the batch id, and keep its result.
+
+    Nothing is remembered across batches: this is how per-batch distinct rows
+    and per-batch counts behave, unlike a streaming ``dropDuplicates``.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        runner.write_part(compute(tagged), out, batch_id)
+    return runner.run(stream, sink, checkpoint, "append", processing_time)
+
+
+def batch_distinct_job(stream: DataFrame, cols: Sequence[str], out: str, checkpoint: str,
+                       processing_time: str | None = None):
+    """Distinct values of ``cols`` inside each micro-batch only."""
+    return per_batch_job(stream, lambda df: metrics.batch_distinct(df, cols), out, checkpoint, processing_time)
+
+
+def count_per_batch_job(stream: DataFrame, keys: Sequence[str], out: str, checkpoint: str,
+                        processing_time: str | None = None):
+    """Counts per key within each micro-batch alone."""
+    return per_batch_job(stream, lambda df: metrics.count_per_batch(df, keys), out, checkpoint, processing_time)
+
+
+def read_batch_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The rows an update-mode running count emitted, one per key and micro-batch that touched it."""
+    return runner.read_parts(spark, out).withColumnRenamed(runner.BATCH, "batch_id").withColumnRenamed(
+        "_total", "total")
+
+
+def preview_sink(order_by: Sequence[str], n: int = 10) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that prints the first ``n`` rows of each batch in a fixed order."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        print(f"batch {batch_id}")
+        metrics.preview(batch, order_by, n).show(n, truncate=False)
+    return sink

@@ -123,3 +123,34 @@ def test_change_audit_replays_bounded_batches(spark, scratch):
     got = runner.read_parts(spark, out).drop(runner.BATCH)
     want = binlog.change_audit_columns(spark, base)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_per_batch_metrics_forget_earlier_batches(spark, scratch):
+    base = data_dir("odd")
+    from changeflow.operators.clicks import daily_clicks
+
+    out_d, out_c, out_t = (os.path.join(scratch, n) for n in ("distinct", "counts", "totals"))
+    ck_d, ck_c, ck_t = (os.path.join(scratch, n) for n in ("ck_d", "ck_c", "ck_t"))
+
+    def start_all(stream):
+        clicks = daily_clicks(stream, columns=("province", "ad_id", "c_time"))
+        q1 = jobs.batch_distinct_job(clicks, ["dt", "province"], out_d, ck_d)
+        q1.awaitTermination()
+        q2 = jobs.count_per_batch_job(clicks, ["ad_id"], out_c, ck_c)
+        q2.awaitTermination()
+        return jobs.running_totals(clicks, ["dt", "province"], out_t, ck_t)
+
+    _run_in_two_halves(spark, base, scratch, start_all)
+    distinct = runner.read_parts(spark, out_d)
+    assert distinct.groupBy("batch_id", "dt", "province").count().filter("count > 1").count() == 0
+    batches = distinct.select("batch_id").distinct().count()
+    assert batches >= 3
+    counts = runner.read_parts(spark, out_c)
+    totals = jobs.read_batch_totals(spark, out_t)
+    # Running totals: the newest emission per key equals the key's page views.
+    final = {(r.dt, r.province): r.total for r in runner.read_newest_per_key(spark, out_t, ["dt", "province"])
+             .withColumnRenamed("_total", "total").collect()}
+    want = {(r.dt, r.province): r.pv for r in streams.province_daily_pv(spark, base).collect()}
+    assert final == want
+    assert totals.select("batch_id").distinct().count() == batches
+    assert counts.agg(F.sum("n")).first()[0] == sum(want.values())
