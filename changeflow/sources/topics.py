@@ -142,3 +142,29 @@ def partition_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
         "group_id", "topic", "partition", "committed_offset", end.alias("end_offset"),
         (end - F.col("committed_offset")).alias("lag"),
     )
+
+
+def starting_offsets(commits: DataFrame, group_id: str, topics: Sequence[str],
+                     partitions: Mapping[str, Sequence[int]] | None = None) -> dict:
+    """Kafka ``startingOffsets`` for a group: its latest commit per partition.
+
+    Partitions listed in ``partitions`` that the group never committed start
+    at the end (-1). The latest commits have one row per partition the group
+    consumes, so they are small enough to bring to the driver for the option.
+    """
+    latest = latest_commits(commits, group_id).filter(F.col("topic").isin(list(topics))).collect()
+    offsets: dict[str, dict[int, int]] = {t: {} for t in topics}
+    for t, parts in (partitions or {}).items():
+        for p in parts:
+            offsets.setdefault(t, {})[int(p)] = -1
+    for row in latest:
+        offsets[row["topic"]][int(row["partition"])] = int(row["committed_offset"])
+    return offsets
+
+
+def next_commits(batch: DataFrame, group_id: str) -> DataFrame:
+    """Offset commits after a batch: per topic and partition, the offset after the last record read."""
+    return batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"),
+    )

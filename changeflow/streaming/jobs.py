@@ -262,3 +262,25 @@ def preview_sink(order_by: Sequence[str], n: int = 10) -> Callable[[DataFrame, i
         print(f"batch {batch_id}")
         metrics.preview(batch, order_by, n).show(n, truncate=False)
     return sink
+
+
+def consume_and_commit(records: DataFrame, group_id: str, out: str, commits: str, checkpoint: str,
+                       transform: Callable[[DataFrame], DataFrame] | None = None,
+                       processing_time: str | None = None):
+    """Consume records as a group: write each batch's output, then log the group's new offsets.
+
+    Offsets are appended to the ``commits`` table only after the batch's output
+    is written, so a consumer restarting from the latest commits never skips
+    records whose output is missing.
+    """
+    from changeflow.sources.topics import next_commits
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            runner.write_part(transform(batch) if transform else batch, out, batch_id)
+            next_commits(batch, group_id).write.mode("append").parquet(commits)
+        finally:
+            batch.unpersist()
+
+    return runner.run(records, sink, checkpoint, "append", processing_time)

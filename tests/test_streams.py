@@ -154,3 +154,20 @@ def test_per_batch_metrics_forget_earlier_batches(spark, scratch):
     assert final == want
     assert totals.select("batch_id").distinct().count() == batches
     assert counts.agg(F.sum("n")).first()[0] == sum(want.values())
+
+
+def test_consumer_commits_follow_output_and_resume(spark, scratch):
+    from changeflow.sources import topics as topic_src
+
+    base = data_dir("odd")
+    records = read_table(spark, base, "topic_records")
+    out, commits, ck = (os.path.join(scratch, n) for n in ("out", "commits", "ck"))
+    _run_in_two_halves(spark, base, scratch, lambda s: jobs.consume_and_commit(s, "g1", out, commits, ck))
+    logged = spark.read.parquet(commits)
+    ends = {(r.topic, r.partition): r.end_offset for r in topic_src.end_offsets(records).collect()}
+    latest = {(r.topic, r.partition): r.committed_offset for r in topic_src.latest_commits(logged, "g1").collect()}
+    assert latest == ends
+    assert runner.read_parts(spark, out).count() == records.count()
+    assert topic_src.resume_from_commits(records, logged, "g1").count() == 0
+    start = topic_src.starting_offsets(logged, "g1", ["cdc-main"])
+    assert start["cdc-main"] == {p: o for (t, p), o in ends.items() if t == "cdc-main"}
