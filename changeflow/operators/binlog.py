@@ -67,13 +67,15 @@ def image_columns(images: DataFrame, keep: Sequence[str]) -> DataFrame:
     and otherwise true when the column is missing from the before image or
     its value differs null-safely. The before image comes first.
     """
-    et = F.col("event_type")
+    et = F.col("_event_type")
     parts = F.array(
         F.struct(F.lit(0).alias("_k"), F.lit("before").alias("image"), F.col("before").alias("_m")),
         F.struct(F.lit(1).alias("_k"), F.lit("after").alias("image"), F.col("after").alias("_m")),
     )
-    per_image = images.select(*keep, "before", F.inline(parts)).filter(F.col("_m").isNotNull())
-    cols = per_image.select(*keep, "before", "_k", "image", F.explode("_m").alias("column_name", "value"))
+    carried = [*keep, F.col("event_type").alias("_event_type"), "before"]
+    per_image = images.select(*carried, F.inline(parts)).filter(F.col("_m").isNotNull())
+    cols = per_image.select(*keep, "_event_type", "before", "_k", "image",
+                            F.explode("_m").alias("column_name", "value"))
     updated = (
         F.when(F.col("image") == "before", F.lit(False))
         .when(et == "INSERT", F.lit(True))

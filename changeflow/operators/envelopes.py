@@ -77,6 +77,7 @@ def parse_envelopes(
     fields: Iterable[str] | None = None,
     value: str = "value",
     keep_value: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Decode each record's value into envelope columns plus ``reject_reason``.
 
@@ -84,7 +85,8 @@ def parse_envelopes(
     ``isDdl`` is a boolean and, when ``isDdl`` is false, whose ``data`` is an
     array. Valid records have a null ``reject_reason``; for the others the
     reason is set and every envelope column is null. The other columns of
-    ``messages`` pass through unchanged.
+    ``messages`` pass through unchanged. With ``strict`` the first rejected
+    record fails the job instead, naming the reason.
     """
     schema = envelope_schema(fields)
     names = [f.name for f in schema.fields if f.name != _CORRUPT]
@@ -98,6 +100,9 @@ def parse_envelopes(
     )
     if "data" in names:
         reason = reason.when(~env["isDdl"] & env["data"].isNull(), F.lit("data missing or not an array"))
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("rejected change message: "), reason))
+        reason = F.when(reason.isNull(), F.lit(None).cast("string")).otherwise(failure.cast("string"))
     out = parsed.select(*keep, "_env", reason.alias("reject_reason"))
     valid = F.col("reject_reason").isNull()
     cols = []

@@ -116,6 +116,35 @@ def running_totals_per_batch(df: DataFrame, keys: Sequence[str], batch: str = "b
     return per_batch.select(batch, *keys, F.sum("_n").over(upto).cast("bigint").alias(name))
 
 
+def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20,
+                   user: str = "user_id") -> DataFrame:
+    """Visitor sets per day that restart after ``idle_seconds`` without a row.
+
+    Per day, rows in arrival order; a row arriving more than ``idle_seconds``
+    after the previous row of its day starts a new lifetime (exactly
+    ``idle_seconds`` does not). Returns ``(dt, started, uv)``.
+
+    Rows of one day within the same ``idle_seconds``-long slice of arrival
+    time are never split, so each day is first reduced to its slices (a
+    number bounded by the time span, not by the data). The gaps between
+    consecutive slices decide where lifetimes start; each row then finds its
+    lifetime by its slice.
+    """
+    step = idle_seconds * 1_000_000
+    rows = clicks.withColumn("_us", F.unix_micros(arrival)).withColumn("_slice", F.floor(F.col("_us") / step))
+    slices = rows.groupBy("dt", "_slice").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+    by_day = Window.partitionBy("dt").orderBy("_slice")
+    gap = F.col("_first") - F.lag("_last").over(by_day)
+    slices = slices.withColumn("_new", F.when(gap.isNull() | (gap > step), F.col("_first")))
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    slices = slices.withColumn("_started", F.max("_new").over(upto)).select("dt", "_slice", "_started")
+    visitors = rows.select("dt", "_slice", user).distinct()
+    joined = visitors.join(slices, ["dt", "_slice"])
+    return joined.groupBy("dt", "_started").agg(F.count_distinct(user).alias("uv")).select(
+        "dt", F.timestamp_micros("_started").alias("started"), "uv"
+    )
+
+
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows in a fixed order, as a console preview shows them."""
     return df.orderBy(*order_by).limit(n)

@@ -188,28 +188,9 @@ FROM change_rows WHERE elem->>'c_time' IS NOT NULL GROUP BY 1"""
 
 
 def uv_idle_expiry_lifetimes(spark: SparkSession, base: str, idle_seconds: int = 20) -> DataFrame:
-    """Daily visitor sets that restart from zero after ``idle_seconds`` without a row.
-
-    Rows of one day within the same ``idle_seconds``-long slice of arrival time
-    are never split, so the day's rows are first reduced to those slices (their
-    count is bounded by the time span, not by the data). The gaps between
-    consecutive slices decide where lifetimes start; each row then finds its
-    lifetime by its slice.
-    """
+    """Daily visitor sets that restart from zero after ``idle_seconds`` without a row, as a store's expiry does."""
     clicks = daily_clicks(_records(spark, base), keep=("timestamp",), columns=("user_id", "c_time"))
-    step = idle_seconds * 1_000_000
-    clicks = clicks.withColumn("_us", F.unix_micros("timestamp")).withColumn("_slice", F.floor(F.col("_us") / step))
-    slices = clicks.groupBy("dt", "_slice").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    by_day = Window.partitionBy("dt").orderBy("_slice")
-    gap = F.col("_first") - F.lag("_last").over(by_day)
-    slices = slices.withColumn("_new", F.when(gap.isNull() | (gap > step), F.col("_first")))
-    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    slices = slices.withColumn("_started", F.max("_new").over(upto)).select("dt", "_slice", "_started")
-    visitors = clicks.select("dt", "_slice", "user_id").distinct()
-    joined = visitors.join(slices, ["dt", "_slice"])
-    return joined.groupBy("dt", "_started").agg(F.count_distinct("user_id").alias("uv")).select(
-        "dt", F.timestamp_micros("_started").alias("started"), "uv"
-    )
+    return metrics.idle_lifetimes(clicks, "timestamp", idle_seconds)
 
 
 UV_IDLE_EXPIRY_LIFETIMES_SQL = CLICK_ROWS_CTE + """
