@@ -20,6 +20,7 @@ from changeflow.operators.envelopes import (
 )
 from changeflow.plans.oracle_sql import CHANGE_ROWS_CTE, CLICK_ROWS_CTE
 from changeflow.session import read_table
+from changeflow.sinks.files import write_quarantine
 
 POSITION = ("topic", "partition", "offset")
 ROW_POSITION = ("topic", "partition", "offset", "row_pos")
@@ -81,12 +82,20 @@ SELECT topic, "partition", "offset", value FROM topic_records
 WHERE value IS NOT NULL AND regexp_matches(value, '[^ \t\r\n]')"""
 
 
-def parse_envelopes_report(spark: SparkSession, base: str) -> DataFrame:
-    """Every non-blank record decoded into envelope fields, rejects marked with a reason."""
-    env = parse_envelopes(
-        drop_empty(_records(spark, base)).select(*POSITION, "value"),
-        ("data", "database", "table", "type", "isDdl", "es", "ts"),
-    )
+def parse_envelopes_report(spark: SparkSession, base: str, quarantine: str | None = None,
+                           strict: bool = False) -> DataFrame:
+    """Every non-blank record decoded into envelope fields, rejects marked with a reason.
+
+    With ``quarantine`` the rejected records are also appended there with
+    their value and reason; with ``strict`` the first rejected record fails
+    the job.
+    """
+    records = drop_empty(_records(spark, base)).select(*POSITION, "value")
+    if quarantine is not None:
+        rejects = parse_envelopes(records, ("data", "isDdl"), keep_value=True)
+        write_quarantine(rejects.filter(F.col("reject_reason").isNotNull()).select(*POSITION, "value",
+                                                                                   "reject_reason"), quarantine)
+    env = parse_envelopes(records, ("data", "database", "table", "type", "isDdl", "es", "ts"), strict=strict)
     rows = F.when(F.col("reject_reason").isNull(), F.coalesce(F.size("data"), F.lit(0)))
     return env.select(
         *POSITION, "database", "table", "type", F.col("isDdl").alias("is_ddl"), "es", "ts",
@@ -213,10 +222,17 @@ BIND_CLICK_ROWS_SQL = CLICK_ROWS_CTE + """
 SELECT topic, "partition", "offset", row_pos, user_id, ip, ad_id, province, city, c_time FROM click_rows"""
 
 
-def click_event_time(spark: SparkSession, base: str) -> DataFrame:
-    """Click times typed as an instant and a day; unreadable times left null."""
+def click_event_time(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Click times typed as an instant and a day; unreadable times left null.
+
+    With ``quarantine`` the rows whose time does not parse are also appended
+    there with their reason.
+    """
     clicks = click_rows(_records(spark, base).drop("key", "timestamp"), columns=("c_time",))
-    return event_time(clicks).select(*ROW_POSITION, "c_time", "dt", "event_ts")
+    typed = event_time(clicks)
+    if quarantine is not None:
+        write_quarantine(typed.filter(F.col("reject_reason").isNotNull()), quarantine)
+    return typed.select(*ROW_POSITION, "c_time", "dt", "event_ts")
 
 
 CLICK_EVENT_TIME_SQL = CLICK_ROWS_CTE + r"""

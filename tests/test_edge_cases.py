@@ -141,3 +141,18 @@ def test_updates_and_deletes_count_only_when_asked(spark):
     assert bind_rows(changes).count() == 1
     legacy = bind_rows(changes, database=None, table=None, ops=None)
     assert legacy.count() == 3 and legacy.first().city is None
+
+
+def test_quarantine_folders_receive_the_rejects(spark, scratch):
+    import os
+
+    from changeflow.plans import changes
+    from oracle import data_dir
+
+    base = data_dir("odd")
+    q1, q2 = os.path.join(scratch, "envelopes"), os.path.join(scratch, "times")
+    report = changes.parse_envelopes_report(spark, base, quarantine=q1)
+    rejected = report.filter(F.col("reject_reason").isNotNull()).count()
+    assert spark.read.parquet(q1).count() == rejected > 0
+    times = changes.click_event_time(spark, base, quarantine=q2)
+    assert spark.read.parquet(q2).count() == times.filter(F.col("event_ts").isNull()).count() > 0
