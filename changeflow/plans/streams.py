@@ -42,10 +42,15 @@ def _wait(query) -> None:
         raise query.exception()
 
 
-def daily_uv_from_change_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The main job: exact daily unique visitors from the change stream, nothing expiring."""
+def daily_uv_from_change_stream(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The main job: exact daily unique visitors from the change stream, nothing expiring.
+
+    Each new (day, user) pair is also added to the visitor set ``uv:<dt>`` of
+    a set store kept as a table under ``store`` (one part per micro-batch).
+    """
     out, checkpoint = _folders(spark, "daily_uv_from_change_stream")
-    _wait(jobs.daily_uv_job(record_stream(spark, base), out, checkpoint))
+    sets = store or f"{out}_visitor_sets"
+    _wait(jobs.daily_uv_job(record_stream(spark, base), out, checkpoint, store=jobs.set_store_writer(sets)))
     return jobs.read_daily_uv(spark, out)
 
 

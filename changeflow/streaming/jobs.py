@@ -65,6 +65,17 @@ def visitor_sink(out: str, store: Callable[[DataFrame, int], None] | None = None
     return sink
 
 
+def set_store_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A visitor-set store kept as a table: each batch's new ``(kv_key, member)`` pairs as one part.
+
+    Writing a batch again replaces its part, so redelivery adds nothing; the
+    store's sets are the union of all parts.
+    """
+    def write(members: DataFrame, batch_id: int) -> None:
+        runner.write_part(members, path, batch_id)
+    return write
+
+
 def daily_uv_job(records: DataFrame, out: str, checkpoint: str, store=None, retention: str | None = None,
                  processing_time: str | None = None):
     """The main job: exact daily unique visitors kept as per-day visitor sets.

@@ -171,3 +171,11 @@ def test_consumer_commits_follow_output_and_resume(spark, scratch):
     assert topic_src.resume_from_commits(records, logged, "g1").count() == 0
     start = topic_src.starting_offsets(logged, "g1", ["cdc-main"])
     assert start["cdc-main"] == {p: o for (t, p), o in ends.items() if t == "cdc-main"}
+
+
+def test_main_job_fills_the_visitor_sets(spark, scratch):
+    base = data_dir("odd")
+    store = os.path.join(scratch, "sets")
+    uv = {r.dt: r.uv for r in streams.daily_uv_from_change_stream(spark, base, store=store).collect()}
+    sets = runner.read_parts(spark, store).groupBy("kv_key").agg(F.count_distinct("member").alias("n")).collect()
+    assert {r.kv_key: r.n for r in sets} == {"uv:" + d: n for d, n in uv.items()}
