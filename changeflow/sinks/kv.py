@@ -97,23 +97,29 @@ def increment_counters(increments: DataFrame, client_factory, batch_id: int, bat
     _for_each_partition(per_key, client_factory, command, batch_size)
 
 
-_PUSH_CHUNK = (
-    "local done = redis.call('GET', KEYS[2]) "
-    "if done then local b, c = string.match(done, '(%d+):(%d+)') "
-    "if tonumber(b) > tonumber(ARGV[1]) or (tonumber(b) == tonumber(ARGV[1]) and tonumber(c) >= tonumber(ARGV[2])) "
-    "then return 0 end end "
-    "redis.call('SET', KEYS[2], ARGV[1] .. ':' .. ARGV[2]) "
-    "for i = 3, #ARGV do redis.call('LPUSH', KEYS[1], ARGV[i]) end return 1"
-)
+def _push_script(command: str) -> str:
+    """A script that pushes ARGV[3..] with ``command`` unless the key's guard already holds this chunk."""
+    return (
+        "local done = redis.call('GET', KEYS[2]) "
+        "if done then local b, c = string.match(done, '(%d+):(%d+)') "
+        "if tonumber(b) > tonumber(ARGV[1]) or (tonumber(b) == tonumber(ARGV[1]) and tonumber(c) >= tonumber(ARGV[2])) "
+        "then return 0 end end "
+        "redis.call('SET', KEYS[2], ARGV[1] .. ':' .. ARGV[2]) "
+        f"for i = 3, #ARGV do redis.call('{command}', KEYS[1], ARGV[i]) end return 1"
+    )
+
+
+_PUSH_HEAD = _push_script("LPUSH")
+_PUSH_TAIL = _push_script("RPUSH")
 
 
-def _push_partition(rows, client_factory, batch_id: int, chunk_size: int) -> None:
+def _push_partition(rows, client_factory, batch_id: int, chunk_size: int, script: str) -> None:
     client = client_factory()
     key, chunk, values = None, 0, []
 
     def flush():
         if values:
-            client.eval(_PUSH_CHUNK, 2, key, GUARD_PREFIX + key, batch_id, chunk, *values)
+            client.eval(script, 2, key, GUARD_PREFIX + key, batch_id, chunk, *values)
 
     for row in rows:
         if row["kv_key"] != key:
@@ -126,13 +132,18 @@ def _push_partition(rows, client_factory, batch_id: int, chunk_size: int) -> Non
     flush()
 
 
-def push_lists(items: DataFrame, client_factory, batch_id: int, order: list[str], chunk_size: int = 500) -> None:
-    """LPUSH each key's values in ``order`` (the newest ends at the head), at most once per batch id.
+def push_lists(items: DataFrame, client_factory, batch_id: int, order: list[str], chunk_size: int = 500,
+               side: str = "head") -> None:
+    """Push each key's values in ``order`` on the list's head (LPUSH) or tail (RPUSH), at most once per batch id.
 
-    A key's items are streamed in order through one task (a list is one key
-    of the store, so its pushes are sequential anyway) and sent in chunks;
-    each chunk records ``batch:chunk`` under the key's guard in the same
-    script, so a retried task skips the chunks already pushed.
+    On the head the newest item ends first; on the tail the lists keep arrival
+    order. A key's items are streamed in order through one task (a list is
+    one key of the store, so its pushes are sequential anyway) and sent in
+    chunks; each chunk records ``batch:chunk`` under the key's guard in the
+    same script, so a retried task skips the chunks already pushed.
     """
+    if side not in ("head", "tail"):
+        raise ValueError("side must be 'head' or 'tail'")
+    script = _PUSH_HEAD if side == "head" else _PUSH_TAIL
     ordered = items.repartition("kv_key").sortWithinPartitions("kv_key", *order)
-    ordered.foreachPartition(lambda rows: _push_partition(rows, client_factory, batch_id, chunk_size))
+    ordered.foreachPartition(lambda rows: _push_partition(rows, client_factory, batch_id, chunk_size, script))

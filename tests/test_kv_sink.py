@@ -11,6 +11,7 @@ import sys
 import uuid
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from changeflow.sinks import kv as kv_sink
 
@@ -65,14 +66,17 @@ def replay(folder):
             elif cmd == "eval":
                 script, _n, key, guard, batch = args[:5]
                 rest = args[5:]
-                if "LPUSH" in script:
+                if "PUSH" in script:
                     chunk, values = rest[0], rest[1:]
                     done = guards.get(guard)
                     if done is not None and tuple(done) >= (batch, chunk):
                         continue
                     guards[guard] = (batch, chunk)
                     for v in values:
-                        store.setdefault(key, []).insert(0, v)
+                        if "LPUSH" in script:
+                            store.setdefault(key, []).insert(0, v)
+                        else:
+                            store.setdefault(key, []).append(v)
                 else:
                     if guards.get(guard, -1) >= batch:
                         continue
@@ -91,7 +95,10 @@ def test_sets_counters_and_lists_survive_redelivery(spark, scratch):
         kv_sink.add_set_members(members, factory(scratch))
         kv_sink.increment_counters(counts, factory(scratch), batch_id=4)
         kv_sink.push_lists(items, factory(scratch), batch_id=4, order=["t"], chunk_size=2)
+        kv_sink.push_lists(items.withColumn("kv_key", F.concat(F.lit("tail:"), "kv_key")), factory(scratch),
+                           batch_id=4, order=["t"], chunk_size=2, side="tail")
     store = replay(scratch)
     assert store["uv:d1"] == {"u1", "u2"} and store["uv:d2"] == {"u1"}
     assert store["clicks:u1"] == 3 and store["clicks:u2"] == 1
     assert store["l:u1"] == ["c", "b", "a"] and store["l:u2"] == ["x"]
+    assert store["tail:l:u1"] == ["a", "b", "c"]
