@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.ordering import with_next, with_ordinal
+from changeflow.operators.ordering import subset_ordinals, with_next
 
 DELETED = "_deleted"
 
@@ -80,11 +80,14 @@ def version_history(changes: DataFrame, key: Column, order: Sequence[str], time:
 
 
 def overlay(row: str, old: str) -> Column:
-    """The row as it was before an update: ``old``'s values laid over the row."""
-    return F.transform_values(
-        F.col(row),
-        lambda k, v: F.when(F.coalesce(F.map_contains_key(F.col(old), k), F.lit(False)), F.try_element_at(F.col(old), k)).otherwise(v),
-    )
+    """The row as it was before an update: ``old``'s values laid over the row.
+
+    Keys only in ``old`` are added, keys in both take ``old``'s value (null
+    included), and the other keys of the row stay as they are.
+    """
+    earlier = F.coalesce(F.col(old), F.create_map().cast("map<string,string>"))
+    unchanged = F.map_filter(F.col(row), lambda k, _v: ~F.map_contains_key(earlier, k))
+    return F.map_concat(unchanged, earlier)
 
 
 def net_copies(changes: DataFrame, fields: Sequence[str], order: Sequence[str], op: str = "op") -> DataFrame:
@@ -118,8 +121,7 @@ def net_copies(changes: DataFrame, fields: Sequence[str], order: Sequence[str],
     ).select(*order, "_e._sub", "_e._step", *[F.col("_e._img").getItem(f).alias(f) for f in fields])
     walk_order = [*order, "_sub"]
     totals = steps.groupBy(*fields).agg(F.sum("_step").alias("_total"))
-    placed = with_ordinal(steps, list(fields), walk_order, name="_pos")
-    removals = with_ordinal(placed.filter(F.col("_step") < 0), list(fields), walk_order, name="_removal")
+    removals = subset_ordinals(steps, list(fields), walk_order, F.col("_step") < 0, "_pos", "_removal")
     lows = removals.groupBy(*fields).agg(F.min(F.col("_pos") - 2 * F.col("_removal")).alias("_low"))
     cond = None
     for f in fields:

@@ -21,7 +21,6 @@ lost executor recomputes the same ids.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,49 +37,85 @@ def _sort_cols(keys: Sequence[str], order: Sequence[str], descending: bool) -> l
     return key_cols + [F.col(o).asc_nulls_first() for o in order]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-def with_ordinal(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str = "ordinal",
-    descending: bool = False,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name``: the 1-based position of each row among rows of equal ``keys``.
-
-    Rows are ordered by ``order`` (ascending, or descending when asked); rows
-    tied on every order column are interchangeable. Null keys form a group of
-    their own. With no keys the position is global.
-    """
+def _numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool,
+              partitions: int | None) -> DataFrame:
+    """Range-partition and sort on ``(keys, order)``, number each partition's rows, checkpoint."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _sort_cols(keys, order, descending)
-    numbered = (
+    return (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
         .withColumn("_part", F.shiftright(F.col("_row_id"), _ID_BITS))
     )
+
+
+def _runs(numbered: DataFrame, keys: Sequence[str], id_col: str, prefix: str) -> DataFrame:
+    """Per (partition, key): the first id and the rows of the key in earlier partitions."""
     runs = numbered.groupBy("_part", *keys).agg(
-        F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_run_rows")
+        F.min(id_col).alias("_first_id"), F.count(F.lit(1)).alias("_run_rows")
     )
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_rows_before", F.coalesce(F.sum("_run_rows").over(before), F.lit(0)))
-    runs = runs.select(
-        F.col("_part").alias("_r_part"), *[F.col(k).alias(f"_r_{k}") for k in keys], "_first_id", "_rows_before"
+    return runs.select(
+        F.col("_part").alias(f"{prefix}part"), *[F.col(k).alias(f"{prefix}{k}") for k in keys],
+        F.col("_first_id").alias(f"{prefix}first"), F.col("_rows_before").alias(f"{prefix}before"),
     )
-    cond = numbered["_part"] == runs["_r_part"]
+
+
+def _place(rows: DataFrame, runs: DataFrame, keys: Sequence[str], id_col: str, prefix: str,
+           name: str) -> DataFrame:
+    cond = rows["_part"] == runs[f"{prefix}part"]
     for k in keys:
-        cond = cond & numbered[k].eqNullSafe(runs[f"_r_{k}"])
-    joined = numbered.join(runs, cond, "inner")
-    position = F.col("_row_id") - F.col("_first_id") + F.col("_rows_before") + F.lit(1)
-    return joined.select(*df.columns, position.cast("bigint").alias(name))
+        cond = cond & rows[k].eqNullSafe(runs[f"{prefix}{k}"])
+    joined = rows.join(runs, cond, "inner")
+    position = F.col(id_col) - F.col(f"{prefix}first") + F.col(f"{prefix}before") + F.lit(1)
+    return joined.withColumn(name, position.cast("bigint")).drop(*runs.columns)
+
+
+def with_ordinal(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str = "ordinal",
+    descending: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row among rows of equal ``keys``.
+
+    Rows are ordered by ``order`` (ascending, or descending when asked); rows
+    tied on every order column are interchangeable. Null keys form a group of
+    their own. With no keys the position is global.
+    """
+    numbered = _numbered(df, keys, order, descending, partitions)
+    placed = _place(numbered, _runs(numbered, keys, "_row_id", "_r_"), keys, "_row_id", "_r_", name)
+    return placed.select(*df.columns, name)
+
+
+def subset_ordinals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    subset: Column,
+    name: str = "ordinal",
+    subset_name: str = "subset_ordinal",
+    partitions: int | None = None,
+) -> DataFrame:
+    """The rows matching ``subset``, each with two positions among rows of equal ``keys``.
+
+    ``name`` is the position among all rows of the key, ``subset_name`` among
+    the key's rows matching ``subset``; both in ``order``. One range
+    partitioning and one checkpoint serve both: the subset is numbered again
+    inside the same sorted partitions.
+    """
+    numbered = _numbered(df, keys, order, False, partitions)
+    chosen = numbered.filter(subset).withColumn("_sub_id", F.monotonically_increasing_id())
+    placed = _place(chosen, _runs(numbered, keys, "_row_id", "_r_"), keys, "_row_id", "_r_", name)
+    placed = _place(placed, _runs(chosen, keys, "_sub_id", "_s_"), keys, "_sub_id", "_s_", subset_name)
+    return placed.select(*df.columns, name, subset_name)
 
 
 def with_next(

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.ordering import with_next, with_ordinal
+from changeflow.operators.ordering import subset_ordinals, with_next, with_ordinal
 
 
 def _rows(n=3000, seed=7):
@@ -46,3 +46,12 @@ def test_next_row_in_order(spark):
     w = Window.partitionBy("k").orderBy("id")
     want = df.withColumn("next_t", F.lead("t").over(w))
     assert sorted(got.select("id", "next_t").collect()) == sorted(want.select("id", "next_t").collect())
+
+
+def test_subset_positions_match_two_windows(spark):
+    df = spark.createDataFrame(_rows(2000, seed=9), "id int, k string, t int, u int")
+    got = subset_ordinals(df, ["k"], ["t", "id"], F.col("u") == 0, "pos", "sub", partitions=6)
+    w = Window.partitionBy("k").orderBy("t", "id")
+    ranked = df.withColumn("pos", F.row_number().over(w))
+    want = ranked.filter(F.col("u") == 0).withColumn("sub", F.row_number().over(w))
+    assert sorted(got.select("id", "pos", "sub").collect()) == sorted(want.select("id", "pos", "sub").collect())
