@@ -16,6 +16,8 @@ import argparse
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.streaming.jobs import CLICK_INTERVAL
+
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("changeflow").getOrCreate()
@@ -68,27 +70,13 @@ def word_count(args: argparse.Namespace) -> None:
 
 
 def hour_keys_uv(args: argparse.Namespace) -> None:
-    from changeflow.sinks import jdbc as jdbc_sink
-    from changeflow.streaming import runner
+    from changeflow.streaming import jobs
 
     spark = _session()
     schema = spark.read.parquet(args.visits).schema
     visits = spark.readStream.schema(schema).parquet(args.visits)
-    pairs = (
-        visits.filter(F.col("datehour").isNotNull() & F.col("guid").isNotNull() & (F.col("guid") != ""))
-        .select(F.substring_index("datehour", ":", 1).alias("day"), "guid")
-        .dropDuplicates(["day", "guid"])
-    )
-    pairs_path = args.checkpoint.rstrip("/") + "_pairs"
-
-    def refresh(batch, batch_id):
-        runner.write_part(batch, pairs_path, batch_id)
-        touched = batch.select("day").distinct()
-        seen = runner.read_parts(spark, pairs_path).join(touched, "day")
-        uv = seen.groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
-        jdbc_sink.upsert(uv, args.url, args.table, ["day"], key_types={"day": "VARCHAR(32)"})
-
-    runner.run(pairs, refresh, args.checkpoint, "append", processing_time="20 seconds").awaitTermination()
+    pairs = args.checkpoint.rstrip("/") + "_pairs"
+    jobs.hour_keys_uv_job(visits, args.url, args.table, pairs, args.checkpoint).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -105,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--store-host")
     p.add_argument("--store-port", type=int, default=6379)
     p.add_argument("--ttl", type=int)
-    p.add_argument("--interval", default="10 seconds")
+    p.add_argument("--interval", default=CLICK_INTERVAL)
     p.set_defaults(run=daily_uv)
 
     p = sub.add_parser("change-audit", help="audit the database log's row changes column by column")

@@ -61,10 +61,6 @@ def local_day_end(dt: str | Column, offset: str = SOURCE_OFFSET) -> Column:
     return F.timestamp_micros(F.unix_micros(start) + F.lit(86_400_000_000))
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    return F.unix_seconds(col_of(ts))
-
-
 def ten_second_batch(ts: str | Column, seconds: int = 10) -> Column:
     """The micro-batch a record belongs to: whole ``seconds`` intervals of its timestamp."""
     return F.floor(F.unix_micros(col_of(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")

@@ -45,7 +45,6 @@ _CORRUPT = "_corrupt_record"
 CHANGE_FIELDS = ("data", "old", "database", "table", "type", "isDdl", "es", "ts", "pkNames")
 CLICK_FIELDS = ("data", "database", "table", "type", "isDdl")
 
-MESSAGE_COLUMNS = ("topic", "partition", "offset", "timestamp", "key")
 
 
 def envelope_schema(fields: Iterable[str] | None = None) -> T.StructType:

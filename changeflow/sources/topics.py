@@ -22,7 +22,6 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
-RECORD_COLUMNS = tuple(f.name for f in RECORD_SCHEMA.fields)
 
 
 def _as_text(df: DataFrame) -> DataFrame:

@@ -173,14 +173,14 @@ _INTEGER_TYPES = r"^(tinyint|smallint|mediumint|int|integer|bigint)\b"
 def table_folders_sink(out: str, quarantine: str):
     """Per batch: write each source table's rows, typed from its envelopes, to its own folder."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # The decoded batch feeds the quarantine, the schema and every table folder: decode it once.
+        batch = batch.persist()
         rejects = batch.filter(F.col("reject_reason").isNotNull()).select(
             "topic", "partition", "offset", "value", "reject_reason")
-        runner.write_part(rejects, quarantine, batch_id)
         rows = explode_rows(batch.filter(F.col("reject_reason").isNull()),
                             keep=("topic", "partition", "offset", "database", "table", "es", "mysqlType"))
-        rows = rows.persist()
         try:
+            runner.write_part(rejects, quarantine, batch_id)
             # One row per table and declared field: the schema, bounded by the tables' widths.
             declared = (
                 rows.select("database", "table", F.explode("mysqlType").alias("field", "mysql_type"))
@@ -200,7 +200,7 @@ def table_folders_sink(out: str, quarantine: str):
                 typed = own.select(*cols, "op", "es", "topic", "partition", "offset", "row_pos")
                 runner.write_part(typed, f"{out}/{database}.{table}", batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
     return sink
 
 
@@ -295,3 +295,30 @@ def consume_and_commit(records: DataFrame, group_id: str, out: str, commits: str
             batch.unpersist()
 
     return runner.run(records, sink, checkpoint, "append", processing_time)
+
+
+def hour_keys_uv_job(visits: DataFrame, url: str, table: str, pairs: str, checkpoint: str,
+                     processing_time: str | None = "20 seconds"):
+    """Exact daily visitors of the hour-keyed feed, refreshed into a database table.
+
+    The day is the text of ``datehour`` before its first colon. Each new
+    (day, guid) pair is kept once in the job's state and in the ``pairs``
+    table; every batch recounts the days it touched and upserts them, so a
+    day's row is replaced, never added twice.
+    """
+    from changeflow.sinks import jdbc as jdbc_sink
+
+    new_pairs = (
+        visits.filter(F.col("datehour").isNotNull() & F.col("guid").isNotNull() & (F.col("guid") != ""))
+        .select(F.substring_index("datehour", ":", 1).alias("day"), "guid")
+        .dropDuplicates(["day", "guid"])
+    )
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        runner.write_part(batch, pairs, batch_id)
+        touched = batch.select("day").distinct()
+        seen = runner.read_parts(batch.sparkSession, pairs).join(touched, "day")
+        uv = seen.groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
+        jdbc_sink.upsert(uv, url, table, ["day"], key_types={"day": "VARCHAR(64)"})
+
+    return runner.run(new_pairs, refresh, checkpoint, "append", processing_time)

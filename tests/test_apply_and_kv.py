@@ -120,3 +120,37 @@ def test_whole_hash_and_ttl_lookups(spark):
     assert got == {"ad:a": {"campaign": "c", "owner": ""}, "ad:b": {}}
     users = spark.createDataFrame([("last_ip:u",), ("last_ip:v",)], "kv_key string")
     assert sorted(tuple(r) for r in kv.lookup_ttl(users, store).collect()) == [("last_ip:u", 30), ("last_ip:v", -2)]
+
+
+def test_click_counters_apply_a_batch_once(spark, scratch):
+    import os
+
+    from changeflow.plans import kv as kv_plans
+    from oracle import data_dir
+
+    base = data_dir("odd")
+    store, guard = os.path.join(scratch, "store"), os.path.join(scratch, "guard")
+    first = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 1, store, guard).collect()}
+    stored = {r.kv_key: int(r.value) for r in spark.read.parquet(store).collect()}
+    again = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 1, store, guard).collect()}
+    later = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 2, store, guard).collect()}
+    plain = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base).collect()}
+    assert first == again == plain == stored
+    clicked = {k for k in first if first[k] != later[k]}
+    assert clicked and all(later[k] > first[k] for k in clicked)
+
+
+def test_sets_and_sketches_saved_to_the_store(spark, scratch):
+    import os
+
+    from changeflow.plans import kv as kv_plans
+    from oracle import data_dir
+
+    base = data_dir("odd")
+    sets, sketches = os.path.join(scratch, "sets"), os.path.join(scratch, "sketches")
+    members = kv_plans.kv_visitor_sets_add(spark, base, store=sets)
+    assert spark.read.parquet(sets).count() == members.count()
+    estimates = {r.kv_key: r.uv_approx for r in kv_plans.kv_daily_sketches(spark, base, store=sketches).collect()}
+    saved = spark.read.parquet(sketches)
+    assert set(r.kv_key for r in saved.collect()) == set(estimates)
+    assert set(saved.select("kv_type").distinct().toPandas()["kv_type"]) == {"sketch"}
