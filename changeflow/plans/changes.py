@@ -20,7 +20,7 @@ from changeflow.operators.envelopes import (
 )
 from changeflow.plans.oracle_sql import CHANGE_ROWS_CTE, CLICK_ROWS_CTE
 from changeflow.session import read_table
-from changeflow.sinks.files import write_quarantine
+from changeflow.sinks.files import list_versions, read_latest_version, write_quarantine, write_version
 
 POSITION = ("topic", "partition", "offset")
 ROW_POSITION = ("topic", "partition", "offset", "row_pos")
@@ -315,14 +315,25 @@ FROM (SELECT database, "table", es, unnest(json_keys(elem)) AS field FROM change
 GROUP BY 1, 2, 3"""
 
 
-def apply_ad_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Current ad rows: the snapshot with its captured inserts, updates and deletes applied."""
-    snapshot = read_table(spark, base, "ad_registry")
+def apply_ad_changes(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Current ad rows: the snapshot with its captured inserts, updates and deletes applied.
+
+    With ``table`` (a versioned table folder) the changes are applied on top of
+    its latest version, or of the snapshot when it has none, and the result is
+    written as its next version, deleted ids kept as tombstones and each row
+    with the log position of its last change, so later batches apply in log
+    order on top of it.
+    """
     changes = _changes(spark, base, ("data", "database", "table", "type", "isDdl"),
                        keep=("partition", "offset", "database", "table"))
     ads = changes.filter((F.col("database") == "adtrack") & (F.col("table") == "ad_registry"))
-    table = applying.apply_changes(ads, "id", CHANGE_ORDER, AD_COLUMNS, base=snapshot)
-    return applying.current_rows(table)
+    start = read_table(spark, base, "ad_registry")
+    if table is not None and list_versions(spark, table):
+        start = read_latest_version(spark, table)
+    applied = applying.apply_changes(ads, "id", CHANGE_ORDER, AD_COLUMNS, base=start, keep_order=table is not None)
+    if table is not None:
+        return applying.current_rows(spark.read.parquet(write_version(applied, table)))
+    return applying.current_rows(applied)
 
 
 APPLY_AD_CHANGES_SQL = CHANGE_ROWS_CTE + """

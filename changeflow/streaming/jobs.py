@@ -322,3 +322,9 @@ def hour_keys_uv_job(visits: DataFrame, url: str, table: str, pairs: str, checkp
         jdbc_sink.upsert(uv, url, table, ["day"], key_types={"day": "VARCHAR(64)"})
 
     return runner.run(new_pairs, refresh, checkpoint, "append", processing_time)
+
+
+def read_active_batches(spark: SparkSession, out: str, keys: Sequence[str] = ("dt", "province")) -> DataFrame:
+    """Running count of the batches each key appeared in, from the parts of a per-batch distinct job."""
+    parts = runner.read_parts(spark, out)
+    return parts.groupBy(*keys).agg(F.count_distinct("batch_id").alias("batches"))

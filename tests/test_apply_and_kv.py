@@ -154,3 +154,34 @@ def test_sets_and_sketches_saved_to_the_store(spark, scratch):
     saved = spark.read.parquet(sketches)
     assert set(r.kv_key for r in saved.collect()) == set(estimates)
     assert set(saved.select("kv_type").distinct().toPandas()["kv_type"]) == {"sketch"}
+
+
+def test_recent_ads_pushed_once_per_batch(spark, scratch):
+    import os
+
+    from changeflow.plans import kv as kv_plans
+    from oracle import data_dir
+
+    base = data_dir("odd")
+    store, guard = os.path.join(scratch, "store"), os.path.join(scratch, "guard")
+    first = sorted(tuple(r) for r in kv_plans.kv_recent_ads_lists(spark, base, 3, store, guard).collect())
+    again = sorted(tuple(r) for r in kv_plans.kv_recent_ads_lists(spark, base, 3, store, guard).collect())
+    plain = sorted(tuple(r) for r in kv_plans.kv_recent_ads_lists(spark, base).collect())
+    assert first == again == plain
+
+
+def test_ad_table_versions_keep_tombstones(spark, scratch):
+    import os
+
+    from changeflow.plans import changes
+    from oracle import data_dir
+
+    base = data_dir("odd")
+    table = os.path.join(scratch, "ads")
+    first = sorted(changes.apply_ad_changes(spark, base, table=table).collect())
+    assert first == sorted(changes.apply_ad_changes(spark, base).collect())
+    version0 = spark.read.parquet(os.path.join(table, "version=0"))
+    assert version0.filter("_deleted").count() > 0 and "_order" in version0.columns
+    # Applying the same captured changes again on top of version 0 changes nothing.
+    second = sorted(changes.apply_ad_changes(spark, base, table=table).collect())
+    assert second == first and os.path.isdir(os.path.join(table, "version=1"))
