@@ -263,7 +263,12 @@ GROUP BY json_key"""
 
 
 def dedupe_redelivered_records(spark: SparkSession, base: str) -> DataFrame:
-    """The first delivery of each message; later copies (same topic, partition, key, value) dropped."""
+    """The first delivery of each message; later copies (same topic, partition, key, value) dropped.
+
+    One aggregation on the full key and value keeps it exact; the partial
+    aggregation collapses copies on each executor before the shuffle, so even
+    a large group of identical records leaves every task as one row.
+    """
     records = _records(spark, base)
     first = records.groupBy("topic", "partition", "key", "value").agg(F.min("offset").alias("offset"))
     return first.select("topic", "partition", "offset", "key", "value")
