@@ -24,6 +24,7 @@ def _session() -> SparkSession:
 
 
 def daily_uv(args: argparse.Namespace) -> None:
+    """Run the exact daily-visitor job on a topic, with its quarantine of unreadable records."""
     from changeflow.sinks import kv as kv_sink
     from changeflow.sources.topics import topic_stream
     from changeflow.streaming import jobs
@@ -46,6 +47,7 @@ def daily_uv(args: argparse.Namespace) -> None:
 
 
 def change_audit(args: argparse.Namespace) -> None:
+    """Stage the log entries in batches, audit them batch by batch and stop when idle."""
     from changeflow.sources import replay
     from changeflow.streaming import jobs, runner
 
@@ -61,6 +63,7 @@ def change_audit(args: argparse.Namespace) -> None:
 
 
 def word_count(args: argparse.Namespace) -> None:
+    """Count words per one-second batch of a text socket and show each batch."""
     from changeflow.sources.text import text_stream
     from changeflow.streaming import jobs
 
@@ -70,6 +73,7 @@ def word_count(args: argparse.Namespace) -> None:
 
 
 def hour_keys_uv(args: argparse.Namespace) -> None:
+    """Refresh the hour-keyed feed's daily visitors into a database table every 20 seconds."""
     from changeflow.streaming import jobs
 
     spark = _session()
@@ -80,6 +84,7 @@ def hour_keys_uv(args: argparse.Namespace) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="changeflow")
     sub = parser.add_subparsers(dest="job", required=True)
 

@@ -18,6 +18,7 @@ _LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -86,6 +87,7 @@ def glob_to_like(glob: str) -> str:
 
 
 def matches_glob(c: str | Column, glob: str) -> Column:
+    """Whether the text matches a key glob (``*`` and ``?`` wildcards)."""
     return col_of(c).like(glob_to_like(glob))
 
 
@@ -95,6 +97,7 @@ def full_match(c: str | Column, pattern: str) -> Column:
 
 
 def null_safe_differs(a: Column, b: Column) -> Column:
+    """True when two values differ, a null differing from any non-null value."""
     return ~a.eqNullSafe(b)
 
 

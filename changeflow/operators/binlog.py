@@ -29,6 +29,7 @@ def row_entries(entries: DataFrame) -> DataFrame:
 
 
 def table_name(schema: str = "schema_name", table: str = "table_name") -> Column:
+    """The qualified ``schema.table`` name of an entry."""
     return F.concat_ws(".", F.col(schema), F.col(table))
 
 

@@ -48,6 +48,7 @@ CLICK_FIELDS = ("data", "database", "table", "type", "isDdl")
 
 
 def envelope_schema(fields: Iterable[str] | None = None) -> T.StructType:
+    """The decoding schema for the given envelope fields (all when None), with the corrupt-record column."""
     names = list(ENVELOPE_FIELDS) if fields is None else list(fields)
     for required in ("isDdl",):
         if required not in names:

@@ -31,6 +31,7 @@ def pv_uv_daily(clicks: DataFrame, user: str = "user_id") -> DataFrame:
 
 
 def pv_uv_by(clicks: DataFrame, keys: Sequence[str], user: str = "user_id") -> DataFrame:
+    """Page views and exact unique visitors per group of ``keys``."""
     return clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("pv"), F.count_distinct(user).alias("uv"))
 
 
@@ -85,6 +86,7 @@ def uv_sketch(clicks: DataFrame, keys: Sequence[str] = ("dt",), user: str = "use
 
 
 def datehour(dt: str = "dt", c_time: str = "c_time"):
+    """The local date and hour of a click, ``yyyy-MM-dd:HH``."""
     return F.concat_ws(":", F.col(dt), F.substring(F.col(c_time), 12, 2))
 
 

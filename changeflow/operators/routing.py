@@ -18,6 +18,7 @@ from changeflow.functions.columns import full_match
 
 
 def qualified_name(database: str = "database", table: str = "table") -> Column:
+    """The qualified ``database.table`` name of a change row."""
     return F.concat_ws(".", F.col(database), F.col(table))
 
 

@@ -23,10 +23,12 @@ UV_RETENTION = "2 days"
 
 
 def record_stream(spark: SparkSession, base: str, name: str = "topic_records") -> DataFrame:
+    """A saved topic table replayed as a stream of records."""
     return topic_stream(spark, runner.stream_path(table_path(base, name)), fmt="parquet")
 
 
 def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A saved table replayed as a stream with its own schema."""
     schema = read_table(spark, base, name).schema
     return spark.readStream.schema(schema).parquet(runner.stream_path(table_path(base, name)))
 

@@ -18,6 +18,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def table_path(base: str, name: str) -> str:
+    """The path of table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

@@ -91,6 +91,7 @@ def daily_uv_job(records: DataFrame, out: str, checkpoint: str, store=None, rete
 
 
 def read_daily_uv(spark: SparkSession, out: str) -> DataFrame:
+    """Daily unique visitors: the new (day, user) pairs of all batches counted per day."""
     parts = runner.read_parts(spark, out)
     return parts.groupBy("dt").agg(F.sum("new_visitors").cast("bigint").alias("uv"))
 
@@ -112,6 +113,7 @@ def daily_sketch_job(records: DataFrame, out: str, checkpoint: str, lg_k: int =
 
 
 def read_daily_sketches(spark: SparkSession, out: str) -> DataFrame:
+    """Each day's estimate from the newest sketch the job wrote for it."""
     newest = runner.read_newest_per_key(spark, out, ["dt"])
     return newest.select("dt", F.hll_sketch_estimate("sketch").cast("double").alias("uv_approx"))
 
@@ -162,6 +164,7 @@ def ad_replica_job(records: DataFrame, snapshot: DataFrame, out: str, checkpoint
 
 
 def read_replica(spark: SparkSession, out: str, snapshot: DataFrame) -> DataFrame:
+    """The replica's current rows: its newest version without tombstones."""
     batches = runner.list_batches(spark, out)
     table = spark.read.parquet(runner.part_path(out, batches[-1])) if batches else snapshot
     return applying.current_rows(table)
@@ -212,6 +215,7 @@ def table_folders_job(records: DataFrame, out: str, quarantine: str, checkpoint:
 
 
 def list_table_folders(spark: SparkSession, out: str) -> list[str]:
+    """The per-table folders a table-splitting job has written."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(out)

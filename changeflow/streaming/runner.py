@@ -47,6 +47,7 @@ def list_batches(spark: SparkSession, path: str) -> list[int]:
 
 
 def part_path(path: str, batch_id: int) -> str:
+    """The folder of one batch's part."""
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
 
