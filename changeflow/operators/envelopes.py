@@ -78,6 +78,7 @@ def parse_envelopes(
     value: str = "value",
     keep_value: bool = False,
     strict: bool = False,
+    valid_only: bool = False,
 ) -> DataFrame:
     """Decode each record's value into envelope columns plus ``reject_reason``.
 
@@ -87,6 +88,10 @@ def parse_envelopes(
     reason is set and every envelope column is null. The other columns of
     ``messages`` pass through unchanged. With ``strict`` the first rejected
     record fails the job instead, naming the reason.
+
+    With ``valid_only`` only the valid envelopes are returned, filtered right
+    after the parse; the fields need no masking then, which keeps the
+    expressions of jobs that only read row changes short.
     """
     schema = envelope_schema(fields)
     names = [f.name for f in schema.fields if f.name != _CORRUPT]
@@ -103,15 +108,20 @@ def parse_envelopes(
     if strict:
         failure = F.raise_error(F.concat(F.lit("rejected change message: "), reason))
         reason = F.when(reason.isNull(), F.lit(None).cast("string")).otherwise(failure.cast("string"))
+    def field(n: str):
+        c = env[n]
+        return c.try_cast("bigint") if n in _NUMERIC_TEXT else c
+
+    if valid_only:
+        ok = env.isNotNull() & env[_CORRUPT].isNull() & env["isDdl"].isNotNull()
+        if "data" in names:
+            ok = ok & (env["isDdl"] | env["data"].isNotNull())
+        return parsed.filter(ok).select(
+            *keep, *[field(n).alias(n) for n in names], F.lit(None).cast("string").alias("reject_reason")
+        )
     out = parsed.select(*keep, "_env", reason.alias("reject_reason"))
     valid = F.col("reject_reason").isNull()
-    cols = []
-    for n in names:
-        c = env[n]
-        if n in _NUMERIC_TEXT:
-            c = c.try_cast("bigint")
-        cols.append(F.when(valid, c).alias(n))
-    return out.select(*keep, *cols, "reject_reason")
+    return out.select(*keep, *[F.when(valid, field(n)).alias(n) for n in names], "reject_reason")
 
 
 def row_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -148,7 +158,7 @@ def explode_rows(envelopes: DataFrame, keep: Sequence[str] | None = None) -> Dat
 
 def message_changes(messages: DataFrame, fields: Iterable[str] = CHANGE_FIELDS) -> DataFrame:
     """Records to change rows in one plan: skip blanks, decode, keep row changes, explode."""
-    return explode_rows(parse_envelopes(drop_empty(messages), fields))
+    return explode_rows(parse_envelopes(drop_empty(messages), fields, valid_only=True))
 
 
 def json_object_keys_strict(value: str = "value"):

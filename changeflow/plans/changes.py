@@ -68,7 +68,7 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _changes(spark: SparkSession, base: str, fields=CHANGE_FIELDS, keep=None) -> DataFrame:
-    envelopes = parse_envelopes(drop_empty(_records(spark, base).drop("key")), fields)
+    envelopes = parse_envelopes(drop_empty(_records(spark, base).drop("key")), fields, valid_only=True)
     return explode_rows(envelopes, keep=keep)
 
 
@@ -106,7 +106,7 @@ def parse_envelopes_report(spark: SparkSession, base: str, quarantine: str | Non
 def ddl_statements(spark: SparkSession, base: str) -> DataFrame:
     """Schema changes carried in the topic, with table, statement and source time."""
     env = ddl_envelopes(parse_envelopes(drop_empty(_records(spark, base)).select(*POSITION, "value"),
-                                        ("database", "table", "type", "isDdl", "sql", "es")))
+                                        ("database", "table", "type", "isDdl", "sql", "es"), valid_only=True))
     return env.select(*POSITION, "database", "table", "type", "sql",
                       F.timestamp_millis("es").alias("event_time"))
 
@@ -282,7 +282,7 @@ FROM topic_records GROUP BY topic, "partition", "key", value"""
 def table_op_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Change rows and messages per local day, table and operation."""
     env = row_envelopes(parse_envelopes(drop_empty(_records(spark, base).select("value")),
-                                        ("data", "database", "table", "type", "isDdl", "es")))
+                                        ("data", "database", "table", "type", "isDdl", "es"), valid_only=True))
     return env.groupBy(
         local_day_of_epoch_ms("es").alias("day"), "database", "table", F.col("type").alias("op")
     ).agg(F.sum(F.size("data")).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("messages"))
@@ -297,7 +297,7 @@ FROM envelopes GROUP BY 1, 2, 3, 4"""
 def capture_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of capture lag (ts - es) per table."""
     env = row_envelopes(parse_envelopes(drop_empty(_records(spark, base).select("value")),
-                                        ("data", "database", "table", "isDdl", "es", "ts")))
+                                        ("data", "database", "table", "isDdl", "es", "ts"), valid_only=True))
     q = F.percentile_approx(F.col("ts") - F.col("es"), [0.5, 0.95, 0.99], accuracy)
     agg = env.groupBy("database", "table").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("database", "table", "n", *[F.col("_q")[i].cast("double").alias(n)

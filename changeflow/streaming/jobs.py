@@ -156,7 +156,8 @@ def ad_replica_job(records: DataFrame, snapshot: DataFrame, out: str, checkpoint
     log position of its last change, so the replica equals one batch run over
     the same records however they were split into batches.
     """
-    envelopes = parse_envelopes(drop_empty(records), ("data", "database", "table", "type", "isDdl"))
+    envelopes = parse_envelopes(drop_empty(records), ("data", "database", "table", "type", "isDdl"),
+                                 valid_only=True)
     changes = explode_rows(envelopes, keep=("partition", "offset", "database", "table"))
     changes = changes.filter((F.col("database") == database) & (F.col("table") == table))
     sink = ad_replica_sink(snapshot, out, "id", order, columns)
