@@ -102,3 +102,52 @@ def test_sets_counters_and_lists_survive_redelivery(spark, scratch):
     assert store["clicks:u1"] == 3 and store["clicks:u2"] == 1
     assert store["l:u1"] == ["c", "b", "a"] and store["l:u2"] == ["x"]
     assert store["tail:l:u1"] == ["a", "b", "c"]
+
+
+class AnsweringPipeline:
+    """Made up for the test: answers lookups from a fixed dictionary."""
+
+    def __init__(self, data):
+        self.data, self.calls = data, []
+
+    def get(self, k):
+        self.calls.append(self.data.get(("string", k)))
+
+    def hget(self, k, f):
+        self.calls.append(self.data.get(("hash", k), {}).get(f.encode()))
+
+    def hgetall(self, k):
+        self.calls.append(self.data.get(("hash", k), {}))
+
+    def ttl(self, k):
+        self.calls.append(self.data.get(("ttl", k), -2))
+
+    def execute(self):
+        out, self.calls = self.calls, []
+        return out
+
+
+class AnsweringClient:
+    def __init__(self, data):
+        self.data = data
+
+    def pipeline(self, transaction=False):
+        return AnsweringPipeline(self.data)
+
+
+def test_live_lookups_answer_per_batch(spark):
+    from changeflow.sources import kv as kv_source
+
+    data = {("string", "last_ip:u1"): b"1.1.1.1", ("hash", "ad:a"): {b"campaign": b"c", b"owner": b""},
+            ("ttl", "last_ip:u1"): 30}
+    keys = spark.createDataFrame([("last_ip:u1",), ("last_ip:u2",), (None,)], "kv_key string")
+    make = lambda: AnsweringClient(data)  # the client is made up for the test
+    got = {r.kv_key: r.v for r in kv_source.lookup(keys, "kv_key", "string", make, "v").collect()}
+    assert got == {"last_ip:u1": "1.1.1.1", "last_ip:u2": None, None: None}
+    ttl = {r.kv_key: r.t for r in kv_source.lookup(keys, "kv_key", "ttl", make, "t").collect()}
+    assert ttl == {"last_ip:u1": 30, "last_ip:u2": -2, None: None}
+    ads = spark.createDataFrame([("ad:a",), ("ad:b",)], "kv_key string")
+    whole = {r.kv_key: r.f for r in kv_source.lookup(ads, "kv_key", "hash", make, "f").collect()}
+    assert whole == {"ad:a": {"campaign": "c", "owner": ""}, "ad:b": {}}
+    one = {r.kv_key: r.c for r in kv_source.lookup(ads, "kv_key", "hash_field", make, "c", "campaign").collect()}
+    assert one == {"ad:a": "c", "ad:b": None}
