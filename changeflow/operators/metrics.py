@@ -114,8 +114,13 @@ def running_totals_per_batch(df: DataFrame, keys: Sequence[str], batch: str = "b
     over at most one row per batch and key, which the batch length bounds.
     """
     per_batch = df.groupBy(batch, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return running_sum(per_batch, keys, batch, "_n", name)
+
+
+def running_sum(counts: DataFrame, keys: Sequence[str], batch: str, value: str, name: str) -> DataFrame:
+    """Per key, the sum of ``value`` over its batches up to each batch, from one row per (batch, key)."""
     upto = Window.partitionBy(*keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select(batch, *keys, F.sum("_n").over(upto).cast("bigint").alias(name))
+    return counts.select(batch, *keys, F.sum(value).over(upto).cast("bigint").alias(name))
 
 
 def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20,

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.clicks import click_rows, daily_clicks
+from changeflow.operators.clicks import click_rows, daily_clicks, with_batch
 from changeflow.plans.changes import AD_COLUMNS
 from changeflow.plans.oracle_sql import CLICK_ROWS_CTE
+# The per-batch totals stream gives the same table as its batch form and shares its reference SQL.
+from changeflow.plans.traffic import PROVINCE_TOTALS_PER_BATCH_SQL
 from changeflow.session import read_table, table_path, work_dir
 from changeflow.sources.topics import topic_stream
 from changeflow.streaming import jobs, runner
@@ -171,3 +173,17 @@ def changes_to_table_folders(spark: SparkSession, base: str) -> DataFrame:
 CHANGES_TO_TABLE_FOLDERS_SQL = CLICK_ROWS_CTE + """
 SELECT database, "table", op, count(*) AS rows FROM change_rows GROUP BY 1, 2, 3"""
 
+
+
+def province_totals_per_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Per 10-second batch of arrival, the running page views of each (day, province) it touched.
+
+    The topic is read as a stream; each micro-batch emits only the keys it
+    touched, with totals recomputed from their per-batch counts, so the final
+    table is the same however the records were split into micro-batches.
+    """
+    work = work_dir(spark, "province_totals_per_batch")
+    counts, out, checkpoint = f"{work}/counts", f"{work}/totals", f"{work}/checkpoint"
+    clicks = with_batch(daily_clicks(record_stream(spark, base), keep=("timestamp",), columns=("province", "c_time")))
+    _wait(jobs.batch_totals_job(clicks, ["dt", "province"], counts, out, checkpoint))
+    return jobs.read_batch_running_totals(spark, out, ["dt", "province"]).select("batch_id", "dt", "province", "total")

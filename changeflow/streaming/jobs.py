@@ -333,3 +333,36 @@ def read_active_batches(spark: SparkSession, out: str, keys: Sequence[str] = ("d
     """Running count of the batches each key appeared in, from the parts of a per-batch distinct job."""
     parts = runner.read_parts(spark, out)
     return parts.groupBy(*keys).agg(F.count_distinct("batch_id").alias("batches"))
+
+
+def batch_totals_job(clicks: DataFrame, keys: Sequence[str], counts: str, out: str, checkpoint: str,
+                     batch: str = "batch_id", processing_time: str | None = None):
+    """Running totals per key at each batch (a column of the rows), emitting only the keys a micro-batch touched.
+
+    The stream keeps one count per (batch, key) in its state and writes the
+    counts it changed; for the keys it touched, each micro-batch recomputes
+    their running totals over their per-batch counts (one row per batch and
+    key, bounded by the time span) and writes them. Records arriving late for
+    an earlier batch therefore correct every later total of their key.
+    """
+    per_batch = clicks.groupBy(batch, *keys).agg(F.count(F.lit(1)).alias("_n"))
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        runner.write_part(changed, counts, batch_id)
+        touched = changed.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+        history = runner.read_newest_per_key(spark, counts, [batch, *keys])
+        cond = None
+        for k in keys:
+            eq = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+            cond = eq if cond is None else cond & eq
+        mine = history.join(touched, cond, "left_semi")
+        runner.write_part(metrics.running_sum(mine, keys, batch, "_n", "total"), out, batch_id)
+
+    return runner.run(per_batch, sink, checkpoint, "update", processing_time)
+
+
+def read_batch_running_totals(spark: SparkSession, out: str, keys: Sequence[str],
+                              batch: str = "batch_id") -> DataFrame:
+    """The final running total of every (batch, key), the newest emission winning."""
+    return runner.read_newest_per_key(spark, out, [batch, *keys])

@@ -179,3 +179,27 @@ def test_main_job_fills_the_visitor_sets(spark, scratch):
     uv = {r.dt: r.uv for r in streams.daily_uv_from_change_stream(spark, base, store=store).collect()}
     sets = runner.read_parts(spark, store).groupBy("kv_key").agg(F.count_distinct("member").alias("n")).collect()
     assert {r.kv_key: r.n for r in sets} == {"uv:" + d: n for d, n in uv.items()}
+
+
+def test_batch_totals_correct_late_batches(spark, scratch):
+    from changeflow.operators.clicks import daily_clicks, with_batch
+    from changeflow.plans import traffic
+
+    base = data_dir("odd")
+    folder = os.path.join(scratch, "records")
+    counts, out, ck = (os.path.join(scratch, n) for n in ("counts", "totals", "ck"))
+    # The newer half arrives first, then the older half: every total of the older batches comes late.
+    write = _stage(spark, base, folder, [3, 2])
+    for half in range(2):
+        if half == 1:
+            write(1)
+            write(0)
+        stream = topic_stream(spark, folder, fmt="parquet", max_files_per_trigger=1)
+        clicks = with_batch(daily_clicks(stream, keep=("timestamp",), columns=("province", "c_time")))
+        query = jobs.batch_totals_job(clicks, ["dt", "province"], counts, out, ck)
+        query.awaitTermination()
+        assert query.exception() is None
+    got = sorted((tuple(r) for r in jobs.read_batch_running_totals(spark, out, ["dt", "province"])
+                  .select("batch_id", "dt", "province", "total").collect()), key=str)
+    want = sorted((tuple(r) for r in traffic.province_totals_per_batch(spark, base).collect()), key=str)
+    assert got == want
