@@ -131,8 +131,7 @@ def socket_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Word counts per one-second batch of received lines, not cumulative."""
     out, checkpoint = _folders(spark, "socket_word_count")
     lines = table_stream(spark, base, "text_lines")
-    batch = F.floor(F.unix_micros("received_at") / F.lit(1_000_000)).cast("bigint")
-    _wait(jobs.word_count_job(lines, out, checkpoint, batch=batch))
+    _wait(jobs.word_count_job(lines, out, checkpoint, arrival="received_at"))
     return runner.read_newest_per_key(spark, out, ["batch_id", "word"]).select("batch_id", "word", "n")
 
 

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import local_day_end
+from changeflow.functions.columns import local_day_end, split_words
 from changeflow.operators import apply as applying
 from changeflow.operators import metrics
 from changeflow.operators.clicks import daily_clicks
@@ -118,21 +118,30 @@ def read_daily_sketches(spark: SparkSession, out: str) -> DataFrame:
     return newest.select("dt", F.hll_sketch_estimate("sketch").cast("double").alias("uv_approx"))
 
 
-def word_count_job(lines: DataFrame, out: str, checkpoint: str, batch: F.Column | None = None,
-                   show: bool = False, processing_time: str | None = None):
+def word_count_job(lines: DataFrame, out: str, checkpoint: str, arrival: str | None = None,
+                   seconds: int = 1, lateness: str = "10 seconds", show: bool = False,
+                   processing_time: str | None = None):
     """Word counts per batch of text lines, not cumulative.
 
-    ``batch`` assigns lines to batches (for example whole seconds of arrival);
-    without it the micro-batch itself is the batch, as a socket job counts.
+    With ``arrival`` (a timestamp column) a batch is each ``seconds``-long
+    interval of arrival time, ``batch_id`` its start in epoch seconds; the
+    counts are windowed on it with a watermark of ``lateness``, so finished
+    intervals leave the job's state. Without it the micro-batch itself is the
+    batch, as a socket job counts.
     """
-    if batch is None:
+    if arrival is None:
         def sink(df: DataFrame, batch_id: int) -> None:
             counts = metrics.word_count(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             if show:
                 counts.orderBy(F.col("n").desc(), "word").show(10, truncate=False)
             runner.write_part(counts, out, batch_id)
         return runner.run(lines, sink, checkpoint, "append", processing_time)
-    counts = metrics.word_count(lines.withColumn("batch_id", batch))
+    words = lines.withWatermark(arrival, lateness).select(
+        F.window(arrival, f"{seconds} seconds").alias("_w"), F.explode(split_words("value")).alias("word")
+    )
+    counts = words.groupBy("_w", "word").agg(F.count(F.lit(1)).alias("n")).select(
+        F.unix_seconds(F.col("_w.start")).alias("batch_id"), "word", "n"
+    )
     return runner.run(counts, runner.part_sink(out), checkpoint, "update", processing_time)
 
 
