@@ -8,6 +8,7 @@ that layout (``format="parquet"``), which is how captured topics are replayed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,6 @@ def topic_stream(
 
 
 def _offsets_json(offsets: Mapping) -> str:
-    import json
-
     return json.dumps({t: {str(p): o for p, o in parts.items()} for t, parts in offsets.items()})
 
 
@@ -90,6 +89,23 @@ def topic_records(spark: SparkSession, source: str, fmt: str = "kafka", topics:
     return records
 
 
+def offset_range_from_topic(spark: SparkSession, servers: str, topic: str, partitions: Sequence[int],
+                            from_offset: int, to_offset: int, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Records of a live topic with ``from_offset <= offset < to_offset`` in each listed partition.
+
+    The bounds go to the Kafka source as starting and ending offsets, so only
+    the range is fetched from the brokers.
+    """
+    start = _offsets_json({topic: {p: from_offset for p in partitions}})
+    end = _offsets_json({topic: {p: to_offset for p in partitions}})
+    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("assign", json.dumps({topic: [int(p) for p in partitions]}))
+              .option("startingOffsets", start).option("endingOffsets", end))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return _as_text(reader.load())
+
+
 def offset_range(records: DataFrame, topic: str, from_offset: int, to_offset: int) -> DataFrame:
     """Records of ``topic`` with ``from_offset <= offset < to_offset`` in every partition.
 
