@@ -108,6 +108,7 @@ def parse_envelopes(
     if strict:
         failure = F.raise_error(F.concat(F.lit("rejected change message: "), reason))
         reason = F.when(reason.isNull(), F.lit(None).cast("string")).otherwise(failure.cast("string"))
+
     def field(n: str):
         c = env[n]
         return c.try_cast("bigint") if n in _NUMERIC_TEXT else c
@@ -116,6 +117,8 @@ def parse_envelopes(
         ok = env.isNotNull() & env[_CORRUPT].isNull() & env["isDdl"].isNotNull()
         if "data" in names:
             ok = ok & (env["isDdl"] | env["data"].isNotNull())
+        if strict:
+            ok = ok & reason.isNull()
         return parsed.filter(ok).select(
             *keep, *[field(n).alias(n) for n in names], F.lit(None).cast("string").alias("reject_reason")
         )

@@ -125,6 +125,8 @@ def test_strict_decoding_fails_on_a_rejected_record(spark):
     assert parse_envelopes(_records(spark, [ok]), strict=True).count() == 1
     with pytest.raises(Exception, match="rejected change message"):
         parse_envelopes(_records(spark, [ok, "{x"]), strict=True).collect()
+    with pytest.raises(Exception, match="rejected change message"):
+        parse_envelopes(_records(spark, [ok, "{x"]), strict=True, valid_only=True).collect()
 
 
 def test_ddl_with_null_data_is_not_a_reject_and_gives_no_rows(spark):
