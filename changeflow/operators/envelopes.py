@@ -114,12 +114,7 @@ def parse_envelopes(
         return c.try_cast("bigint") if n in _NUMERIC_TEXT else c
 
     if valid_only:
-        ok = env.isNotNull() & env[_CORRUPT].isNull() & env["isDdl"].isNotNull()
-        if "data" in names:
-            ok = ok & (env["isDdl"] | env["data"].isNotNull())
-        if strict:
-            ok = ok & reason.isNull()
-        return parsed.filter(ok).select(
+        return parsed.filter(reason.isNull()).select(
             *keep, *[field(n).alias(n) for n in names], F.lit(None).cast("string").alias("reject_reason")
         )
     out = parsed.select(*keep, "_env", reason.alias("reject_reason"))
