@@ -14,7 +14,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.streaming.jobs import CLICK_INTERVAL
 
