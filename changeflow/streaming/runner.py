@@ -31,7 +31,7 @@ def stream_path(path: str) -> str:
 
 
 def list_batches(spark: SparkSession, path: str) -> list[int]:
-    """The batch ids that have a part under ``path``, ascending."""
+    """The batch ids that have a committed part under ``path``, ascending."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -41,7 +41,9 @@ def list_batches(spark: SparkSession, path: str) -> list[int]:
     ids = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(BATCH + "="):
+        # A part counts once its write committed; an attempt cut short is rewritten when its batch reruns.
+        if st.isDirectory() and name.startswith(BATCH + "=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 

@@ -185,3 +185,18 @@ def test_ad_table_versions_keep_tombstones(spark, scratch):
     # Applying the same captured changes again on top of version 0 changes nothing.
     second = sorted(changes.apply_ad_changes(spark, base, table=table).collect())
     assert second == first and os.path.isdir(os.path.join(table, "version=1"))
+
+
+def test_uncommitted_versions_are_never_read(spark, scratch):
+    import os
+
+    from changeflow.sinks import files
+
+    path = os.path.join(scratch, "table")
+    files.write_version(spark.createDataFrame([(1,)], "x int"), path)
+    # An attempt that died before committing leaves a folder without its success marker.
+    os.makedirs(os.path.join(path, "version=1", "_temporary"))
+    assert files.list_versions(spark, path) == [0]
+    assert files.read_latest_version(spark, path).first().x == 1
+    target = files.write_version(spark.createDataFrame([(2,)], "x int"), path)
+    assert target.endswith("version=2") and files.read_latest_version(spark, path).first().x == 2
