@@ -427,3 +427,32 @@ CLICK_TABLE_NET_ROWS_SQL = CHANGE_ROWS_CTE + """
 )
 SELECT substr(c_time, 1, 10) AS dt, CAST(sum(copies) AS BIGINT) AS rows
 FROM per_value WHERE c_time IS NOT NULL AND copies > 0 GROUP BY 1"""
+
+
+def reject_reasons_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected topic records per local day of arrival, topic and reason: the decoder's quarantine over time."""
+    records = drop_empty(_records(spark, base)).select("topic", "timestamp", "value")
+    env = parse_envelopes(records, ("data", "isDdl"))
+    rejects = env.filter(F.col("reject_reason").isNotNull())
+    day = local_day_of_epoch_ms(F.unix_millis("timestamp")).alias("day")
+    return rejects.groupBy(day, "topic", F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
+REJECT_REASONS_DAILY_SQL = r"""
+WITH blank_free AS (
+  SELECT topic, "timestamp", value FROM topic_records
+  WHERE value IS NOT NULL AND regexp_matches(value, '[^ \t\r\n]')
+), judged AS (
+  SELECT topic, "timestamp",
+         CASE WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'not a JSON object'
+              WHEN json_type(value, '$.isDdl') IS DISTINCT FROM 'BOOLEAN' THEN 'isDdl missing or not a boolean'
+              WHEN NOT CAST(json_extract_string(value, '$.isDdl') AS BOOLEAN)
+                   AND json_type(value, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'data missing or not an array'
+         END AS reason
+  FROM blank_free
+)
+SELECT strftime(make_timestamp(epoch_us("timestamp") + CAST(28800000000 AS BIGINT)), '%Y-%m-%d') AS day, topic, reason,
+       count(*) AS records
+FROM judged WHERE reason IS NOT NULL GROUP BY 1, 2, 3"""
