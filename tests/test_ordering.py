@@ -55,3 +55,18 @@ def test_subset_positions_match_two_windows(spark):
     ranked = df.withColumn("pos", F.row_number().over(w))
     want = ranked.filter(F.col("u") == 0).withColumn("sub", F.row_number().over(w))
     assert sorted(got.select("id", "pos", "sub").collect()) == sorted(want.select("id", "pos", "sub").collect())
+
+
+def test_hot_key_is_spread_over_partitions(spark):
+    from changeflow.operators import ordering
+
+    # A third of the rows share one key.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id int, k string, t int")
+    numbered = ordering._numbered(df, ["k"], ["t"], False, 8)
+    spread = numbered.filter(F.col("k") == "hot").select("_part").distinct().count()
+    assert spread >= 3
+    largest = max(r["count"] for r in numbered.groupBy("_part").count().collect())
+    assert largest <= 2 * 6000 / 8
+    got = with_ordinal(df, ["k"], ["t"], name="pos", partitions=8).filter(F.col("k") == "hot")
+    assert sorted(r.pos for r in got.collect()) == list(range(1, 2001))
