@@ -53,8 +53,11 @@ def click_rows(
     keep: Sequence[str] = ("topic", "partition", "offset", "row_pos"),
     columns: Sequence[str] = CLICK_COLUMNS,
 ) -> DataFrame:
-    """Topic records to click rows: the click table's INSERT rows, repeats kept."""
-    envelopes = parse_envelopes(drop_empty(messages), CLICK_FIELDS, valid_only=True)
+    """Topic records to click rows: the click table's INSERT rows, repeats kept.
+
+    Only the requested click fields of each row are decoded.
+    """
+    envelopes = parse_envelopes(drop_empty(messages), CLICK_FIELDS, valid_only=True, row_fields=list(columns))
     changes = explode_rows(envelopes)
     return bind_rows(changes, columns=columns, keep=keep)
 
@@ -97,7 +100,8 @@ def with_batch(df: DataFrame, ts: str = "timestamp", seconds: int = 10, name: st
 
 def project_fields(messages: DataFrame, fields: Sequence[str] = ("user_id", "ad_id"), table: str = CLICK_TABLE) -> DataFrame:
     """Only the named fields of one table's change rows, any database and operation."""
-    envelopes = parse_envelopes(drop_empty(messages), ("data", "table", "type", "isDdl", "database"), valid_only=True)
+    envelopes = parse_envelopes(drop_empty(messages), ("data", "table", "type", "isDdl", "database"), valid_only=True,
+                                row_fields=list(fields))
     changes = explode_rows(envelopes, keep=("topic", "partition", "offset", "table"))
     return bind_rows(changes, columns=fields, database=None, table=table, ops=None,
                      keep=("topic", "partition", "offset", "row_pos"))

@@ -47,14 +47,23 @@ CLICK_FIELDS = ("data", "database", "table", "type", "isDdl")
 
 
 
-def envelope_schema(fields: Iterable[str] | None = None) -> T.StructType:
-    """The decoding schema for the given envelope fields (all when None), with the corrupt-record column."""
+def envelope_schema(fields: Iterable[str] | None = None, row_fields: Sequence[str] | None = None) -> T.StructType:
+    """The decoding schema for the given envelope fields (all when None), with the corrupt-record column.
+
+    With ``row_fields`` the changed rows (``data`` and ``old``) are decoded as
+    structs of just those text fields instead of full maps: the parser then
+    skips every other field of every row, which is markedly cheaper.
+    """
     names = list(ENVELOPE_FIELDS) if fields is None else list(fields)
     for required in ("isDdl",):
         if required not in names:
             names.append(required)
+    types = dict(ENVELOPE_FIELDS)
+    if row_fields is not None:
+        narrow = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in row_fields]))
+        types["data"] = types["old"] = narrow
     return T.StructType(
-        [T.StructField(n, ENVELOPE_FIELDS[n]) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
+        [T.StructField(n, types[n]) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
     )
 
 
@@ -79,6 +88,7 @@ def parse_envelopes(
     keep_value: bool = False,
     strict: bool = False,
     valid_only: bool = False,
+    row_fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decode each record's value into envelope columns plus ``reject_reason``.
 
@@ -91,9 +101,10 @@ def parse_envelopes(
 
     With ``valid_only`` only the valid envelopes are returned, filtered right
     after the parse; the fields need no masking then, which keeps the
-    expressions of jobs that only read row changes short.
+    expressions of jobs that only read row changes short. ``row_fields``
+    decodes only those fields of each changed row (see ``envelope_schema``).
     """
-    schema = envelope_schema(fields)
+    schema = envelope_schema(fields, row_fields)
     names = [f.name for f in schema.fields if f.name != _CORRUPT]
     keep = _passthrough(messages, value) + ([value] if keep_value else [])
     options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
