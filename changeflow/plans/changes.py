@@ -67,8 +67,10 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "topic_records")
 
 
-def _changes(spark: SparkSession, base: str, fields=CHANGE_FIELDS, keep=None) -> DataFrame:
-    envelopes = parse_envelopes(drop_empty(_records(spark, base).drop("key")), fields, valid_only=True)
+def _changes(spark: SparkSession, base: str, fields=CHANGE_FIELDS, keep=None, row_fields=None) -> DataFrame:
+    """Change rows of the topic; with ``row_fields`` only those fields of each row are decoded."""
+    envelopes = parse_envelopes(drop_empty(_records(spark, base).drop("key")), fields, valid_only=True,
+                                row_fields=row_fields)
     return explode_rows(envelopes, keep=keep)
 
 
@@ -95,7 +97,8 @@ def parse_envelopes_report(spark: SparkSession, base: str, quarantine: str | Non
         rejects = parse_envelopes(records, ("data", "isDdl"), keep_value=True)
         write_quarantine(rejects.filter(F.col("reject_reason").isNotNull()).select(*POSITION, "value",
                                                                                    "reject_reason"), quarantine)
-    env = parse_envelopes(records, ("data", "database", "table", "type", "isDdl", "es", "ts"), strict=strict)
+    env = parse_envelopes(records, ("data", "database", "table", "type", "isDdl", "es", "ts"), strict=strict,
+                          row_fields=[])
     rows = F.when(F.col("reject_reason").isNull(), F.coalesce(F.size("data"), F.lit(0)))
     return env.select(
         *POSITION, "database", "table", "type", F.col("isDdl").alias("is_ddl"), "es", "ts",
@@ -130,7 +133,7 @@ def explode_change_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_change_ops(spark: SparkSession, base: str) -> DataFrame:
     """Change rows of inserts and updates only."""
-    changes = _changes(spark, base, ("data", "type", "isDdl"), keep=POSITION)
+    changes = _changes(spark, base, ("data", "type", "isDdl"), keep=POSITION, row_fields=[])
     return routing.filter_ops(changes, ("INSERT", "UPDATE")).select(*ROW_POSITION, "op")
 
 
@@ -148,7 +151,7 @@ def filter_row_fields(spark: SparkSession, base: str) -> DataFrame:
 def filter_tables_regex(spark: SparkSession, base: str) -> DataFrame:
     """Change rows of allowed tables; a deny pattern wins over an allow pattern."""
     changes = _changes(spark, base, ("data", "database", "table", "type", "isDdl"),
-                       keep=(*POSITION, "database", "table"))
+                       keep=(*POSITION, "database", "table"), row_fields=[])
     return routing.filter_tables(changes, ALLOW_TABLES, DENY_TABLES).select(*ROW_POSITION, "database", "table")
 
 
@@ -162,7 +165,7 @@ WHERE regexp_full_match(concat_ws('.', database, "table"), 'adtrack.*\..*')
 def route_changes_to_topics(spark: SparkSession, base: str) -> DataFrame:
     """The topic each change row is routed to by its table."""
     changes = _changes(spark, base, ("data", "database", "table", "type", "isDdl"),
-                       keep=(*POSITION, "database", "table"))
+                       keep=(*POSITION, "database", "table"), row_fields=[])
     return routing.route_topic(changes, TOPIC_RULES, DEFAULT_TOPIC).select(*ROW_POSITION, "target_topic")
 
 
@@ -177,8 +180,9 @@ FROM change_rows"""
 
 def route_changes_to_partitions(spark: SparkSession, base: str) -> DataFrame:
     """An output partition per change row that keeps each ad's changes together."""
+    keys = sorted({k for ks in ROUTE_KEYS.values() for k in ks})
     changes = _changes(spark, base, ("data", "database", "table", "type", "isDdl"),
-                       keep=(*POSITION, "database", "table"))
+                       keep=(*POSITION, "database", "table"), row_fields=keys)
     routed = routing.route_partition(changes, ROUTE_KEYS, ROUTE_PARTITIONS)
     return routed.select(*ROW_POSITION, "target_partition")
 
@@ -282,7 +286,8 @@ FROM topic_records GROUP BY topic, "partition", "key", value"""
 def table_op_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Change rows and messages per local day, table and operation."""
     env = row_envelopes(parse_envelopes(drop_empty(_records(spark, base).select("value")),
-                                        ("data", "database", "table", "type", "isDdl", "es"), valid_only=True))
+                                        ("data", "database", "table", "type", "isDdl", "es"), valid_only=True,
+                                        row_fields=[]))
     return env.groupBy(
         local_day_of_epoch_ms("es").alias("day"), "database", "table", F.col("type").alias("op")
     ).agg(F.sum(F.size("data")).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("messages"))
@@ -297,7 +302,8 @@ FROM envelopes GROUP BY 1, 2, 3, 4"""
 def capture_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of capture lag (ts - es) per table."""
     env = row_envelopes(parse_envelopes(drop_empty(_records(spark, base).select("value")),
-                                        ("data", "database", "table", "isDdl", "es", "ts"), valid_only=True))
+                                        ("data", "database", "table", "isDdl", "es", "ts"), valid_only=True,
+                                        row_fields=[]))
     q = F.percentile_approx(F.col("ts") - F.col("es"), [0.5, 0.95, 0.99], accuracy)
     agg = env.groupBy("database", "table").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("database", "table", "n", *[F.col("_q")[i].cast("double").alias(n)
@@ -330,7 +336,7 @@ def apply_ad_changes(spark: SparkSession, base: str, table: str | None = None) -
     order on top of it.
     """
     changes = _changes(spark, base, ("data", "database", "table", "type", "isDdl"),
-                       keep=("partition", "offset", "database", "table"))
+                       keep=("partition", "offset", "database", "table"), row_fields=list(AD_COLUMNS))
     ads = changes.filter((F.col("database") == "adtrack") & (F.col("table") == "ad_registry"))
     start = read_table(spark, base, "ad_registry")
     if table is not None and list_versions(spark, table):
@@ -359,7 +365,7 @@ SELECT id, ad_code, campaign, owner, status, bid_cents, landing_url FROM last WH
 def ad_change_history(spark: SparkSession, base: str) -> DataFrame:
     """Every captured change of each ad with the interval during which it held."""
     changes = _changes(spark, base, ("data", "database", "table", "type", "isDdl", "es"),
-                       keep=("partition", "offset", "database", "table", "es"))
+                       keep=("partition", "offset", "database", "table", "es"), row_fields=["id", "status", "bid_cents"])
     ads = changes.filter((F.col("database") == "adtrack") & (F.col("table") == "ad_registry"))
     history = applying.version_history(
         ads, F.col("row").getItem("id"), CHANGE_ORDER, F.timestamp_millis("es"),
@@ -432,7 +438,7 @@ FROM per_value WHERE c_time IS NOT NULL AND copies > 0 GROUP BY 1"""
 def reject_reasons_daily(spark: SparkSession, base: str) -> DataFrame:
     """Rejected topic records per local day of arrival, topic and reason: the decoder's quarantine over time."""
     records = drop_empty(_records(spark, base)).select("topic", "timestamp", "value")
-    env = parse_envelopes(records, ("data", "isDdl"))
+    env = parse_envelopes(records, ("data", "isDdl"), row_fields=[])
     rejects = env.filter(F.col("reject_reason").isNotNull())
     day = local_day_of_epoch_ms(F.unix_millis("timestamp")).alias("day")
     return rejects.groupBy(day, "topic", F.col("reject_reason").alias("reason")).agg(

@@ -172,7 +172,8 @@ FROM timed WHERE "timestamp" >= day_end GROUP BY dt"""
 
 def legacy_all_rows_click_count(spark: SparkSession, base: str) -> DataFrame:
     """Page views per day the legacy way: every changed row of any table counts."""
-    envelopes = parse_envelopes(drop_empty(_records(spark, base)), ("data", "isDdl", "type"), valid_only=True)
+    envelopes = parse_envelopes(drop_empty(_records(spark, base)), ("data", "isDdl", "type"), valid_only=True,
+                                row_fields=["c_time"])
     rows = explode_rows(envelopes, keep=())
     c_time = F.col("row").getItem("c_time")
     return (

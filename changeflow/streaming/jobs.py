@@ -166,7 +166,7 @@ def ad_replica_job(records: DataFrame, snapshot: DataFrame, out: str, checkpoint
     the same records however they were split into batches.
     """
     envelopes = parse_envelopes(drop_empty(records), ("data", "database", "table", "type", "isDdl"),
-                                 valid_only=True)
+                                 valid_only=True, row_fields=list(columns))
     changes = explode_rows(envelopes, keep=("partition", "offset", "database", "table"))
     changes = changes.filter((F.col("database") == database) & (F.col("table") == table))
     sink = ad_replica_sink(snapshot, out, "id", order, columns)
