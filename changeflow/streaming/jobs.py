@@ -375,3 +375,25 @@ def read_batch_running_totals(spark: SparkSession, out: str, keys: Sequence[str]
                               batch: str = "batch_id") -> DataFrame:
     """The final running total of every (batch, key), the newest emission winning."""
     return runner.read_newest_per_key(spark, out, [batch, *keys])
+
+
+def sliding_counts_job(rows: DataFrame, keys: Sequence[str], time: str, length: str, slide: str, start: str,
+                       out: str, checkpoint: str, lateness: str = "1 minute",
+                       processing_time: str | None = None):
+    """Counts per key over sliding windows of ``time``, kept as running window counts.
+
+    Windows are ``length`` long, one starting every ``slide`` offset by
+    ``start`` (equal length and slide give tumbling windows). A watermark of
+    ``lateness`` on ``time`` lets windows that can no longer change leave the
+    job's state; rows later than that are dropped.
+    """
+    windowed = rows.withWatermark(time, lateness).groupBy(F.window(time, length, slide, start).alias("_w"), *keys)
+    counts = windowed.agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, "n"
+    )
+    return runner.run(counts, runner.part_sink(out), checkpoint, "update", processing_time)
+
+
+def read_sliding_counts(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+    """Each window's latest count per key."""
+    return runner.read_newest_per_key(spark, out, ["window_start", "window_end", *keys])

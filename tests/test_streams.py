@@ -203,3 +203,22 @@ def test_batch_totals_correct_late_batches(spark, scratch):
                   .select("batch_id", "dt", "province", "total").collect()), key=str)
     want = sorted((tuple(r) for r in traffic.province_totals_per_batch(spark, base).collect()), key=str)
     assert got == want
+
+
+def test_sliding_counts_stream_equals_batch(spark, scratch):
+    from changeflow.operators.clicks import click_rows
+    from changeflow.plans import traffic
+
+    base = data_dir("odd")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def start(stream):
+        clicks = click_rows(stream, keep=("timestamp",), columns=("province",))
+        return jobs.sliding_counts_job(clicks, ["province"], "timestamp", traffic.WINDOW_LENGTH, traffic.WINDOW_SLIDE,
+                                       traffic.WINDOW_START, out, ck, lateness="3650 days")
+
+    _run_in_two_halves(spark, base, scratch, start)
+    got = sorted((tuple(r) for r in jobs.read_sliding_counts(spark, out, ["province"])
+                  .select("window_start", "window_end", "province", "n").collect()), key=str)
+    want = sorted((tuple(r) for r in traffic.sliding_window_counts(spark, base).collect()), key=str)
+    assert got == want
