@@ -131,7 +131,9 @@ def test_click_counters_apply_a_batch_once(spark, scratch):
     base = data_dir("odd")
     store, guard = os.path.join(scratch, "store"), os.path.join(scratch, "guard")
     first = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 1, store, guard).collect()}
-    stored = {r.kv_key: int(r.value) for r in spark.read.parquet(store).collect()}
+    from changeflow.sinks.files import read_store
+
+    stored = {r.kv_key: int(r.value) for r in read_store(spark, store).collect()}
     again = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 1, store, guard).collect()}
     later = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 2, store, guard).collect()}
     plain = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base).collect()}
@@ -148,10 +150,12 @@ def test_sets_and_sketches_saved_to_the_store(spark, scratch):
 
     base = data_dir("odd")
     sets, sketches = os.path.join(scratch, "sets"), os.path.join(scratch, "sketches")
+    from changeflow.sinks.files import read_store
+
     members = kv_plans.kv_visitor_sets_add(spark, base, store=sets)
-    assert spark.read.parquet(sets).count() == members.count()
+    assert read_store(spark, sets).count() == members.count()
     estimates = {r.kv_key: r.uv_approx for r in kv_plans.kv_daily_sketches(spark, base, store=sketches).collect()}
-    saved = spark.read.parquet(sketches)
+    saved = read_store(spark, sketches)
     assert set(r.kv_key for r in saved.collect()) == set(estimates)
     assert set(saved.select("kv_type").distinct().toPandas()["kv_type"]) == {"sketch"}
 
