@@ -25,9 +25,13 @@ def number_batches(entries: DataFrame, order: tuple[str, ...] = ("log_file", "lo
 
 def stage_batches(entries: DataFrame, folder: str, order: tuple[str, ...] = ("log_file", "log_offset"),
                   batch_size: int = BATCH_SIZE) -> None:
-    """Write entries as one folder per batch, ``batch_no=<n>``, each at most ``batch_size`` rows."""
+    """Write entries as one folder per batch, ``batch_no=<n>``, each at most ``batch_size`` rows.
+
+    A folder that already holds staged batches is kept as it is, so a
+    restarted replay reads the same files its checkpoint has acknowledged.
+    """
     numbered = number_batches(entries, order, batch_size)
-    numbered.repartition("batch_no").write.mode("overwrite").partitionBy("batch_no").parquet(folder)
+    numbered.repartition("batch_no").write.mode("ignore").partitionBy("batch_no").parquet(folder)
 
 
 def replay_stream(spark: SparkSession, folder: str, schema) -> DataFrame:

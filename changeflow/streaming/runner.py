@@ -54,7 +54,11 @@ def part_path(path: str, batch_id: int) -> str:
 
 
 def write_part(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's part, replacing what an earlier attempt of the batch left."""
+    """Write one batch's part, replacing what an earlier attempt of the same batch left.
+
+    Only this batch's own folder is replaced; that is what makes a batch that
+    runs again after a restart count once.
+    """
     df.write.mode("overwrite").parquet(part_path(path, batch_id))
 
 
