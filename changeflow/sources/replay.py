@@ -30,8 +30,12 @@ def stage_batches(entries: DataFrame, folder: str, order: tuple[str, ...] = ("lo
     A folder that already holds staged batches is kept as it is, so a
     restarted replay reads the same files its checkpoint has acknowledged.
     """
+    spark = entries.sparkSession
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return
     numbered = number_batches(entries, order, batch_size)
-    numbered.repartition("batch_no").write.mode("ignore").partitionBy("batch_no").parquet(folder)
+    numbered.repartition("batch_no").write.mode("errorifexists").partitionBy("batch_no").parquet(folder)
 
 
 def replay_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
