@@ -194,17 +194,18 @@ def table_folders_sink(out: str, quarantine: str):
                             keep=("topic", "partition", "offset", "database", "table", "es", "mysqlType"))
         try:
             runner.write_part(rejects, quarantine, batch_id)
-            # One row per table and declared field: the schema, bounded by the tables' widths.
+            # One row per table and declared field (a table without declared fields has one row with
+            # none): the schema, bounded by the tables' widths, gathered in a single pass.
             declared = (
-                rows.select("database", "table", F.explode("mysqlType").alias("field", "mysql_type"))
+                rows.select("database", "table", F.explode_outer("mysqlType").alias("field", "mysql_type"))
                 .groupBy("database", "table", "field")
                 .agg(F.min(F.col("mysql_type").rlike(_INTEGER_TYPES)).alias("integer"))
                 .collect()
             )
-            tables = {(r["database"], r["table"]) for r in rows.select("database", "table").distinct().collect()}
+            tables = {(r["database"], r["table"]) for r in declared}
             for database, table in sorted(tables, key=lambda t: (str(t[0]), str(t[1]))):
                 fields = sorted((r["field"], r["integer"]) for r in declared
-                                if r["database"] == database and r["table"] == table)
+                                if r["database"] == database and r["table"] == table and r["field"] is not None)
                 cols = []
                 for name, integer in fields:
                     value = F.when(F.map_contains_key("mysqlType", F.lit(name)), F.col("row").getItem(name))
