@@ -158,3 +158,18 @@ def test_quarantine_folders_receive_the_rejects(spark, scratch):
     assert spark.read.parquet(q1).count() == rejected > 0
     times = changes.click_event_time(spark, base, quarantine=q2)
     assert spark.read.parquet(q2).count() == times.filter(F.col("event_ts").isNull()).count() > 0
+
+
+def test_partition_routing_laws(spark):
+    rows = [("adtrack", "ad_registry", {"id": str(i % 40)}) for i in range(400)]
+    rows += [("adtrack", "user_click_log", {"user_id": "u"}), ("adtrack", "ad_registry", {"name": "no id"})]
+    df = spark.createDataFrame(rows, "database string, `table` string, row map<string,string>")
+    keys = {"adtrack.ad_registry": ("id",)}
+    one = routing.route_partition(df, keys, 6).select("table", F.col("row")["id"].alias("id"), "target_partition")
+    other = routing.route_partition(df.repartition(7), keys, 6).select(
+        "table", F.col("row")["id"].alias("id"), "target_partition")
+    assert one.filter((F.col("target_partition") < 0) | (F.col("target_partition") >= 6)).count() == 0
+    per_id = one.groupBy("table", "id").agg(F.count_distinct("target_partition").alias("n"))
+    assert per_id.filter("n > 1").count() == 0
+    assert sorted(one.distinct().collect()) == sorted(other.distinct().collect())
+    assert one.filter(F.col("table") == "user_click_log").first().target_partition == 0
