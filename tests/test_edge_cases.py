@@ -171,5 +171,6 @@ def test_partition_routing_laws(spark):
     assert one.filter((F.col("target_partition") < 0) | (F.col("target_partition") >= 6)).count() == 0
     per_id = one.groupBy("table", "id").agg(F.count_distinct("target_partition").alias("n"))
     assert per_id.filter("n > 1").count() == 0
-    assert sorted(one.distinct().collect()) == sorted(other.distinct().collect())
+    assert sorted(map(tuple, one.distinct().collect()), key=str) == sorted(
+        map(tuple, other.distinct().collect()), key=str)
     assert one.filter(F.col("table") == "user_click_log").first().target_partition == 0
