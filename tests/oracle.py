@@ -55,17 +55,16 @@ def spark_rows(df) -> list[tuple]:
     return sorted(out, key=_key)
 
 
+def _duck_value(v):
+    """DuckDB may return a map as a list of key/value entries; make it a dict like Spark's."""
+    if isinstance(v, list) and v and all(isinstance(e, dict) and set(e) == {"key", "value"} for e in v):
+        return {e["key"]: e["value"] for e in v}
+    return v
+
+
 def duck_rows(con, sql: str) -> list[tuple]:
     rows = con.execute(sql).fetchall()
-    fixed = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, list) and v and isinstance(v[0], tuple) is False and isinstance(v[0], dict) and "key" in v[0]:
-                v = {e["key"]: e["value"] for e in v}
-            vals.append(_norm(v))
-        fixed.append(tuple(vals))
-    return sorted(fixed, key=_key)
+    return sorted((tuple(_norm(_duck_value(v)) for v in r) for r in rows), key=_key)
 
 
 def assert_same(df, con, sql: str, rel: float = 0.0) -> None:
