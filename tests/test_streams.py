@@ -222,3 +222,36 @@ def test_sliding_counts_stream_equals_batch(spark, scratch):
                   .select("window_start", "window_end", "province", "n").collect()), key=str)
     want = sorted((tuple(r) for r in traffic.sliding_window_counts(spark, base).collect()), key=str)
     assert got == want
+
+
+def test_each_batch_output_of_running_totals(spark, scratch):
+    from changeflow.operators import metrics
+    from changeflow.operators.clicks import daily_clicks
+
+    base = data_dir("odd")
+    folder = os.path.join(scratch, "records")
+    _stage(spark, base, folder, range(PARTS))
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert len(files) == PARTS
+
+    def clicks_of(paths):
+        records = spark.read.schema(topic_stream(spark, folder, fmt="parquet").schema).parquet(*paths)
+        return daily_clicks(records, columns=("c_time",))
+
+    complete, update = os.path.join(scratch, "complete"), os.path.join(scratch, "update")
+    stream = daily_clicks(topic_stream(spark, folder, fmt="parquet", max_files_per_trigger=1), columns=("c_time",))
+    jobs.running_totals(stream, ["dt"], complete, os.path.join(scratch, "ck1"), complete=True).awaitTermination()
+    stream = daily_clicks(topic_stream(spark, folder, fmt="parquet", max_files_per_trigger=1), columns=("c_time",))
+    jobs.running_totals(stream, ["dt"], update, os.path.join(scratch, "ck2")).awaitTermination()
+    batches = runner.list_batches(spark, complete)
+    assert batches == runner.list_batches(spark, update) == list(range(PARTS))
+    # Files are taken in the order they were written, one per micro-batch.
+    ordered = sorted(files, key=lambda f: os.path.getmtime(os.path.join(folder, f)))
+    for b in batches:
+        upto = [os.path.join(folder, f) for f in ordered[: b + 1]]
+        want = {r.dt: r.pv for r in metrics.pv_daily(clicks_of(upto)).collect()}
+        got = {r.dt: r._total for r in spark.read.parquet(runner.part_path(complete, b)).collect()}
+        assert got == want
+        touched = {r.dt for r in clicks_of([upto[-1]]).select("dt").distinct().collect()}
+        emitted = {r.dt: r._total for r in spark.read.parquet(runner.part_path(update, b)).collect()}
+        assert emitted == {d: want[d] for d in touched}
