@@ -65,8 +65,9 @@ def test_kv_and_stream_sketches_within_two_percent(spark):
         assert abs(streamed[dt] - n) <= 0.02 * n
 
 
-def test_capture_lag_quantiles_within_rank_bounds(spark):
-    base = data_dir("odd")
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_capture_lag_quantiles_within_rank_bounds(spark, which):
+    base = data_dir(which)
     con = duck(base)
     from changeflow.plans.oracle_sql import CHANGE_ROWS_CTE
     lags = con.execute(CHANGE_ROWS_CTE.split(", change_rows AS")[0] +
