@@ -5,7 +5,8 @@ from changeflow.session import checkpoint_root, table_path, work_dir
 
 def test_work_folders_live_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == named.rstrip("/")
     first, second = work_dir(spark, "job"), work_dir(spark, "job")
     assert first != second and first.startswith(f"{root}/changeflow/job/")
     assert work_dir(spark, "job", fresh=False) == f"{root}/changeflow/job"
