@@ -189,7 +189,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits
     leads = groups.join(least, groups["node"] == least["bits"]).groupBy("component").agg(F.min("least_id").alias("lead"))
     linked = groups.join(leads, "component").select(F.col("node").alias("bits"), "lead")
     named = least.join(linked, "bits", "left").select("bits", F.coalesce("lead", "least_id").alias("component_id"))
-    return points.join(named, "bits").select("doc_id", "bits", "component_id")
+    # Written first, so that adaptive execution can split a fingerprint with very many documents in the last join.
+    return points.join(stored(named, "simhash-names"), "bits").select("doc_id", "bits", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -6,9 +6,10 @@ it, so executors need no copy. Their size is fixed by the vocabulary.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ from tokenizers import Tokenizer
 
 from changeflow.llm.tables import slices
 
-MEMORY_WORDS = 400_000  # encoded words that a task remembers
+MEMORY_WORDS = 400_000  # words or strings that a worker remembers
+MEMORY_STEMS = 1_000_000
+CLOSING_MARKS = frozenset(".,;:!?")
 
 # How byte-level vocabularies split a text before merging; the pattern is part of the format.
 PRE_TOKENS = regex.compile(
@@ -40,21 +43,72 @@ def _loaded(source: str) -> Tokenizer:
     return tokenizer
 
 
-def _lengths(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
-    return [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+class WordEncoder(dict[str, bytes]):
+    """Token ids of words seen before, as unsigned 32-bit little-endian numbers.
 
+    For vocabularies in lower case that drop white space and never join letters
+    with other characters. A word's case and closing mark are set aside first,
+    so that its variants are encoded once, as one stem. Words and stems are
+    forgotten when there are too many.
+    """
 
-class _Memory(dict):
-    """Values of keys seen before. It starts anew when it holds ``MEMORY_WORDS``."""
+    def __init__(self, source: str) -> None:
+        self.tokenizer = _loaded(source)
+        self.stems: dict[str, bytes] = {}
 
-    def learn(self, keys: set[str], values: Callable[[list[str]], list]) -> None:
-        missing = list(keys - self.keys())
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are known."""
+        missing = {w for w in words if w not in self}
+        if len(self) + len(missing) > MEMORY_WORDS:
+            self.clear()
+            missing = words
+        parts = [(w, *self._parts(w)) for w in missing]
+        stems = self.stems
+        if len(stems) > MEMORY_STEMS:
+            stems.clear()
+        new = {p for _, stem, mark in parts for p in (stem, mark) if p not in stems}
+        for some in itertools.batched(new, 10_000):
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            cuts = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(some) + 1))).tolist()
+            stems.update((w, ids[a:b]) for w, (a, b) in zip(some, itertools.pairwise(cuts), strict=True))
+        self.update((w, stems[stem] + stems[mark] if mark else stems[stem]) for w, stem, mark in parts)
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in CLOSING_MARKS else (word, "")
+        if not stem.isalpha():
+            return word, ""
+        return (stem.lower() if stem.isascii() else stem), mark
+
+
+class TokenCounter(dict[str, int]):
+    """How many tokens strings seen before have. It starts anew when it holds ``MEMORY_WORDS``."""
+
+    def __init__(self, source: str) -> None:
+        self.tokenizer = _loaded(source)
+
+    def learn(self, texts: set[str]) -> None:
+        """Make sure that all ``texts`` are known."""
+        missing = {t for t in texts if t not in self}
         if len(self) + len(missing) > MEMORY_WORDS:
             self.clear()
-            missing = list(keys)
-        for part in range(0, len(missing), 10_000):
-            some = missing[part : part + 10_000]
-            self.update(zip(some, values(some), strict=True))
+            missing = texts
+        for some in itertools.batched(missing, 10_000):
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.update(zip(some, map(len, encoded), strict=True))
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(source: str) -> WordEncoder:
+    """The encoder of this worker, which keeps what it learned from one task to the next."""
+    return WordEncoder(source)
+
+
+@functools.lru_cache(maxsize=1)
+def token_counter(source: str) -> TokenCounter:
+    """The counter of this worker, likewise."""
+    return TokenCounter(source)
 
 
 def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piece_tokens: int = 4096) -> DataFrame:
@@ -68,16 +122,11 @@ def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piec
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _loaded(source), _Memory()
+        known = word_encoder(source)
         end = b"" if end_id is None else np.uint32(end_id).tobytes()
-
-        def encode(words: list[str]) -> list[bytes]:
-            encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in encoded]
-
         for part in slices(batches, "text"):
             texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
-            known.learn(set(itertools.chain.from_iterable(texts)), encode)
+            known.learn(set(itertools.chain.from_iterable(texts)))
             rows: list[tuple] = []
             for doc_id, words in zip(part["doc_id"].to_pylist(), texts, strict=True):
                 ids = b"".join(map(known.__getitem__, words)) + end
@@ -117,8 +166,8 @@ def token_counts(documents: DataFrame, source: str) -> DataFrame:
     whole = whole_tokens(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _loaded(source), _Memory()
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        known = token_counter(source)
+        special = [t.content for t in known.tokenizer.get_added_tokens_decoder().values()]
         cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         for part in slices(batches, "text"):
             texts, sizes, counts, rest = part["text"].to_pylist(), [], [], []
@@ -129,7 +178,7 @@ def token_counts(documents: DataFrame, source: str) -> DataFrame:
                 sizes.append(len((text or "").encode()))
                 counts.append(len(pieces) - 1 + len(found) - len(others))
                 rest.append(others)
-            known.learn(set(itertools.chain.from_iterable(rest)), lambda some: _lengths(tokenizer, some))
+            known.learn(set(itertools.chain.from_iterable(rest)))
             counts = [n + sum(map(known.__getitem__, others)) for n, others in zip(counts, rest, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
