@@ -7,6 +7,7 @@ frequencies and the weights.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,15 +26,13 @@ SAMPLE_ROWS = 20_000
 def _scaled(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different features of one text and their weights, of length 1 as a vector."""
     found, counts = np.unique(buckets, return_counts=True)
-    values = np.sqrt(counts)
-    return found, values / np.sqrt(np.square(values).sum())
+    return found, np.sqrt(counts / len(buckets)).astype(np.float32)
 
 
-def ftrl(texts: list[np.ndarray], labels: np.ndarray, passes: int = 4, rate: float = 0.5, smooth: float = 1.0,
+def ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 4, rate: float = 0.5, smooth: float = 1.0,
          l1: float = 0.05, l2: float = 0.1) -> np.ndarray:
-    """Weights after some passes over texts given as feature buckets; the last weight is the intercept."""
+    """Weights after some passes over texts, given as features and their weights; the last one is the intercept."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    rows = [_scaled(t) for t in texts]
     rng = np.random.default_rng(5)
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -61,17 +60,20 @@ def trained(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS)
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             buckets, bounds = word_features(part["text"], BUCKETS)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], list_column(buckets, bounds)], ["doc_id", "label", "buckets"])
+            rows = [_scaled(buckets[a:b]) for a, b in itertools.pairwise(bounds)]
+            ends = np.cumsum([0, *(len(at) for at, _ in rows)])
+            lists = [list_column(np.concatenate(side), ends) for side in zip(*rows, strict=True)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], *lists], ["doc_id", "label", "buckets", "values"])
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
-        weights = ftrl(rows["buckets"].tolist(), rows["label"].to_numpy())
+        weights = ftrl(list(zip(rows["buckets"], rows["values"], strict=True)), rows["label"].to_numpy())
         at = np.flatnonzero(weights)
         return pd.DataFrame({"bucket": at, "weight": weights[at]})
 
     texts = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id")  # at most about ``sample`` ids
     rows = texts.select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int")).mapInArrow(
-        features, "doc_id long, label int, buckets array<int>")
+        features, "doc_id long, label int, buckets array<int>, values array<float>")
     learned = rows.withColumn("model", F.lit("quality")).groupBy("model").applyInPandas(learn, "bucket long, weight double").toPandas()
     weights = np.zeros(BUCKETS + 1, np.float32)
     weights[learned["bucket"].to_numpy(np.int64)] = learned["weight"]
@@ -89,7 +91,7 @@ def with_quality(documents: DataFrame, weights: np.ndarray, name: str = "quality
         for part in slices(batches, "text"):
             buckets, bounds = word_features(part["text"], BUCKETS)
             scores = np.full(part.num_rows, float(weights[BUCKETS]))
-            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            for i, (a, b) in enumerate(itertools.pairwise(bounds)):
                 if b > a:
                     at, x = _scaled(buckets[a:b])
                     scores[i] += weights[at] @ x

@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from changeflow.llm.tables import slices
 
-MEMORY_WORDS = 400_000  # words or strings that a worker remembers
-MEMORY_STEMS = 1_000_000
+MEMORY_WORDS = 250_000  # words or strings that a worker remembers
+MEMORY_STEMS = 800_000
 CLOSING_MARKS = frozenset(".,;:!?")
 
 # How byte-level vocabularies split a text before merging; the pattern is part of the format.
