@@ -2,16 +2,17 @@
 
     python -m changeflow daily-uv --source broker:9092 --topics cdc-main \\
         --checkpoint s3://bucket/ck/daily-uv --out s3://bucket/out/daily-uv
-    python -m changeflow change-audit --entries /data/binlog --out /data/audit --checkpoint /data/ck/audit
+    python -m changeflow change-audit --entries /data/binlog --out /data/audit
     python -m changeflow word-count --host localhost --port 9999 --out /data/wc --checkpoint /data/ck/wc
     python -m changeflow hour-keys-uv --visits /data/visits --url jdbc:... --table DAILY_UV --checkpoint /data/ck/hk
 
-Each job keeps its progress in its checkpoint folder and resumes from it.
+Each job resumes where it stopped: from its checkpoint folder or, for the audit, its output.
 """
 
 from __future__ import annotations
 
 import argparse
+import time
 
 from pyspark.sql import SparkSession
 
@@ -41,24 +42,22 @@ def daily_uv(args: argparse.Namespace) -> None:
         topic_stream(spark, args.source, args.topics.split(","), args.starting, fmt=args.format),
         args.out + "_rejects", args.checkpoint + "_rejects", processing_time=args.interval,
     )
-    query.awaitTermination()
-    quarantine.stop()
+    spark.streams.awaitAnyTermination()  # raises when either job fails
+    for running in (query, quarantine):
+        running.stop()
 
 
 def change_audit(args: argparse.Namespace) -> None:
-    """Stage the log entries in batches, audit them batch by batch and stop when idle."""
-    from changeflow.sources import replay
-    from changeflow.streaming import jobs, runner
+    """Audit the log's entries batch by batch, new ones as they come, and stop when idle."""
+    from changeflow.streaming import jobs
 
     spark = _session()
-    staged = args.entries.rstrip("/") + "_batches"
-    entries = spark.read.parquet(args.entries)
-    replay.stage_batches(entries, staged, batch_size=args.batch_size)
-    schema = spark.read.parquet(staged).schema
-    stream = replay.replay_stream(spark, staged, schema)
-    query = jobs.change_audit_job(stream, args.out, args.checkpoint, tuple(args.exclude),
-                                  processing_time=f"{args.poll_seconds} seconds")
-    runner.stop_when_idle(query, args.idle_seconds)
+    done, last_input = 0, time.monotonic()
+    while time.monotonic() - last_input < args.idle_seconds:
+        upto = jobs.change_audit(spark.read.parquet(args.entries), args.out, tuple(args.exclude), args.batch_size)
+        if upto > done:
+            done, last_input = upto, time.monotonic()
+        time.sleep(args.poll_seconds)
 
 
 def word_count(args: argparse.Namespace) -> None:
@@ -103,7 +102,6 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("change-audit", help="audit the database log's row changes column by column")
     p.add_argument("--entries", required=True)
     p.add_argument("--out", required=True)
-    p.add_argument("--checkpoint", required=True)
     p.add_argument("--exclude", nargs="*", default=[r"mysql\.slave_.*"])
     p.add_argument("--batch-size", type=int, default=1000)
     p.add_argument("--poll-seconds", type=int, default=1)

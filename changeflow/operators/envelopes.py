@@ -39,7 +39,7 @@ ENVELOPE_FIELDS: dict[str, T.DataType] = {
     "sqlType": _TEXT_MAP,
 }
 _NUMERIC_TEXT = ("es", "ts", "id")
-_CORRUPT = "_corrupt_record"
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Fields the click and change jobs need; parsing fewer fields builds fewer maps.
 CHANGE_FIELDS = ("data", "old", "database", "table", "type", "isDdl", "es", "ts", "pkNames")
@@ -48,7 +48,7 @@ CLICK_FIELDS = ("data", "database", "table", "type", "isDdl")
 
 
 def envelope_schema(fields: Iterable[str] | None = None, row_fields: Sequence[str] | None = None) -> T.StructType:
-    """The decoding schema for the given envelope fields (all when None), with the corrupt-record column.
+    """The decoding schema for the given envelope fields (all when None).
 
     With ``row_fields`` the changed rows (``data`` and ``old``) are decoded as
     structs of just those text fields instead of full maps: the parser then
@@ -62,9 +62,12 @@ def envelope_schema(fields: Iterable[str] | None = None, row_fields: Sequence[st
     if row_fields is not None:
         narrow = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in row_fields]))
         types["data"] = types["old"] = narrow
-    return T.StructType(
-        [T.StructField(n, types[n]) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
-    )
+    return T.StructType([T.StructField(n, types[n]) for n in names])
+
+
+def alone_in_array(value: str = "value"):
+    """A JSON text as the first of two array elements; parsed, there are two only if it is one whole value."""
+    return F.concat(F.lit("["), F.col(value), F.lit(",{}]"))
 
 
 def not_blank(value: str = "value"):
@@ -105,13 +108,13 @@ def parse_envelopes(
     decodes only those fields of each changed row (see ``envelope_schema``).
     """
     schema = envelope_schema(fields, row_fields)
-    names = [f.name for f in schema.fields if f.name != _CORRUPT]
+    names = schema.names
     keep = _passthrough(messages, value) + ([value] if keep_value else [])
-    options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-    parsed = messages.select(*keep, F.explode(F.array(F.from_json(F.col(value), schema, options))).alias("_env"))
-    env = F.col("_env")
+    parsed = messages.select(
+        *keep, F.explode(F.array(F.from_json(alone_in_array(value), T.ArrayType(schema), STRICT_JSON))).alias("_env"))
+    env = F.get("_env", F.lit(0))
     reason = (
-        F.when(env.isNull() | env[_CORRUPT].isNotNull(), F.lit("not a JSON object"))
+        F.when(env.isNull() | (F.size("_env") != 2), F.lit("not a JSON object"))
         .when(env["isDdl"].isNull(), F.lit("isDdl missing or not a boolean"))
     )
     if "data" in names:
@@ -177,7 +180,8 @@ def json_object_keys_strict(value: str = "value"):
     make the value unreadable.
     """
     v = F.col(value)
-    strict = v.rlike(r"^[ \t\r\n]*\{") & v.rlike(r"\}[ \t\r\n]*$")
+    only = F.from_json(alone_in_array(value), "array<struct<isDdl: string>>", STRICT_JSON)
+    strict = v.rlike(r"^[ \t\r\n]*\{") & (F.size(only) == 2)
     return F.when(strict, F.array_distinct(F.json_object_keys(v)))
 
 

@@ -123,19 +123,13 @@ def running_sum(counts: DataFrame, keys: Sequence[str], batch: str, value: str,
     return counts.select(batch, *keys, F.sum(value).over(upto).cast("bigint").alias(name))
 
 
-def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20,
-                   user: str = "user_id") -> DataFrame:
-    """Visitor sets per day that restart after ``idle_seconds`` without a row.
+def lifetime_slices(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20) -> tuple[DataFrame, DataFrame]:
+    """``clicks`` with their arrival (``_us``) and time slice, and per day and slice the start of its lifetime.
 
-    Per day, rows in arrival order; a row arriving more than ``idle_seconds``
-    after the previous row of its day starts a new lifetime (exactly
-    ``idle_seconds`` does not). Returns ``(dt, started, uv)``.
-
-    Rows of one day within the same ``idle_seconds``-long slice of arrival
-    time are never split, so each day is first reduced to its slices (a
-    number bounded by the time span, not by the data). The gaps between
-    consecutive slices decide where lifetimes start; each row then finds its
-    lifetime by its slice.
+    A lifetime ends when more than ``idle_seconds`` pass without a row of its
+    day. Rows within one slice of that length are never split, so each day is
+    first reduced to its slices, a number bounded by the time span. Times are
+    microseconds; ``_last`` is the latest arrival in a slice.
     """
     step = idle_seconds * 1_000_000
     rows = clicks.withColumn("_us", F.unix_micros(arrival)).withColumn("_slice", F.floor(F.col("_us") / step))
@@ -144,7 +138,18 @@ def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds:
     gap = F.col("_first") - F.lag("_last").over(by_day)
     slices = slices.withColumn("_new", F.when(gap.isNull() | (gap > step), F.col("_first")))
     upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    slices = slices.withColumn("_started", F.max("_new").over(upto)).select("dt", "_slice", "_started")
+    return rows, slices.withColumn("_started", F.max("_new").over(upto)).select("dt", "_slice", "_started", "_last")
+
+
+def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20,
+                   user: str = "user_id") -> DataFrame:
+    """Visitor sets per day that restart after ``idle_seconds`` without a row.
+
+    Per day, rows in arrival order; a row arriving more than ``idle_seconds``
+    after the previous row of its day starts a new lifetime (exactly
+    ``idle_seconds`` does not). Returns ``(dt, started, uv)``.
+    """
+    rows, slices = lifetime_slices(clicks, arrival, idle_seconds)
     visitors = rows.select("dt", "_slice", user).distinct()
     joined = visitors.join(slices, ["dt", "_slice"])
     return joined.groupBy("dt", "_started").agg(F.count_distinct(user).alias("uv")).select(

@@ -52,12 +52,12 @@ SELECT log_file, log_offset, row_pos, schema_name, table_name, event_type,
 FROM r"""
 
 
-def audit_columns(entries: DataFrame, exclude=AUDIT_EXCLUDE) -> DataFrame:
-    """Column rows of the change audit for a frame of log entries."""
+def audit_columns(entries: DataFrame, exclude=AUDIT_EXCLUDE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Column rows of the change audit for a frame of log entries, after its columns ``keep``."""
     rows = binlog.exclude_tables(binlog.row_entries(binlog.drop_markers(entries)), exclude)
-    images = binlog.row_images(rows)
-    return binlog.image_columns(images, AUDIT_KEEP).select(
-        "log_file", "log_offset", "schema_name", "table_name", "event_type", "row_pos", "image",
+    images = binlog.row_images(rows, (*keep, *[c for c in AUDIT_KEEP if c != "row_pos"]))
+    return binlog.image_columns(images, (*keep, *AUDIT_KEEP)).select(
+        *keep, "log_file", "log_offset", "schema_name", "table_name", "event_type", "row_pos", "image",
         "column_name", "value", "updated",
     )
 

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators.clicks import click_rows, daily_clicks, with_batch
+from changeflow.plans.binlog import AUDIT_EXCLUDE
 from changeflow.plans.changes import AD_COLUMNS
 from changeflow.plans.oracle_sql import CLICK_ROWS_CTE
 # The per-batch totals stream gives the same table as its batch form and shares its reference SQL.
 from changeflow.plans.traffic import PROVINCE_TOTALS_PER_BATCH_SQL
 from changeflow.session import read_table, table_path, work_dir
+from changeflow.sinks import stores
+from changeflow.sources import replay
 from changeflow.sources.topics import topic_stream
 from changeflow.streaming import jobs, runner
 
@@ -153,6 +156,49 @@ def ad_replica_stream(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_replica(spark, out, snapshot)
 
 
+def ad_replica_main_and_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The newer ads kept current from a main and a backfill topic, whatever order their changes arrive in.
+
+    Changes apply in source order (source time, change id, position), and
+    deleted ads stay as tombstones, so a change sent again late undoes nothing.
+    """
+    out, checkpoint = _folders(spark, "ad_replica_main_and_backfill")
+    none = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in AD_COLUMNS.items()))
+    records = record_stream(spark, base, "ad_feed_records")
+    _wait(jobs.ad_replica_job(records, none, out, checkpoint, AD_COLUMNS, order=("es", "id", "row_pos")))
+    rows = runner.read_newest_part(spark, out).filter("NOT _deleted")
+    return rows.select(*AD_COLUMNS, F.timestamp_millis("_order.es").alias("changed_at"))
+
+
+def change_audit_replay_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The change audit run in bounded batches, stopped after half of them and started again."""
+    out, _ = _folders(spark, "change_audit_replay_stream")
+    entries = read_table(spark, base, "binlog_entries")
+    half = entries.count() // replay.BATCH_SIZE // 2 + 1
+    jobs.change_audit(entries, out, AUDIT_EXCLUDE, most_batches=half)
+    jobs.change_audit(entries, out, AUDIT_EXCLUDE)
+    return runner.read_parts(spark, out).drop(runner.BATCH)
+
+
+def kv_store_after_uv_job(spark: SparkSession, base: str) -> DataFrame:
+    """The whole key-value store after the main job has added its visitors, stopped once and resumed.
+
+    Records are handed over in two halves by arrival; the second run resumes
+    from the checkpoint of the first. All other keys and lifetimes stay.
+    """
+    work = work_dir(spark, "kv_store_after_uv_job")
+    records = read_table(spark, base, "topic_records")
+    middle = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    first = F.col("timestamp") <= F.lit(middle)
+    for half in (first, ~first):
+        records.filter(half).write.mode("append").parquet(f"{work}/records")
+        stream = topic_stream(spark, f"{work}/records", fmt="parquet")
+        _wait(jobs.daily_uv_job(stream, f"{work}/out", f"{work}/checkpoint", store=jobs.set_store_writer(f"{work}/sets")))
+    items = stores.as_items(read_table(spark, base, "kv_entries"))
+    members = runner.read_parts(spark, f"{work}/sets", "kv_key string, member string")
+    return stores.with_members(items, members).drop("applied_batch")
+
+
 def changes_to_table_folders(spark: SparkSession, base: str) -> DataFrame:
     """Split the change stream into one typed folder per source table; rows written per table and op."""
     work = work_dir(spark, "changes_to_table_folders")

@@ -59,9 +59,8 @@ WHERE dt LIKE '2025-03-1%' GROUP BY dt"""
 
 
 def uv_daily_sketch(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate unique visitors per day from mergeable per-batch sketches."""
-    clicks = with_batch(daily_clicks(_records(spark, base), keep=("timestamp",), columns=("user_id", "c_time")))
-    return metrics.uv_sketch(clicks, ["dt"], batch="batch_id")
+    """Approximate unique visitors per day from mergeable sketches."""
+    return metrics.uv_sketch(daily_clicks(_records(spark, base), columns=("user_id", "c_time")), ["dt"])
 
 
 def pv_hourly(spark: SparkSession, base: str) -> DataFrame:

@@ -63,10 +63,12 @@ def add_set_members(members: DataFrame, client_factory, ttl_seconds: int | None
         _expire_keys(pairs, client_factory, ttl_seconds, batch_size)
 
 
-def add_to_sketches(members: DataFrame, client_factory, batch_size: int = 500) -> None:
-    """PFADD each distinct ``(kv_key, member)`` into the key's HyperLogLog."""
+def add_to_sketches(members: DataFrame, client_factory, ttl_seconds: int | None = None, batch_size: int = 500) -> None:
+    """PFADD each distinct ``(kv_key, member)`` into the key's HyperLogLog; with ``ttl_seconds`` reset its expiry."""
     pairs = members.select("kv_key", "member").distinct()
     _for_each_partition(pairs, client_factory, lambda pipe, row: pipe.pfadd(row["kv_key"], row["member"]), batch_size)
+    if ttl_seconds:
+        _expire_keys(pairs, client_factory, ttl_seconds, batch_size)
 
 
 def set_strings(values: DataFrame, client_factory, if_absent: bool = False, ttl_seconds: int | None = None,

@@ -33,5 +33,6 @@ def publish(df: DataFrame, servers: str, topic: str | None = None, options: Mapp
         raise ValueError("saving records needs a path")
     if topic is not None:
         records = records.withColumn("topic", F.lit(topic))
-    by_key = records.repartition(partitions, "topic", "key") if partitions else records.repartition("topic", "key")
+    home = F.when(F.col("key").isNull(), F.xxhash64("value")).otherwise(F.xxhash64("key"))  # no key: dealt by value
+    by_key = records.repartition(partitions, "topic", home) if partitions else records.repartition("topic", home)
     by_key.write.mode("append").format(fmt).partitionBy("topic").save(path)

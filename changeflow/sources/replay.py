@@ -1,52 +1,53 @@
-"""Replaying captured log entries in bounded, acknowledged batches.
+"""Replaying captured log entries in bounded, acknowledged batches, in log order.
 
-Captured entries are staged once as files of at most ``batch_size`` entries,
-numbered in log order. A file stream then takes one file per micro-batch;
-the checkpoint acknowledges a batch only after the job's sink has written it,
-so a restart resumes from the first unacknowledged batch.
+Entries are numbered in log order and cut into batches of ``batch_size``. A step
+hands one or more whole batches to the caller's function and is acknowledged by
+what that function wrote. Numbers depend on the log alone, so a restart goes on
+after the last acknowledged entry, and entries added to the log since then follow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.ordering import with_ordinal
+from changeflow.session import work_dir
 
 BATCH_SIZE = 1000
+STEP_BATCHES = 100
+ENTRY_NO = "entry_no"
 
 
 def number_batches(entries: DataFrame, order: tuple[str, ...] = ("log_file", "log_offset"),
                    batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_no``: entries numbered in log order and cut into batches of ``batch_size``."""
-    numbered = with_ordinal(entries, [], list(order), name="_n")
-    return numbered.withColumn("batch_no", F.floor((F.col("_n") - 1) / batch_size).cast("bigint")).drop("_n")
-
-
-def stage_batches(entries: DataFrame, folder: str, order: tuple[str, ...] = ("log_file", "log_offset"),
-                  batch_size: int = BATCH_SIZE) -> None:
-    """Write entries as one folder per batch, ``batch_no=<n>``, each at most ``batch_size`` rows.
-
-    A folder that already holds staged batches is kept as it is, so a
-    restarted replay reads the same files its checkpoint has acknowledged.
-    """
-    spark = entries.sparkSession
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return
-    numbered = number_batches(entries, order, batch_size)
-    numbered.repartition("batch_no").write.mode("errorifexists").partitionBy("batch_no").parquet(folder)
+    """Add ``entry_no`` (from 1, in log order) and ``batch_no`` (from 0)."""
+    numbered = with_ordinal(entries, [], list(order), name=ENTRY_NO)
+    return numbered.withColumn("batch_no", F.floor((F.col(ENTRY_NO) - 1) / batch_size).cast("bigint"))
 
 
-def replay_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Staged batches as a stream, one batch per micro-batch.
+def replay(entries: DataFrame, handle: Callable[[DataFrame, int], None], done: int = 0, batch_size: int = BATCH_SIZE,
+           step_batches: int = STEP_BATCHES, most_batches: int | None = None) -> int:
+    """Hand ``entries`` after the first ``done`` to ``handle(rows, upto)``, whole batches in order.
 
-    ``schema`` is the entries' schema plus ``batch_no``. Batch folders are
-    taken in the order their files were written.
+    Returns how many entries are done. ``handle`` must record ``upto``, the
+    number of entries done with its step, together with what it writes; a run
+    given that number repeats nothing. ``most_batches`` stops the run early.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("basePath", folder)
-        .parquet(f"{folder.rstrip('/')}/batch_no=*")
-    )
+    total = entries.count()
+    if total <= done:
+        return done
+    last = total if most_batches is None else min(total, (done // batch_size + most_batches) * batch_size)
+    folder = work_dir(entries.sparkSession, "replay")
+    step = F.floor(F.col("batch_no") / step_batches)
+    number_batches(entries, batch_size=batch_size).filter((F.col(ENTRY_NO) > done) & (F.col(ENTRY_NO) <= last)).withColumn(
+        "step", step).write.partitionBy("step").parquet(folder)
+    staged = entries.sparkSession.read.parquet(folder)
+    while done < last:
+        number = done // batch_size // step_batches
+        upto = min(last, (number + 1) * step_batches * batch_size)
+        handle(staged.filter(F.col("step") == number).drop("step", ENTRY_NO), upto)
+        done = upto
+    return done

@@ -19,7 +19,8 @@ from changeflow.functions.columns import local_day_end, split_words
 from changeflow.operators import apply as applying
 from changeflow.operators import metrics
 from changeflow.operators.clicks import daily_clicks
-from changeflow.operators.envelopes import CHANGE_FIELDS, drop_empty, explode_rows, parse_envelopes
+from changeflow.operators.envelopes import CHANGE_FIELDS, ENVELOPE_FIELDS, drop_empty, explode_rows, parse_envelopes
+from changeflow.sources import replay
 from changeflow.streaming import runner
 
 # The click job's batch interval.
@@ -38,35 +39,39 @@ def running_totals(stream: DataFrame, keys: Sequence[str], out: str, checkpoint:
     return runner.run(totals, runner.part_sink(out), checkpoint, mode, processing_time)
 
 
-def new_daily_visitors(clicks: DataFrame, retention: str | None = None) -> DataFrame:
-    """Each (day, user) pair the first time it is seen.
+def daily_visitors(clicks: DataFrame, retention: str | None = None) -> DataFrame:
+    """The (day, user) pairs that each batch touched, with the times of their first and latest batch.
 
-    The pairs seen so far are the job's state: the exact visitor sets. With a
-    ``retention`` the state of days older than it (by the day's local
-    midnight, on the watermark of day starts) is freed and rows of those days
-    arriving later are dropped; without one nothing expires.
+    The pairs are the job's state: the exact visitor sets. A pair is new when
+    both times are equal. With a ``retention`` the state of days older than it
+    (by the day's local midnight, on the watermark of day starts) is freed and
+    rows of those days arriving later are dropped; without one nothing expires.
     """
-    rows = clicks.filter(F.col("user_id").isNotNull()).select("dt", "user_id")
-    if retention is None:
-        return rows.dropDuplicates(["dt", "user_id"])
-    day_start = F.timestamp_micros(F.unix_micros(local_day_end("dt")) - F.lit(86_400_000_000))
-    rows = rows.withColumn("day_start", day_start).withWatermark("day_start", retention)
-    return rows.dropDuplicates(["dt", "user_id", "day_start"])
+    rows = clicks.filter(F.col("user_id").isNotNull()).select("dt", "user_id", F.current_timestamp().alias("batch_time"))
+    keys = ["dt", "user_id"]
+    if retention is not None:
+        day_start = F.timestamp_micros(F.unix_micros(local_day_end("dt")) - F.lit(86_400_000_000))
+        rows, keys = rows.withColumn("day_start", day_start).withWatermark("day_start", retention), [*keys, "day_start"]
+    return rows.groupBy(*keys).agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
 
 
 def visitor_sink(out: str, store: Callable[[DataFrame, int], None] | None = None):
-    """Per batch: send the new pairs to the visitor-set store and count them per day."""
+    """Per batch: send its users to the visitor-set store and count the new ones per day.
+
+    Users seen before are sent again, which renews the expiry of their set and
+    fills it anew once it has expired.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         if store is not None:
             store(batch.select(F.concat(F.lit("uv:"), "dt").alias("kv_key"), F.col("user_id").alias("member")),
                   batch_id)
-        counts = batch.groupBy("dt").agg(F.count(F.lit(1)).alias("new_visitors"))
+        counts = batch.filter("first_batch = last_batch").groupBy("dt").agg(F.count(F.lit(1)).alias("new_visitors"))
         runner.write_part(counts, out, batch_id)
     return sink
 
 
 def set_store_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A visitor-set store kept as a table: each batch's new ``(kv_key, member)`` pairs as one part.
+    """A visitor-set store kept as a table: each batch's ``(kv_key, member)`` pairs as one part.
 
     Writing a batch again replaces its part, so redelivery adds nothing; the
     store's sets are the union of all parts.
@@ -81,13 +86,13 @@ def daily_uv_job(records: DataFrame, out: str, checkpoint: str, store=None, rete
     """The main job: exact daily unique visitors kept as per-day visitor sets.
 
     Records are decoded with a fixed envelope schema, empty values and schema
-    changes skipped, click rows bound and typed by day; each new (day, user)
-    pair goes to ``store`` (for example the key-value sink's set writer) and
-    is counted once.
+    changes skipped, click rows bound and typed by day; each batch's (day, user)
+    pairs go to ``store`` (for example the key-value sink's set writer) and
+    are counted once.
     """
     clicks = daily_clicks(records, columns=("user_id", "c_time"))
-    pairs = new_daily_visitors(clicks, retention)
-    return runner.run(pairs, visitor_sink(out, store), checkpoint, "append", processing_time)
+    pairs = daily_visitors(clicks, retention)
+    return runner.run(pairs, visitor_sink(out, store), checkpoint, "update", processing_time)
 
 
 def read_daily_uv(spark: SparkSession, out: str) -> DataFrame:
@@ -119,14 +124,15 @@ def read_daily_sketches(spark: SparkSession, out: str) -> DataFrame:
 
 
 def word_count_job(lines: DataFrame, out: str, checkpoint: str, arrival: str | None = None,
-                   seconds: int = 1, lateness: str = "10 seconds", show: bool = False,
+                   seconds: int = 1, lateness: str | None = None, show: bool = False,
                    processing_time: str | None = None):
     """Word counts per batch of text lines, not cumulative.
 
     With ``arrival`` (a timestamp column) a batch is each ``seconds``-long
     interval of arrival time, ``batch_id`` its start in epoch seconds; the
-    counts are windowed on it with a watermark of ``lateness``, so finished
-    intervals leave the job's state. Without it the micro-batch itself is the
+    every line counts for its own interval, however late it comes. With
+    ``lateness`` finished intervals leave the job's state after that time and
+    later lines are dropped. Without ``arrival`` the micro-batch itself is the
     batch, as a socket job counts.
     """
     if arrival is None:
@@ -136,7 +142,8 @@ def word_count_job(lines: DataFrame, out: str, checkpoint: str, arrival: str | N
                 counts.orderBy(F.col("n").desc(), "word").show(10, truncate=False)
             runner.write_part(counts, out, batch_id)
         return runner.run(lines, sink, checkpoint, "append", processing_time)
-    words = lines.withWatermark(arrival, lateness).select(
+    kept = lines if lateness is None else lines.withWatermark(arrival, lateness)
+    words = kept.select(
         F.window(arrival, f"{seconds} seconds").alias("_w"), F.explode(split_words("value")).alias("word")
     )
     counts = words.groupBy("_w", "word").agg(F.count(F.lit(1)).alias("n")).select(
@@ -165,9 +172,10 @@ def ad_replica_job(records: DataFrame, snapshot: DataFrame, out: str, checkpoint
     log position of its last change, so the replica equals one batch run over
     the same records however they were split into batches.
     """
-    envelopes = parse_envelopes(drop_empty(records), ("data", "database", "table", "type", "isDdl"),
-                                 valid_only=True, row_fields=list(columns))
-    changes = explode_rows(envelopes, keep=("partition", "offset", "database", "table"))
+    position = [o for o in order if o != "row_pos"]
+    fields = ("data", "database", "table", "type", "isDdl", *[o for o in position if o in ENVELOPE_FIELDS])
+    envelopes = parse_envelopes(drop_empty(records), fields, valid_only=True, row_fields=list(columns))
+    changes = explode_rows(envelopes, keep=(*position, "database", "table")).dropna(subset=position)
     changes = changes.filter((F.col("database") == database) & (F.col("table") == table))
     sink = ad_replica_sink(snapshot, out, "id", order, columns)
     return runner.run(changes, sink, checkpoint, "append", processing_time)
@@ -236,19 +244,21 @@ def list_table_folders(spark: SparkSession, out: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def change_audit_job(entries: DataFrame, out: str, checkpoint: str, exclude: Sequence[str],
-                     processing_time: str | None = None):
-    """Audit the row changes of replayed log batches: one row per image column, written per batch.
+def change_audit(entries: DataFrame, out: str, exclude: Sequence[str], batch_size: int = replay.BATCH_SIZE,
+                 step_batches: int = replay.STEP_BATCHES, most_batches: int | None = None) -> int:
+    """Audit the log's row changes in bounded batches, in log order: one row per image column, with its ``batch_no``.
 
-    A batch is acknowledged (committed in the checkpoint) only after its
-    column rows are written.
+    Each step writes its rows as one part under ``out``, named by the number of
+    entries done with it; that acknowledges them. Called again, the job goes on
+    after the last part, entries added since included. Returns the entries done.
     """
     from changeflow.plans.binlog import audit_columns
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        runner.write_part(audit_columns(batch, exclude), out, batch_id)
+    def handle(rows: DataFrame, upto: int) -> None:
+        runner.write_part(audit_columns(rows, exclude, keep=("batch_no",)), out, upto)
 
-    return runner.run(entries, sink, checkpoint, "append", processing_time)
+    done = max(runner.list_batches(entries.sparkSession, out), default=0)
+    return replay.replay(entries, handle, done, batch_size, step_batches, most_batches)
 
 
 def per_batch_job(stream: DataFrame, compute: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
@@ -379,16 +389,17 @@ def read_batch_running_totals(spark: SparkSession, out: str, keys: Sequence[str]
 
 
 def sliding_counts_job(rows: DataFrame, keys: Sequence[str], time: str, length: str, slide: str, start: str,
-                       out: str, checkpoint: str, lateness: str = "1 minute",
+                       out: str, checkpoint: str, lateness: str | None = None,
                        processing_time: str | None = None):
     """Counts per key over sliding windows of ``time``, kept as running window counts.
 
     Windows are ``length`` long, one starting every ``slide`` offset by
-    ``start`` (equal length and slide give tumbling windows). A watermark of
-    ``lateness`` on ``time`` lets windows that can no longer change leave the
-    job's state; rows later than that are dropped.
+    ``start`` (equal length and slide give tumbling windows). Rows count however
+    late they come; with ``lateness`` windows leave the job's state after that
+    time, and later rows are dropped.
     """
-    windowed = rows.withWatermark(time, lateness).groupBy(F.window(time, length, slide, start).alias("_w"), *keys)
+    kept = rows if lateness is None else rows.withWatermark(time, lateness)
+    windowed = kept.groupBy(F.window(time, length, slide, start).alias("_w"), *keys)
     counts = windowed.agg(F.count(F.lit(1)).alias("n")).select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys, "n"
     )

@@ -85,7 +85,7 @@ def test_counters_skip_a_replayed_batch(spark):
     store = _store(spark, [("clicks:u1", "string", None, None, "5", -1)])
     inc = spark.createDataFrame([("clicks:u1", 2), ("clicks:u2", 1)], "kv_key string, n bigint")
     after = kv.counters_incr(store, inc, "clicks:", batch_id=7)
-    guard = kv.new_guard(None, inc, 7)
+    guard = inc.select("kv_key", F.lit(7).alias("batch_id"))
     as_store = after.select("kv_key", F.lit("string").alias("kv_type"), F.lit(None).cast("string").alias("field"),
                             F.lit(None).cast("int").alias("pos"), F.col("value").cast("string").alias("value"),
                             F.lit(-1).cast("bigint").alias("ttl_seconds"))
@@ -122,56 +122,45 @@ def test_whole_hash_and_ttl_lookups(spark):
     assert sorted(tuple(r) for r in kv.lookup_ttl(users, store).collect()) == [("last_ip:u", 30), ("last_ip:v", -2)]
 
 
-def test_click_counters_apply_a_batch_once(spark, scratch):
+def test_all_writers_share_one_store(spark, scratch):
+    """Each batch is applied once, other keys and lifetimes survive, and a new batch adds to the first."""
     import os
 
-    from changeflow.plans import kv as kv_plans
+    from changeflow.plans import kv as plans
+    from changeflow.session import read_table
+    from changeflow.sinks import stores
     from oracle import data_dir
 
-    base = data_dir("odd")
-    store, guard = os.path.join(scratch, "store"), os.path.join(scratch, "guard")
-    first = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 1, store, guard).collect()}
-    from changeflow.sinks.files import read_store
-
-    stored = {r.kv_key: int(r.value) for r in read_store(spark, store).collect()}
-    again = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 1, store, guard).collect()}
-    later = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base, 2, store, guard).collect()}
-    plain = {r.kv_key: r.value for r in kv_plans.kv_click_counters(spark, base).collect()}
-    assert first == again == plain == stored
-    clicked = {k for k in first if first[k] != later[k]}
-    assert clicked and all(later[k] > first[k] for k in clicked)
-
-
-def test_sets_and_sketches_saved_to_the_store(spark, scratch):
-    import os
-
-    from changeflow.plans import kv as kv_plans
-    from oracle import data_dir
-
-    base = data_dir("odd")
-    sets, sketches = os.path.join(scratch, "sets"), os.path.join(scratch, "sketches")
-    from changeflow.sinks.files import read_store
-
-    members = kv_plans.kv_visitor_sets_add(spark, base, store=sets)
-    assert read_store(spark, sets).count() == members.count()
-    estimates = {r.kv_key: r.uv_approx for r in kv_plans.kv_daily_sketches(spark, base, store=sketches).collect()}
-    saved = read_store(spark, sketches)
-    assert set(r.kv_key for r in saved.collect()) == set(estimates)
-    assert set(saved.select("kv_type").distinct().toPandas()["kv_type"]) == {"sketch"}
-
-
-def test_recent_ads_pushed_once_per_batch(spark, scratch):
-    import os
-
-    from changeflow.plans import kv as kv_plans
-    from oracle import data_dir
-
-    base = data_dir("odd")
-    store, guard = os.path.join(scratch, "store"), os.path.join(scratch, "guard")
-    first = sorted(tuple(r) for r in kv_plans.kv_recent_ads_lists(spark, base, 3, store, guard).collect())
-    again = sorted(tuple(r) for r in kv_plans.kv_recent_ads_lists(spark, base, 3, store, guard).collect())
-    plain = sorted(tuple(r) for r in kv_plans.kv_recent_ads_lists(spark, base).collect())
-    assert first == again == plain
+    base, store = data_dir("odd"), os.path.join(scratch, "store")
+    dump = read_table(spark, base, "kv_entries")
+    plain = {r.kv_key: r.value for r in plans.kv_click_counters(spark, base).collect()}
+    lists = sorted(tuple(r) for r in plans.kv_recent_ads_lists(spark, base).collect())
+    sets = sorted(tuple(r) for r in plans.kv_visitor_sets_add(spark, base).collect())
+
+    def counters():
+        rows = stores.current_items(dump, store).filter("kv_key LIKE 'clicks:%'").collect()
+        return {r.kv_key: int(r.value or 0) for r in rows}
+
+    # A stop after the counters: the lists are missing until the batch runs again.
+    plans.kv_click_counters(spark, base, 1, store)
+    for _ in range(2):
+        plans.kv_click_counters(spark, base, 1, store)
+        plans.kv_recent_ads_lists(spark, base, 1, store)
+        plans.kv_visitor_sets_add(spark, base, store)
+        plans.kv_daily_sketches(spark, base, store)
+    items = stores.current_items(dump, store)
+    assert counters() == plain
+    assert sorted((r.kv_key, r.pos, r.value) for r in items.filter("kv_key LIKE 'recent_ads:%'").collect()) == lists
+    assert sorted((r.kv_key, r.value) for r in items.filter("kv_key LIKE 'uv:%'").collect()) == sets
+    assert items.filter("kv_type = 'sketch'").count() > 0
+    others = "kv_type = 'hash' OR kv_key LIKE 'cfg:%' OR kv_key LIKE 'last_ip:%'"
+    kept = items.drop("applied_batch").filter(others)
+    assert kept.exceptAll(dump.filter(others)).count() == 0 == dump.filter(others).exceptAll(kept).count()
+    lifetimes = lambda rows: {(r.kv_key, r.ttl_seconds) for r in rows.select("kv_key", "ttl_seconds").distinct().collect()}
+    assert lifetimes(dump) <= lifetimes(items)
+    plans.kv_click_counters(spark, base, 2, store)
+    added = counters()
+    assert all(added[k] >= plain[k] for k in plain) and sum(added.values()) > sum(plain.values())
 
 
 def test_ad_table_versions_keep_tombstones(spark, scratch):

@@ -23,9 +23,9 @@ def test_change_audit_job_runs_until_idle(spark, scratch):
     base = data_dir("odd")
     entries = os.path.join(scratch, "entries")
     spark.read.parquet(f"{base}/binlog_entries.parquet").write.parquet(entries)
-    out, ck = os.path.join(scratch, "audit"), os.path.join(scratch, "ck")
-    cli.main(["change-audit", "--entries", entries, "--out", out, "--checkpoint", ck, "--idle-seconds", "4"])
-    got = runner.read_parts(spark, out).drop(runner.BATCH)
+    out = os.path.join(scratch, "audit")
+    cli.main(["change-audit", "--entries", entries, "--out", out, "--idle-seconds", "4"])
+    got = runner.read_parts(spark, out).drop(runner.BATCH, "batch_no")
     want = binlog.change_audit_columns(spark, base)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 

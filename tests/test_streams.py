@@ -104,27 +104,58 @@ def test_table_folders_split_and_type(spark, scratch):
     assert total == sum(r.rows for r in streams.changes_to_table_folders(spark, base).collect())
 
 
-def test_change_audit_replays_bounded_batches(spark, scratch):
+def test_change_audit_goes_on_where_it_stopped(spark, scratch):
     from changeflow.plans import binlog
-    from changeflow.sources import replay
 
-    base = data_dir("odd")
-    entries = read_table(spark, base, "binlog_entries")
-    staged = os.path.join(scratch, "staged")
-    replay.stage_batches(entries, staged, batch_size=1000)
-    sizes = [r["count"] for r in spark.read.parquet(staged).groupBy("batch_no").count().collect()]
-    assert max(sizes) <= 1000 and sum(sizes) == entries.count()
-    stream = replay.replay_stream(spark, staged, spark.read.parquet(staged).schema)
-    out, ck = os.path.join(scratch, "audit"), os.path.join(scratch, "ck")
-    query = jobs.change_audit_job(stream, out, ck, binlog.AUDIT_EXCLUDE)
-    query.processAllAvailable()
-    query.stop()
-    assert len(runner.list_batches(spark, out)) == len(sizes)
-    got = runner.read_parts(spark, out).drop(runner.BATCH)
-    want = binlog.change_audit_columns(spark, base)
+    entries = read_table(spark, data_dir("odd"), "binlog_entries")
+    ordered = entries.orderBy("log_file", "log_offset")
+    early, out = ordered.limit(entries.count() - 150), os.path.join(scratch, "audit")
+    done = jobs.change_audit(early, out, binlog.AUDIT_EXCLUDE, batch_size=40, step_batches=3, most_batches=7)
+    assert done == 280
+    assert jobs.change_audit(early, out, binlog.AUDIT_EXCLUDE, batch_size=40, step_batches=3) == early.count()
+    # Entries added after the first start are audited too, and a further start repeats nothing.
+    for _ in range(2):
+        assert jobs.change_audit(entries, out, binlog.AUDIT_EXCLUDE, batch_size=40, step_batches=3) == entries.count()
+    assert runner.list_batches(spark, out)[:3] == [120, 240, 280]
+    got = runner.read_parts(spark, out)
+    order = got.groupBy("batch_no").agg(F.min("micro_batch").alias("first"), F.min("log_offset")).orderBy("batch_no").collect()
+    assert len(order) >= 30 and [r.first for r in order] == sorted(r.first for r in order)
+    got = got.drop(runner.BATCH, "batch_no")
+    want = binlog.change_audit_columns(spark, data_dir("odd"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_late_rows_count_by_default(spark, scratch):
+    """Three made-up files, the oldest rows in the last one."""
+    folder = os.path.join(scratch, "lines")
+    for hour in (12, 13, 1):
+        rows = spark.createDataFrame([(f"2025-03-03 {hour:02d}:00:00", "a b")], "t string, value string")
+        rows.selectExpr("CAST(t AS TIMESTAMP) AS received_at", "value").coalesce(1).write.mode("append").parquet(folder)
+    lines = spark.readStream.schema("received_at timestamp, value string").option("maxFilesPerTrigger", 1).parquet(folder)
+    words, windows = os.path.join(scratch, "words"), os.path.join(scratch, "windows")
+    jobs.word_count_job(lines, words, words + "-ck", arrival="received_at").awaitTermination()
+    jobs.sliding_counts_job(lines, ["value"], "received_at", "30 seconds", "30 seconds", "0 seconds", windows, windows + "-ck").awaitTermination()
+    assert runner.read_newest_per_key(spark, words, ["batch_id", "word"]).agg(F.sum("n")).first()[0] == 6
+    assert runner.read_newest_per_key(spark, windows, ["window_start"]).agg(F.sum("n")).first()[0] == 3
+
+
+def test_retention_drops_late_days_and_returning_users_are_sent_again(spark, scratch):
+    """Made-up clicks: a later day arrives first, an old day after it, then a user returns."""
+    folder = os.path.join(scratch, "clicks")
+    for dt, user in (("2025-03-10", "a"), ("2025-03-11", "b"), ("2025-03-01", "late"), ("2025-03-11", "b")):
+        spark.createDataFrame([(dt, user)], "dt string, user_id string").coalesce(1).write.mode("append").parquet(folder)
+    clicks = spark.readStream.schema("dt string, user_id string").option("maxFilesPerTrigger", 1).parquet(folder)
+    counts = {}
+    for retention in (None, "2 days"):
+        out = os.path.join(scratch, f"out-{retention}")
+        sets = jobs.set_store_writer(out + "-sets")
+        runner.run(jobs.daily_visitors(clicks, retention), jobs.visitor_sink(out, sets), out + "-ck", "update").awaitTermination()
+        counts[retention] = {r.dt: r.uv for r in jobs.read_daily_uv(spark, out).collect()}
+        assert runner.read_parts(spark, out + "-sets").filter("member = 'b'").count() == 2
+    assert counts[None] == {"2025-03-10": 1, "2025-03-11": 1, "2025-03-01": 1}
+    assert counts["2 days"] == {"2025-03-10": 1, "2025-03-11": 1}
+
+
 def test_per_batch_metrics_forget_earlier_batches(spark, scratch):
     base = data_dir("odd")
     from changeflow.operators.clicks import daily_clicks
@@ -215,7 +246,7 @@ def test_sliding_counts_stream_equals_batch(spark, scratch):
     def start(stream):
         clicks = click_rows(stream, keep=("timestamp",), columns=("province",))
         return jobs.sliding_counts_job(clicks, ["province"], "timestamp", traffic.WINDOW_LENGTH, traffic.WINDOW_SLIDE,
-                                       traffic.WINDOW_START, out, ck, lateness="3650 days")
+                                       traffic.WINDOW_START, out, ck)
 
     _run_in_two_halves(spark, base, scratch, start)
     got = sorted((tuple(r) for r in jobs.read_sliding_counts(spark, out, ["province"])
