@@ -38,18 +38,19 @@ def root(nodes: Column) -> Column:
 
 
 def clauses(nodes: Column) -> Column:
-    """All clause digests of a tree in one array."""
-    return F.flatten(F.flatten(nodes))
+    """The different digests of a tree's clauses, empty ones left out."""
+    return F.array_remove(F.array_distinct(F.flatten(F.flatten(nodes))), F.xxhash64(F.lit("")))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of clauses that two trees have in common, from 0 to 1 (1 for equal texts).
 
     Twice the number of shared different clauses over the sum of both trees'
-    different clauses.
+    different clauses; 0 if neither has any and the texts differ.
     """
-    a, b = F.array_distinct(clauses(one)), F.array_distinct(clauses(other))
-    return (F.lit(2.0) * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))).cast("double")
+    a, b = clauses(one), clauses(other)
+    share = F.try_divide(F.lit(2.0) * F.size(F.array_intersect(a, b)), F.size(a) + F.size(b))
+    return F.when(one.eqNullSafe(other), 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def changed_paragraphs(one: Column, other: Column) -> Column:
