@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,27 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that column ``text`` holds about ``SLICE_BYTES``; a longer text stands alone."""
+_kept: dict[str, object] = {}
+
+
+def kept(name: str, make: Callable[[], object]) -> object:
+    """What a worker keeps from one task to the next under ``name``, made when first asked for.
+
+    It goes when another name is asked for or another operator reads ``slices``.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str, keep: bool = False) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that column ``text`` holds about ``SLICE_BYTES``; a longer text stands alone.
+
+    Unless told to ``keep`` it, what the worker kept from earlier tasks is freed.
+    """
+    if not keep:
+        _kept.clear()
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)

@@ -6,7 +6,6 @@ it, so executors need no copy. Their size is fixed by the vocabulary.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 from collections.abc import Iterator
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from changeflow.llm.tables import slices
+from changeflow.llm.tables import kept, slices
 
 MEMORY_WORDS = 250_000  # words or strings that a worker remembers
 MEMORY_STEMS = 800_000
@@ -99,18 +98,6 @@ class TokenCounter(dict[str, int]):
             self.update(zip(some, map(len, encoded), strict=True))
 
 
-@functools.lru_cache(maxsize=1)
-def word_encoder(source: str) -> WordEncoder:
-    """The encoder of this worker, which keeps what it learned from one task to the next."""
-    return WordEncoder(source)
-
-
-@functools.lru_cache(maxsize=1)
-def token_counter(source: str) -> TokenCounter:
-    """The counter of this worker, likewise."""
-    return TokenCounter(source)
-
-
 def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piece_tokens: int = 4096) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every document, cut into pieces of ``piece_tokens``.
 
@@ -122,9 +109,9 @@ def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piec
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_encoder(source)
+        known = kept(f"words {hash(source)}", lambda: WordEncoder(source))
         end = b"" if end_id is None else np.uint32(end_id).tobytes()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", keep=True):
             texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
             known.learn(set(itertools.chain.from_iterable(texts)))
             rows: list[tuple] = []
@@ -166,10 +153,10 @@ def token_counts(documents: DataFrame, source: str) -> DataFrame:
     whole = whole_tokens(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = token_counter(source)
+        known = kept(f"counts {hash(source)}", lambda: TokenCounter(source))
         special = [t.content for t in known.tokenizer.get_added_tokens_decoder().values()]
         cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", keep=True):
             texts, sizes, counts, rest = part["text"].to_pylist(), [], [], []
             for text in texts:
                 pieces = cut.split(text or "")
