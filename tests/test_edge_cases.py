@@ -1,4 +1,4 @@
-"""Edge cases of the operators on small rows built here (all made up for the tests)."""
+"""Edge cases of the operators on small rows made up for the tests, but for the first test's recorded log entry."""
 
 import datetime as dt
 
