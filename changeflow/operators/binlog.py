@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import full_match
+from changeflow.operators.ordering import with_previous
 
 MARKERS = ("TRANSACTIONBEGIN", "TRANSACTIONEND")
 ENTRY_POSITION = ("log_file", "log_offset")
@@ -124,3 +125,45 @@ def apply_row_changes(entries: DataFrame, key: str, columns: Sequence[str]) -> D
     ).filter(F.col("_key").isNotNull())
     last = events.groupBy("_key").agg(F.max_by("_act", "_order").alias("_act"))
     return last.filter(~F.col("_act._removed")).select("_act._image.*")
+
+
+def _values(image: Column) -> Column:
+    """An image's columns and values in a comparable form; an absent column is like a null one."""
+    return F.array_sort(F.map_entries(F.map_filter(image, lambda _, value: value.isNotNull())))
+
+
+def replay_problems(entries: DataFrame, key: str) -> DataFrame:
+    """Row changes of one table that do not fit the rows replayed before them, with the ``problem``.
+
+    ``present``: an inserted key exists already. ``missing``: the key of an
+    update or delete does not exist. ``differs``: it exists, but with other
+    values than the before image. A change applies in any case. Entries
+    delivered again count once. Each change is compared with the one before it
+    on the same key, so a key with very many changes is spread over all tasks.
+    """
+    once = entries.filter(F.col("event_type").isin("INSERT", "UPDATE", "DELETE")).dropDuplicates([*ENTRY_POSITION])
+    rows = once.select(*ENTRY_POSITION, "event_type", F.posexplode("rows").alias("row_pos", "_r"))
+    before, after = (F.coalesce(F.col(f"_r.{image}"), F.create_map().cast("map<string,string>")) for image in ("before", "after"))
+    gone = F.lit(None).cast("map<string,string>")
+
+    def action(sub: int, image: Column, held: Column) -> Column:
+        return F.struct(F.lit(sub).alias("_sub"), image.getItem(key).alias(key), image.alias("_seen"), held.alias("_held"))
+
+    moved = ~before.getItem(key).eqNullSafe(after.getItem(key))
+    actions = (
+        F.when(F.col("event_type") == "INSERT", F.array(action(0, after, after)))
+        .when(F.col("event_type") == "DELETE", F.array(action(0, before, gone)))
+        .when(moved, F.array(action(0, before, gone), action(1, after, after)))
+        .otherwise(F.array(action(0, before, after)))
+    )
+    steps = rows.select(*ENTRY_POSITION, "row_pos", "event_type", F.inline(actions))
+    steps = with_previous(steps, [key], [*ENTRY_POSITION, "row_pos", "_sub"], ["_held"], prefix="_earlier")
+    earlier, insert = F.col("_earlier_held"), F.col("event_type") == "INSERT"
+    problem = (
+        F.when(insert, F.when(earlier.isNotNull(), "present"))
+        .when(earlier.isNull(), "missing")
+        .when(_values(earlier) != _values(F.col("_seen")), "differs")
+    )
+    return steps.filter("_sub = 0").select(
+        *ENTRY_POSITION, F.col("row_pos").cast("int").alias("row_pos"), "event_type", key, problem.alias("problem"),
+    ).filter("problem IS NOT NULL")

@@ -130,13 +130,29 @@ def with_next(
     The last row of a key gets nulls. The lookup is an equi-join on
     ``(keys, position)``, which spreads a hot key over all tasks.
     """
+    return _with_neighbour(df, keys, order, carry, prefix, 1)
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    prefix: str = "previous_",
+) -> DataFrame:
+    """Add the ``carry`` columns of the row of the same key just before in ``order``; nulls for the first."""
+    return _with_neighbour(df, keys, order, carry, prefix, -1)
+
+
+def _with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], prefix: str,
+                    distance: int) -> DataFrame:
     numbered = with_ordinal(df, keys, order, name="_pos")
-    following = numbered.select(
+    other = numbered.select(
         *[F.col(k).alias(f"_n_{k}") for k in keys],
-        (F.col("_pos") - 1).alias("_n_pos"),
+        (F.col("_pos") - distance).alias("_n_pos"),
         *[F.col(c).alias(prefix + c) for c in carry],
     )
-    cond = numbered["_pos"] == following["_n_pos"]
+    cond = numbered["_pos"] == other["_n_pos"]
     for k in keys:
-        cond = cond & numbered[k].eqNullSafe(following[f"_n_{k}"])
-    return numbered.join(following, cond, "left").select(*df.columns, *[prefix + c for c in carry])
+        cond = cond & numbered[k].eqNullSafe(other[f"_n_{k}"])
+    return numbered.join(other, cond, "left").select(*df.columns, *[prefix + c for c in carry])

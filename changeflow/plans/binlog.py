@@ -110,12 +110,15 @@ SELECT schema_name, table_name, column_name, count(*) AS updates,
 FROM c GROUP BY 1, 2, 3"""
 
 
-def account_current_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Current rows of the account table after applying the log's row changes."""
-    entries = binlog.row_entries(_entries(spark, base)).filter(
+def _account_entries(spark: SparkSession, base: str) -> DataFrame:
+    return binlog.row_entries(_entries(spark, base)).filter(
         (F.col("schema_name") == "crm") & (F.col("table_name") == "account")
     )
-    return binlog.apply_row_changes(entries, "id", ACCOUNT_COLUMNS)
+
+
+def account_current_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Current rows of the account table after applying the log's row changes."""
+    return binlog.apply_row_changes(_account_entries(spark, base), "id", ACCOUNT_COLUMNS)
 
 
 ACCOUNT_CURRENT_ROWS_SQL = """
@@ -139,6 +142,42 @@ SELECT img['id'] AS id, img['name'] AS name, img['tier'] AS tier, img['region']
 FROM last WHERE n = 1 AND NOT removed"""
 
 
+def account_log_continuity(spark: SparkSession, base: str) -> DataFrame:
+    """Account changes whose earlier image does not fit the rows replayed so far: gaps in the log."""
+    return binlog.replay_problems(_account_entries(spark, base), "id")
+
+
+ACCOUNT_LOG_CONTINUITY_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (log_file, log_offset) log_file, log_offset, event_type, rows FROM binlog_entries
+  WHERE entry_type = 'ROWDATA' AND NOT is_ddl AND schema_name = 'crm' AND table_name = 'account'
+    AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+), r AS (
+  SELECT log_file, log_offset, event_type, CAST(generate_subscripts(rows, 1) - 1 AS INTEGER) AS row_pos,
+         unnest(rows) AS rw FROM e
+), ev AS (
+  SELECT log_file, log_offset, row_pos, 0 AS sub, event_type, rw.before AS seen,
+         CASE WHEN event_type = 'INSERT' THEN rw.after['id'] ELSE rw.before['id'] END AS id,
+         CASE WHEN event_type = 'INSERT' OR (event_type = 'UPDATE' AND rw.after['id'] IS NOT DISTINCT FROM rw.before['id'])
+              THEN rw.after END AS held
+  FROM r
+  UNION ALL
+  SELECT log_file, log_offset, row_pos, 1, event_type, NULL, rw.after['id'], rw.after FROM r
+  WHERE event_type = 'UPDATE' AND rw.after['id'] IS DISTINCT FROM rw.before['id']
+), p AS (
+  SELECT *, lag(held) OVER (PARTITION BY id ORDER BY log_file, log_offset, row_pos, sub) AS earlier FROM ev
+), q AS (
+  SELECT log_file, log_offset, row_pos, event_type, id,
+         CASE WHEN event_type = 'INSERT' THEN CASE WHEN earlier IS NOT NULL THEN 'present' END
+              WHEN earlier IS NULL THEN 'missing'
+              WHEN earlier['name'] IS DISTINCT FROM seen['name'] OR earlier['tier'] IS DISTINCT FROM seen['tier']
+                OR earlier['region'] IS DISTINCT FROM seen['region'] OR earlier['note'] IS DISTINCT FROM seen['note']
+                OR earlier['balance_cents'] IS DISTINCT FROM seen['balance_cents'] THEN 'differs' END AS problem
+  FROM p WHERE sub = 0
+)
+SELECT * FROM q WHERE problem IS NOT NULL"""
+
+
 def replay_batches(entries: DataFrame, batch_size: int = REPLAY_BATCH) -> DataFrame:
     """Number entries in log order and cut them into batches of ``batch_size``."""
     numbered = with_ordinal(entries.select("log_file", "log_offset", "entry_type"), [], ["log_file", "log_offset"],

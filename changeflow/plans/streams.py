@@ -206,9 +206,10 @@ def changes_to_table_folders(spark: SparkSession, base: str) -> DataFrame:
     _wait(jobs.table_folders_job(record_stream(spark, base), out, quarantine, checkpoint))
     counts = None
     for folder in jobs.list_table_folders(spark, out):
-        database, _, table = folder.partition(".")
-        part = runner.read_parts(spark, f"{out}/{folder}").groupBy("op").agg(F.count(F.lit(1)).alias("rows"))
-        part = part.select(F.lit(database).alias("database"), F.lit(table).alias("table"), "op", "rows")
+        names = [None if name == jobs.NO_NAME else name for name in folder.split(".", 1)]
+        database, table = (F.lit(name).cast("string") for name in names)
+        part = jobs.read_table_folder(spark, f"{out}/{folder}").groupBy("op").agg(F.count(F.lit(1)).alias("rows"))
+        part = part.select(database.alias("database"), table.alias("table"), "op", "rows")
         counts = part if counts is None else counts.unionByName(part)
     if counts is None:
         return spark.createDataFrame([], "database string, `table` string, op string, rows bigint")

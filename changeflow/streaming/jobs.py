@@ -10,9 +10,11 @@ restart on the same checkpoint neither loses nor double-counts a batch.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import local_day_end, split_words
@@ -188,11 +190,25 @@ def read_replica(spark: SparkSession, out: str, snapshot: DataFrame) -> DataFram
     return applying.current_rows(table)
 
 
-_INTEGER_TYPES = r"^(tinyint|smallint|mediumint|int|integer|bigint)\b"
+_INTEGER_TYPES = r"(?i)^(tinyint|smallint|mediumint|int|integer|bigint)\b"
+_UNSIGNED_TYPES = r"(?i)^bigint\b.*\bunsigned\b"
+# Column types of the table folders; each holds every value of those before it.
+FOLDER_TYPES = ("bigint", "decimal(20,0)", "string")
+NO_NAME = "(none)"  # stands for a missing database or table name in a folder's name
+
+
+def _folder_type(mysql_type: str) -> Column:
+    """The place in ``FOLDER_TYPES`` of a declared source type."""
+    declared = F.col(mysql_type)
+    return F.when(declared.rlike(_UNSIGNED_TYPES), 1).when(declared.rlike(_INTEGER_TYPES), 0).otherwise(2)
 
 
 def table_folders_sink(out: str, quarantine: str):
-    """Per batch: write each source table's rows, typed from its envelopes, to its own folder."""
+    """Per batch: write each source table's rows, typed from its envelopes, to its own folder.
+
+    Inside it, rows of equal column types share a subfolder, so a column that
+    changes its type leaves the rows before readable (see ``read_table_folder``).
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The decoded batch feeds the quarantine, the schema and every table folder: decode it once.
         batch = batch.persist()
@@ -207,20 +223,22 @@ def table_folders_sink(out: str, quarantine: str):
             declared = (
                 rows.select("database", "table", F.explode_outer("mysqlType").alias("field", "mysql_type"))
                 .groupBy("database", "table", "field")
-                .agg(F.min(F.col("mysql_type").rlike(_INTEGER_TYPES)).alias("integer"))
+                .agg(F.max(_folder_type("mysql_type")).alias("kind"))
                 .collect()
             )
             tables = {(r["database"], r["table"]) for r in declared}
             for database, table in sorted(tables, key=lambda t: (str(t[0]), str(t[1]))):
-                fields = sorted((r["field"], r["integer"]) for r in declared
+                fields = sorted((r["field"], FOLDER_TYPES[r["kind"]]) for r in declared
                                 if r["database"] == database and r["table"] == table and r["field"] is not None)
                 cols = []
-                for name, integer in fields:
+                for name, kind in fields:
                     value = F.when(F.map_contains_key("mysqlType", F.lit(name)), F.col("row").getItem(name))
-                    cols.append((value.try_cast("bigint") if integer else value).alias(name))
+                    cols.append(value.try_cast(kind).alias(name))
                 own = rows.filter(F.col("database").eqNullSafe(F.lit(database)) & F.col("table").eqNullSafe(F.lit(table)))
                 typed = own.select(*cols, "op", "es", "topic", "partition", "offset", "row_pos")
-                runner.write_part(typed, f"{out}/{database}.{table}", batch_id)
+                folder = ".".join(NO_NAME if name is None else name for name in (database, table))
+                layout = hashlib.sha256(repr(fields).encode()).hexdigest()[:12]
+                runner.write_part(typed, f"{out}/{folder}/columns-{layout}", batch_id)
         finally:
             batch.unpersist()
     return sink
@@ -244,6 +262,20 @@ def list_table_folders(spark: SparkSession, out: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of one source table's folder, with every column that it ever had.
+
+    A column whose type changed has the widest of its types.
+    """
+    parts = [runner.read_parts(spark, f"{path}/{name}") for name in list_table_folders(spark, path)]
+    kinds: dict[str, str] = {}
+    for name, kind in (column for part in parts for column in part.dtypes):
+        if kind in FOLDER_TYPES:
+            kinds[name] = max(kinds.get(name, kind), kind, key=FOLDER_TYPES.index)
+    same = [part.select(*[F.col(f"`{c}`").cast(kinds.get(c, t)).alias(c) for c, t in part.dtypes]) for part in parts]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), same)
+
+
 def change_audit(entries: DataFrame, out: str, exclude: Sequence[str], batch_size: int = replay.BATCH_SIZE,
                  step_batches: int = replay.STEP_BATCHES, most_batches: int | None = None) -> int:
     """Audit the log's row changes in bounded batches, in log order: one row per image column, with its ``batch_no``.

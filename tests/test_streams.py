@@ -94,16 +94,35 @@ def test_table_folders_split_and_type(spark, scratch):
     _run_in_two_halves(spark, base, scratch, lambda s: jobs.table_folders_job(s, out, q, ck))
     folders = jobs.list_table_folders(spark, out)
     assert "adtrack.user_click_log" in folders and "adtrack.ad_registry" in folders
-    ads = runner.read_parts(spark, os.path.join(out, "adtrack.ad_registry"))
+    ads = jobs.read_table_folder(spark, os.path.join(out, "adtrack.ad_registry"))
     assert dict(ads.dtypes)["id"] == "bigint" and dict(ads.dtypes)["status"] == "string"
-    clicks = runner.read_parts(spark, os.path.join(out, "adtrack.user_click_log"))
+    clicks = jobs.read_table_folder(spark, os.path.join(out, "adtrack.user_click_log"))
     assert "referrer" in clicks.columns
     rejects = runner.read_parts(spark, q)
     assert rejects.filter(F.col("reject_reason").isNull()).count() == 0 and rejects.count() > 0
-    total = sum(runner.read_parts(spark, os.path.join(out, f)).count() for f in folders)
+    total = sum(jobs.read_table_folder(spark, os.path.join(out, f)).count() for f in folders)
     assert total == sum(r.rows for r in streams.changes_to_table_folders(spark, base).collect())
 
 
+def test_table_folders_survive_a_type_change(spark, scratch):
+    def record(offset, kind, value, database='"shop"'):
+        return ("t", 0, offset, f'{{"data": [{{"id": "{value}"}}], "database": {database}, "table": "item", "type": "INSERT", '
+                                f'"isDdl": false, "es": 1, "mysqlType": {{"id": "{kind}"}}}}')
+
+    source, out, q, ck = (os.path.join(scratch, n) for n in ("records", "tables", "quarantine", "ck"))
+    batches = [
+        [record(0, "int", "7")], [record(1, "bigint(20) unsigned", "18446744073709551615")], [record(2, "varchar(9)", "x7")],
+        [record(3, "int", "8", database="null")],
+    ]
+    schema = "topic string, partition int, offset bigint, value string"
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        jobs.table_folders_job(spark.readStream.schema(schema).parquet(source), out, q, ck).awaitTermination()
+    assert jobs.list_table_folders(spark, out) == ["(none).item", "shop.item"]
+    items = jobs.read_table_folder(spark, os.path.join(out, "shop.item"))
+    assert sorted(r.id for r in items.collect()) == ["18446744073709551615", "7", "x7"]
+
+
 def test_change_audit_goes_on_where_it_stopped(spark, scratch):
     from changeflow.plans import binlog
 
