@@ -21,6 +21,7 @@ from changeflow.operators.envelopes import (
 from changeflow.plans.oracle_sql import CHANGE_ROWS_CTE, CLICK_ROWS_CTE
 from changeflow.session import read_table
 from changeflow.sinks.files import list_versions, read_latest_version, write_quarantine, write_version
+from changeflow.sinks.topics import publish
 
 POSITION = ("topic", "partition", "offset")
 ROW_POSITION = ("topic", "partition", "offset", "row_pos")
@@ -195,16 +196,26 @@ SELECT topic, "partition", "offset", row_pos,
 FROM change_rows"""
 
 
-def publish_routed_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Change records ready to publish: target topic, primary-key text and JSON value."""
+def publish_routed_changes(spark: SparkSession, base: str, servers: str | None = None,
+                           path: str | None = None) -> DataFrame:
+    """Change records ready to publish: target topic, primary-key text and JSON value.
+
+    With ``servers`` they are published there, acknowledged by all replicas; with
+    ``path`` they are saved there as Parquet, one folder per topic.
+    """
     changes = _changes(spark, base, ("data", "database", "table", "type", "isDdl", "pkNames"),
                        keep=("database", "table", "pkNames"))
     routed = routing.route_topic(changes, PUBLISH_RULES, PUBLISH_DEFAULT, name="target_topic")
-    return routed.select(
+    records = routed.select(
         F.col("target_topic").alias("topic"),
         routing.primary_key_text("row", "pkNames").alias("key"),
         routing.change_record_value("row").alias("value"),
     )
+    if servers is not None:
+        publish(records, servers)
+    if path is not None:
+        publish(records, "", fmt="parquet", path=path)
+    return records
 
 
 def project_user_ad_fields(spark: SparkSession, base: str) -> DataFrame:

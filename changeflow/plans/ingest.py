@@ -21,7 +21,7 @@ def ingest_clicks(clicks: DataFrame, table: str, quarantine: str) -> None:
     typed = event_time(clicks)
     good = typed.filter(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS, "event_ts", "dt")
     bad = typed.filter(F.col("reject_reason").isNotNull())
-    write_day_partitions(good, table, "dt", spread=("event_ts", "user_id"))
+    write_day_partitions(good, table, "dt")
     write_quarantine(bad, quarantine)
 
 
