@@ -1,6 +1,7 @@
 """Packing pieces of documents into sequences of fixed capacity with a grouping genetic algorithm.
 
-Pieces are dealt at random to blocks of bounded size. For each block several
+Pieces are dealt to blocks of bounded size, at random or in the order in which
+their documents are to be read. For each block several
 islands evolve packings of their own, in tasks of their own; between epochs an
 island's best packing migrates to the next island. A child takes whole
 well-filled sequences from one parent and puts them into the other, where the
@@ -17,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.tables import stored
 from changeflow.llm.tokens import token_ids
+from changeflow.operators.ordering import with_ordinal
 
 BLOCK_PIECES = 4096
 Packing = list[list[int]]  # piece numbers of each sequence
@@ -105,17 +107,23 @@ def _read(plan: bytes) -> Packing:
 
 
 def packed(pieces: DataFrame, capacity: int = 4096, islands: int = 2, epochs: int = 2, generations: int = 12,
-           population: int = 6, block_pieces: int = BLOCK_PIECES) -> DataFrame:
+           population: int = 6, block_pieces: int = BLOCK_PIECES, order: str | None = None) -> DataFrame:
     """Every row of ``pieces`` with ``sequence_id`` and its ``offset`` in that sequence.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``, from 0 to ``capacity``;
     its other columns are kept. Inside a sequence the pieces follow each other
-    without gaps from offset 0. Rows with null ids or repeated ones are packed
-    like any other; an empty table gives an empty result.
+    without gaps from offset 0. With a column ``order``, sequence numbers follow
+    it from block to block, so reading by them keeps the order up to the size of
+    a block. Rows with null ids or repeated ones are packed like any other; an
+    empty table gives an empty result.
     """
     rows = pieces.withColumn("length", F.col("length").cast("long"))
-    blocks = rows.count() // block_pieces + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+    if order is None:
+        blocks = rows.count() // block_pieces + 1
+        rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+    else:
+        placed = with_ordinal(rows, [], [order, "doc_id", "piece"], name="block")
+        rows = stored(placed.withColumn("block", F.floor((F.col("block") - 1) / block_pieces)), "packing-order")
     homes = rows.select("block", "doc_id", "piece", "length").withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
     plan_schema = "block long, island int, sequences int, plan binary"
 
@@ -151,11 +159,25 @@ def packed(pieces: DataFrame, capacity: int = 4096, islands: int = 2, epochs: in
     return rows.groupBy("block").cogroup(best.groupBy("block")).applyInPandas(place, f"{kept}, sequence_id long, offset long")
 
 
-def packed_documents(documents: DataFrame, source: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def reading_order() -> Column:
+    """Where a row stands in the files it is read from: number of the file, then place in it.
+
+    To be selected directly from the table read.
+    """
+    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
+    return F.struct(file.alias("file"), F.input_file_block_start().alias("split"), F.monotonically_increasing_id().alias("row"))
+
+
+def packed_documents(documents: DataFrame, source: str, capacity: int = 4096, end_id: int = 1, in_order: bool = False) -> DataFrame:
     """Tokenize ``documents`` with vocabulary ``source`` and pack them into sequences of ``capacity`` tokens.
 
     One row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32`` (checksum of the piece's ids), ``sequence_id`` and ``offset``.
+    With ``in_order`` sequences follow the order in which the files of
+    ``documents`` hold them; without it they are dealt at random, which packs a
+    little tighter when neighbours are alike.
     """
-    pieces = token_ids(documents, source, end_id, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packed(stored(pieces, "pieces"), capacity)
+    place = ["place"] if in_order else []
+    texts = documents.select("doc_id", "text", *[reading_order().alias(p) for p in place])
+    pieces = token_ids(texts, source, end_id, capacity, place).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packed(stored(pieces, "pieces"), capacity, order="place" if in_order else None).drop(*place)

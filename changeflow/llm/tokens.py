@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -98,15 +98,19 @@ class TokenCounter(dict[str, int]):
             self.update(zip(some, map(len, encoded), strict=True))
 
 
-def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piece_tokens: int = 4096) -> DataFrame:
+def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piece_tokens: int = 4096,
+              keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every document, cut into pieces of ``piece_tokens``.
 
+    Every piece also has its document's ``keep`` columns.
+
     For vocabularies that drop white space and never join text across it: each
     different word is encoded once and remembered. ``ids`` are unsigned 32-bit
     little-endian numbers; ``end_id`` closes every document. Only documents
     longer than a piece are cut. A null or empty text holds ``end_id`` alone, and
     has one empty piece without it.
     """
+    rows = documents.select(F.col("doc_id").cast("long"), "text", *keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept(f"words {hash(source)}", lambda: WordEncoder(source))
@@ -114,19 +118,21 @@ def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piec
         for part in slices(batches, "text", keep=True):
             texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
             known.learn(set(itertools.chain.from_iterable(texts)))
-            rows: list[tuple] = []
-            for doc_id, words in zip(part["doc_id"].to_pylist(), texts, strict=True):
+            pieces: list[tuple] = []
+            for row, words in enumerate(texts):
                 ids = b"".join(map(known.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, max(len(ids), 1), 4 * piece_tokens)):
                     cut = ids[at : at + 4 * piece_tokens]
-                    rows.append((doc_id, piece, at // 4, len(cut) // 4, cut))
-            columns = zip(*rows, strict=True)
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                    pieces.append((row, piece, at // 4, len(cut) // 4, cut))
+            owners, *columns = zip(*pieces, strict=True)
+            types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "piece", "start", "length", "ids"])
+                [*(part[c].take(pa.array(owners)) for c in ("doc_id", *keep)),
+                 *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                ["doc_id", *keep, "piece", "start", "length", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids binary")
+    kept_types = "".join(f", `{c}` {t}" for c, t in rows.select(*keep).dtypes)
+    return rows.mapInArrow(run, f"doc_id long{kept_types}, piece int, start long, length long, ids binary")
 
 
 def whole_tokens(source: str) -> frozenset[str]:

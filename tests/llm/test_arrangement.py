@@ -58,6 +58,23 @@ def test_documents_are_cut_only_when_too_long(documents):
     assert lengths == {(0, 0): 32, (0, 1): 32, (0, 2): 7, (1, 0): 11, (2, 0): 1, (3, 0): 1}
 
 
+def test_sequences_follow_the_order_of_files(documents, spark, scratch):
+    """Rows written in a made-up order come back in it, block by block."""
+    source = tokens.vocabulary(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    ids = random.Random(5).sample(range(300), 300)
+    rows = documents([(i, "the " * (i % 7), "en", "web", place) for place, i in enumerate(ids)] + [(None, None, None, None, 300)])
+    rows.orderBy("n_chars").write.parquet(f"{scratch}/ordered")
+    table = spark.read.parquet(f"{scratch}/ordered")
+    pieces = tokens.token_ids(table.select("doc_id", "text", packing.reading_order().alias("place")), source, 1, keep=["place"])
+    found = packing.packed(pieces, capacity=32, block_pieces=50, order="place").collect()
+    check_sequences(found, 32)
+    places = {i: place for place, i in enumerate([*ids, None])}
+    assert {r.doc_id: r.sequence_id >> 32 for r in found} == {i: place // 50 for i, place in places.items()}
+    whole = packing.packed_documents(table, source, capacity=32, in_order=True)
+    assert whole.columns == packing.packed_documents(table, source, capacity=32).columns and whole.count() == 301
+    assert packing.packed_documents(table.limit(0), source, in_order=True).count() == 0
+
+
 def test_schedule_stays_within_one_block(spark):
     for shares in ({"a": 7, "b": 5, "c": 1, None: 3}, {"a": 1}, {"a": 50, "b": 1, "c": 1}):
         plan = mixing.schedule(spark.createDataFrame(list(shares.items()), "source string, share int")).orderBy("slot").collect()
