@@ -39,8 +39,8 @@ def in_mix_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces, each with its sequence and offset."""
-    return packing.packed_documents(docs, queries.vocabulary("word_bpe_49k.json"))
+    """The documents' token pieces, each with its sequence and offset; sequence numbers follow the mix."""
+    return packing.packed_documents(docs, queries.vocabulary("word_bpe_49k.json"), in_order=True)
 
 
 STAGES = [
