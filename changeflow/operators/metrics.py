@@ -123,6 +123,15 @@ def running_sum(counts: DataFrame, keys: Sequence[str], batch: str, value: str,
     return counts.select(batch, *keys, F.sum(value).over(upto).cast("bigint").alias(name))
 
 
+def _with_start(slices: DataFrame, idle_seconds: int) -> DataFrame:
+    """Per day, the start of the lifetime that each time slice belongs to, from its ``_first`` and ``_last`` arrival."""
+    by_day = Window.partitionBy("dt").orderBy("_slice")
+    gap = F.col("_first") - F.lag("_last").over(by_day)
+    slices = slices.withColumn("_new", F.when(gap.isNull() | (gap > idle_seconds * 1_000_000), F.col("_first")))
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    return slices.withColumn("_started", F.max("_new").over(upto)).select("dt", "_slice", "_started", "_last")
+
+
 def lifetime_slices(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20) -> tuple[DataFrame, DataFrame]:
     """``clicks`` with their arrival (``_us``) and time slice, and per day and slice the start of its lifetime.
 
@@ -131,14 +140,28 @@ def lifetime_slices(clicks: DataFrame, arrival: str = "timestamp", idle_seconds:
     first reduced to its slices, a number bounded by the time span. Times are
     microseconds; ``_last`` is the latest arrival in a slice.
     """
-    step = idle_seconds * 1_000_000
-    rows = clicks.withColumn("_us", F.unix_micros(arrival)).withColumn("_slice", F.floor(F.col("_us") / step))
+    rows = clicks.withColumn("_us", F.unix_micros(arrival)).withColumn("_slice", F.floor(F.col("_us") / (idle_seconds * 1_000_000)))
     slices = rows.groupBy("dt", "_slice").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    by_day = Window.partitionBy("dt").orderBy("_slice")
-    gap = F.col("_first") - F.lag("_last").over(by_day)
-    slices = slices.withColumn("_new", F.when(gap.isNull() | (gap > step), F.col("_first")))
-    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    return rows, slices.withColumn("_started", F.max("_new").over(upto)).select("dt", "_slice", "_started", "_last")
+    return rows, _with_start(slices, idle_seconds)
+
+
+def slice_visitors(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20, user: str = "user_id") -> DataFrame:
+    """Who came in each day's time slices of ``idle_seconds``, with their first and latest arrival in microseconds.
+
+    One aggregation, so it runs on a stream as on a table.
+    """
+    visits = clicks.groupBy("dt", F.window(arrival, f"{idle_seconds} seconds").alias("_window"), user).agg(
+        F.min(F.unix_micros(arrival)).alias("_first"), F.max(F.unix_micros(arrival)).alias("_last"))
+    return visits.select("dt", F.col("_window.start").alias("_slice"), user, "_first", "_last")
+
+
+def visitor_lifetimes(visits: DataFrame, idle_seconds: int = 20, user: str = "user_id") -> DataFrame:
+    """``(dt, started, uv)`` of each lifetime, from the rows of ``slice_visitors``; outdated rows of a slice do no harm."""
+    slices = visits.groupBy("dt", "_slice").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    joined = visits.select("dt", "_slice", user).distinct().join(_with_start(slices, idle_seconds), ["dt", "_slice"])
+    return joined.groupBy("dt", "_started").agg(F.count_distinct(user).alias("uv")).select(
+        "dt", F.timestamp_micros("_started").alias("started"), "uv"
+    )
 
 
 def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20,
@@ -149,12 +172,7 @@ def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds:
     after the previous row of its day starts a new lifetime (exactly
     ``idle_seconds`` does not). Returns ``(dt, started, uv)``.
     """
-    rows, slices = lifetime_slices(clicks, arrival, idle_seconds)
-    visitors = rows.select("dt", "_slice", user).distinct()
-    joined = visitors.join(slices, ["dt", "_slice"])
-    return joined.groupBy("dt", "_started").agg(F.count_distinct(user).alias("uv")).select(
-        "dt", F.timestamp_micros("_started").alias("started"), "uv"
-    )
+    return visitor_lifetimes(slice_visitors(clicks, arrival, idle_seconds, user), idle_seconds, user)
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:

@@ -11,18 +11,20 @@ from changeflow.session import read_table, work_dir
 from changeflow.sinks.files import write_day_partitions, write_quarantine
 
 INGEST_COLUMNS = ("user_id", "ip", "ad_id", "province", "city", "referrer")
+POSITION = ("topic", "partition", "offset", "row_pos")
 
 
 def ingest_clicks(clicks: DataFrame, table: str, quarantine: str) -> None:
     """Write typed click rows to ``table`` partitioned by day and unreadable ones to ``quarantine``.
 
-    A rerun replaces only the days it writes; other days stay as they are.
+    A rerun replaces only the days it writes, and sets aside only rows not yet
+    in quarantine; a row is known by the columns ``POSITION`` that ``clicks`` has.
     """
     typed = event_time(clicks)
     good = typed.filter(F.col("reject_reason").isNull()).select(*INGEST_COLUMNS, "event_ts", "dt")
     bad = typed.filter(F.col("reject_reason").isNotNull())
     write_day_partitions(good, table, "dt")
-    write_quarantine(bad, quarantine)
+    write_quarantine(bad, quarantine, [c for c in POSITION if c in clicks.columns])
 
 
 def clicks_to_day_folders(spark: SparkSession, base: str, table: str | None = None,
@@ -31,7 +33,7 @@ def clicks_to_day_folders(spark: SparkSession, base: str, table: str | None = No
     if table is None or quarantine is None:
         work = work_dir(spark, "clicks_to_day_folders")
         table, quarantine = table or f"{work}/clicks", quarantine or f"{work}/quarantine"
-    clicks = click_rows(read_table(spark, base, "topic_records"), keep=("topic", "partition", "offset", "row_pos"),
+    clicks = click_rows(read_table(spark, base, "topic_records"), keep=POSITION,
                         columns=(*INGEST_COLUMNS, "c_time"))
     ingest_clicks(clicks, table, quarantine)
     return spark.read.parquet(table).select(*INGEST_COLUMNS, "event_ts", F.col("dt").cast("string").alias("dt"))

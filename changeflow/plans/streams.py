@@ -4,6 +4,9 @@ Each function replays a saved table as a stream (every file available is
 processed, then the job stops), with a fresh output and checkpoint folder
 under the shared checkpoint folder, and returns the job's result table. The
 same job functions run on a live topic with a processing-time trigger.
+
+``max_files`` bounds the files of one micro-batch, so that a run over a large
+table which fails goes on from its last finished batch.
 """
 
 from __future__ import annotations
@@ -27,15 +30,17 @@ from changeflow.streaming import jobs, runner
 UV_RETENTION = "2 days"
 
 
-def record_stream(spark: SparkSession, base: str, name: str = "topic_records") -> DataFrame:
-    """A saved topic table replayed as a stream of records."""
-    return topic_stream(spark, runner.stream_path(table_path(base, name)), fmt="parquet")
+def record_stream(spark: SparkSession, base: str, name: str = "topic_records", max_files: int | None = None) -> DataFrame:
+    """A saved topic table replayed as a stream of records, at most ``max_files`` files per micro-batch."""
+    return topic_stream(spark, runner.stream_path(table_path(base, name)), fmt="parquet", max_files_per_trigger=max_files)
 
 
-def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A saved table replayed as a stream with its own schema."""
-    schema = read_table(spark, base, name).schema
-    return spark.readStream.schema(schema).parquet(runner.stream_path(table_path(base, name)))
+def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A saved table replayed as a stream with its own schema, at most ``max_files`` files per micro-batch."""
+    reader = spark.readStream.schema(read_table(spark, base, name).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(runner.stream_path(table_path(base, name)))
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -49,7 +54,7 @@ def _wait(query) -> None:
         raise query.exception()
 
 
-def daily_uv_from_change_stream(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+def daily_uv_from_change_stream(spark: SparkSession, base: str, store: str | None = None, max_files: int | None = None) -> DataFrame:
     """The main job: exact daily unique visitors from the change stream, nothing expiring.
 
     Each new (day, user) pair is also added to the visitor set ``uv:<dt>`` of
@@ -57,7 +62,7 @@ def daily_uv_from_change_stream(spark: SparkSession, base: str, store: str | Non
     """
     out, checkpoint = _folders(spark, "daily_uv_from_change_stream")
     sets = store or f"{out}_visitor_sets"
-    _wait(jobs.daily_uv_job(record_stream(spark, base), out, checkpoint, store=jobs.set_store_writer(sets)))
+    _wait(jobs.daily_uv_job(record_stream(spark, base, max_files=max_files), out, checkpoint, store=jobs.set_store_writer(sets)))
     return jobs.read_daily_uv(spark, out)
 
 
@@ -65,17 +70,17 @@ DAILY_UV_FROM_CHANGE_STREAM_SQL = CLICK_ROWS_CTE + """
 SELECT dt, count(DISTINCT user_id) AS uv FROM daily_clicks WHERE user_id IS NOT NULL GROUP BY dt"""
 
 
-def uv_retention_stream(spark: SparkSession, base: str, retention: str = UV_RETENTION) -> DataFrame:
+def uv_retention_stream(spark: SparkSession, base: str, retention: str = UV_RETENTION, max_files: int | None = None) -> DataFrame:
     """Exact daily unique visitors whose state is freed after a retention delay."""
     out, checkpoint = _folders(spark, "uv_retention_stream")
-    _wait(jobs.daily_uv_job(record_stream(spark, base), out, checkpoint, retention=retention))
+    _wait(jobs.daily_uv_job(record_stream(spark, base, max_files=max_files), out, checkpoint, retention=retention))
     return jobs.read_daily_uv(spark, out)
 
 
-def daily_pv_running_totals(spark: SparkSession, base: str) -> DataFrame:
+def daily_pv_running_totals(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Page-view totals per day, the complete table re-emitted after each batch."""
     out, checkpoint = _folders(spark, "daily_pv_running_totals")
-    clicks = daily_clicks(record_stream(spark, base), columns=("c_time",))
+    clicks = daily_clicks(record_stream(spark, base, max_files=max_files), columns=("c_time",))
     _wait(jobs.running_totals(clicks, ["dt"], out, checkpoint, complete=True))
     return runner.read_newest_part(spark, out).select("dt", F.col("_total").alias("pv"))
 
@@ -84,10 +89,10 @@ DAILY_PV_RUNNING_TOTALS_SQL = CLICK_ROWS_CTE + """
 SELECT dt, count(*) AS pv FROM daily_clicks GROUP BY dt"""
 
 
-def province_daily_pv(spark: SparkSession, base: str) -> DataFrame:
+def province_daily_pv(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Running page views per day and province."""
     out, checkpoint = _folders(spark, "province_daily_pv")
-    clicks = daily_clicks(record_stream(spark, base), columns=("province", "c_time"))
+    clicks = daily_clicks(record_stream(spark, base, max_files=max_files), columns=("province", "c_time"))
     _wait(jobs.running_totals(clicks, ["dt", "province"], out, checkpoint))
     newest = runner.read_newest_per_key(spark, out, ["dt", "province"])
     return newest.select("dt", "province", F.col("_total").alias("pv"))
@@ -97,10 +102,10 @@ PROVINCE_DAILY_PV_SQL = CLICK_ROWS_CTE + """
 SELECT dt, province, count(*) AS pv FROM daily_clicks GROUP BY dt, province"""
 
 
-def user_click_totals(spark: SparkSession, base: str) -> DataFrame:
+def user_click_totals(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """All-time clicks per user, kept as running totals."""
     out, checkpoint = _folders(spark, "user_click_totals")
-    clicks = click_rows(record_stream(spark, base), keep=(), columns=("user_id",))
+    clicks = click_rows(record_stream(spark, base, max_files=max_files), keep=(), columns=("user_id",))
     _wait(jobs.running_totals(clicks.filter(F.col("user_id").isNotNull()), ["user_id"], out, checkpoint))
     newest = runner.read_newest_per_key(spark, out, ["user_id"])
     return newest.select("user_id", F.col("_total").alias("clicks"))
@@ -110,17 +115,17 @@ USER_CLICK_TOTALS_SQL = CLICK_ROWS_CTE + """
 SELECT user_id, count(*) AS clicks FROM click_rows WHERE user_id IS NOT NULL GROUP BY user_id"""
 
 
-def uv_sketch_stream(spark: SparkSession, base: str) -> DataFrame:
+def uv_sketch_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Approximate daily unique visitors with one bounded sketch per day as state."""
     out, checkpoint = _folders(spark, "uv_sketch_stream")
-    _wait(jobs.daily_sketch_job(record_stream(spark, base), out, checkpoint))
+    _wait(jobs.daily_sketch_job(record_stream(spark, base, max_files=max_files), out, checkpoint))
     return jobs.read_daily_sketches(spark, out)
 
 
-def hourly_pv_state_snapshot(spark: SparkSession, base: str) -> DataFrame:
+def hourly_pv_state_snapshot(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Running page views per date-hour, read back from the job's state as a table."""
     out, checkpoint = _folders(spark, "hourly_pv_state_snapshot")
-    visits = table_stream(spark, base, "visit_log").filter(F.col("datehour").isNotNull())
+    visits = table_stream(spark, base, "visit_log", max_files).filter(F.col("datehour").isNotNull())
     _wait(jobs.running_totals(visits, ["datehour"], out, checkpoint))
     state = spark.read.format("statestore").load(checkpoint)
     return state.select(F.col("key.datehour").alias("datehour"), F.col("value.count").alias("pv"))
@@ -130,10 +135,10 @@ HOURLY_PV_STATE_SNAPSHOT_SQL = """
 SELECT datehour, count(*) AS pv FROM visit_log WHERE datehour IS NOT NULL GROUP BY datehour"""
 
 
-def socket_word_count(spark: SparkSession, base: str) -> DataFrame:
+def socket_word_count(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Word counts per one-second batch of received lines, not cumulative."""
     out, checkpoint = _folders(spark, "socket_word_count")
-    lines = table_stream(spark, base, "text_lines")
+    lines = table_stream(spark, base, "text_lines", max_files)
     _wait(jobs.word_count_job(lines, out, checkpoint, arrival="received_at"))
     return runner.read_newest_per_key(spark, out, ["batch_id", "word"]).select("batch_id", "word", "n")
 
@@ -148,15 +153,15 @@ WITH lines AS (
 SELECT batch_id, word, count(*) AS n FROM (SELECT batch_id, unnest(words) AS word FROM lines) GROUP BY 1, 2"""
 
 
-def ad_replica_stream(spark: SparkSession, base: str) -> DataFrame:
+def ad_replica_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """A replica of the ad table kept current from the change stream, batch by batch."""
     out, checkpoint = _folders(spark, "ad_replica_stream")
     snapshot = read_table(spark, base, "ad_registry").select(*AD_COLUMNS)
-    _wait(jobs.ad_replica_job(record_stream(spark, base), snapshot, out, checkpoint, AD_COLUMNS))
+    _wait(jobs.ad_replica_job(record_stream(spark, base, max_files=max_files), snapshot, out, checkpoint, AD_COLUMNS))
     return jobs.read_replica(spark, out, snapshot)
 
 
-def ad_replica_main_and_backfill(spark: SparkSession, base: str) -> DataFrame:
+def ad_replica_main_and_backfill(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """The newer ads kept current from a main and a backfill topic, whatever order their changes arrive in.
 
     Changes apply in source order (source time, change id, position), and
@@ -164,7 +169,7 @@ def ad_replica_main_and_backfill(spark: SparkSession, base: str) -> DataFrame:
     """
     out, checkpoint = _folders(spark, "ad_replica_main_and_backfill")
     none = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in AD_COLUMNS.items()))
-    records = record_stream(spark, base, "ad_feed_records")
+    records = record_stream(spark, base, "ad_feed_records", max_files=max_files)
     _wait(jobs.ad_replica_job(records, none, out, checkpoint, AD_COLUMNS, order=("es", "id", "row_pos")))
     rows = runner.read_newest_part(spark, out).filter("NOT _deleted")
     return rows.select(*AD_COLUMNS, F.timestamp_millis("_order.es").alias("changed_at"))
@@ -199,11 +204,11 @@ def kv_store_after_uv_job(spark: SparkSession, base: str) -> DataFrame:
     return stores.with_members(items, members).drop("applied_batch")
 
 
-def changes_to_table_folders(spark: SparkSession, base: str) -> DataFrame:
+def changes_to_table_folders(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Split the change stream into one typed folder per source table; rows written per table and op."""
     work = work_dir(spark, "changes_to_table_folders")
     out, quarantine, checkpoint = f"{work}/tables", f"{work}/quarantine", f"{work}/checkpoint"
-    _wait(jobs.table_folders_job(record_stream(spark, base), out, quarantine, checkpoint))
+    _wait(jobs.table_folders_job(record_stream(spark, base, max_files=max_files), out, quarantine, checkpoint))
     counts = None
     for folder in jobs.list_table_folders(spark, out):
         names = [None if name == jobs.NO_NAME else name for name in folder.split(".", 1)]
@@ -221,7 +226,7 @@ SELECT database, "table", op, count(*) AS rows FROM change_rows GROUP BY 1, 2, 3
 
 
 
-def province_totals_per_batch(spark: SparkSession, base: str) -> DataFrame:
+def province_totals_per_batch(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Per 10-second batch of arrival, the running page views of each (day, province) it touched.
 
     The topic is read as a stream; each micro-batch emits only the keys it
@@ -230,6 +235,6 @@ def province_totals_per_batch(spark: SparkSession, base: str) -> DataFrame:
     """
     work = work_dir(spark, "province_totals_per_batch")
     counts, out, checkpoint = f"{work}/counts", f"{work}/totals", f"{work}/checkpoint"
-    clicks = with_batch(daily_clicks(record_stream(spark, base), keep=("timestamp",), columns=("province", "c_time")))
+    clicks = with_batch(daily_clicks(record_stream(spark, base, max_files=max_files), keep=("timestamp",), columns=("province", "c_time")))
     _wait(jobs.batch_totals_job(clicks, ["dt", "province"], counts, out, checkpoint))
     return jobs.read_batch_running_totals(spark, out, ["dt", "province"]).select("batch_id", "dt", "province", "total")

@@ -103,6 +103,25 @@ def read_daily_uv(spark: SparkSession, out: str) -> DataFrame:
     return parts.groupBy("dt").agg(F.sum("new_visitors").cast("bigint").alias("uv"))
 
 
+def idle_expiry_job(records: DataFrame, out: str, checkpoint: str, idle_seconds: int = 20, lateness: str | None = None,
+                    processing_time: str | None = None):
+    """Daily visitor sets that restart after ``idle_seconds`` without a row of their day.
+
+    The state holds who came in each time slice of that length, so a row that
+    arrives late joins two lifetimes where it belongs between them. With
+    ``lateness`` slices leave the state after that time, and later rows are dropped.
+    """
+    clicks = daily_clicks(records, keep=("timestamp",), columns=("user_id", "c_time"))
+    kept = clicks if lateness is None else clicks.withWatermark("timestamp", lateness)
+    visits = metrics.slice_visitors(kept, "timestamp", idle_seconds)
+    return runner.run(visits, runner.part_sink(out), checkpoint, "update", processing_time)
+
+
+def read_idle_lifetimes(spark: SparkSession, out: str, idle_seconds: int = 20) -> DataFrame:
+    """Start and unique visitors of every lifetime of each day's set."""
+    return metrics.visitor_lifetimes(runner.read_parts(spark, out), idle_seconds)
+
+
 def quarantine_job(records: DataFrame, out: str, checkpoint: str, processing_time: str | None = None):
     """Set aside records that are not valid envelopes, with the reason."""
     rejects = parse_envelopes(drop_empty(records), ("data", "isDdl"), keep_value=True).filter(

@@ -305,3 +305,21 @@ def test_each_batch_output_of_running_totals(spark, scratch):
         touched = {r.dt for r in clicks_of([upto[-1]]).select("dt").distinct().collect()}
         emitted = {r.dt: r._total for r in spark.read.parquet(runner.part_path(update, b)).collect()}
         assert emitted == {d: want[d] for d in touched}
+
+
+def test_idle_expiry_stream_equals_batch(spark, scratch):
+    from changeflow.plans import traffic
+
+    base = data_dir("odd")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _run_in_two_halves(spark, base, scratch, lambda s: jobs.idle_expiry_job(s, out, ck))
+    assert len(runner.list_batches(spark, out)) >= 3
+    got = sorted(tuple(r) for r in jobs.read_idle_lifetimes(spark, out).collect())
+    assert got == sorted(tuple(r) for r in traffic.uv_idle_expiry_lifetimes(spark, base).collect())
+
+
+def test_files_per_batch_can_be_limited(spark, scratch):
+    base = data_dir("odd")
+    _stage(spark, base, os.path.join(scratch, "topic_records.parquet"), range(PARTS))
+    got = sorted((tuple(r) for r in streams.province_daily_pv(spark, scratch, max_files=1).collect()), key=str)
+    assert got == sorted((tuple(r) for r in streams.province_daily_pv(spark, base).collect()), key=str)
