@@ -9,12 +9,14 @@ result; readers filter them out.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.ordering import subset_ordinals, with_next
+from changeflow.session import checkpoint_root
 
 DELETED = "_deleted"
 
@@ -90,6 +92,11 @@ def overlay(row: str, old: str) -> Column:
     return F.map_concat(unchanged, earlier)
 
 
+def _same(fields: Sequence[str], prefix: str) -> Column:
+    """Whether ``fields`` equal the columns named with ``prefix``, null equal to null."""
+    return functools.reduce(Column.__and__, [F.col(f).eqNullSafe(F.col(f"{prefix}{f}")) for f in fields])
+
+
 def net_copies(changes: DataFrame, fields: Sequence[str], order: Sequence[str], op: str = "op") -> DataFrame:
     """Copies of each row value left in a keyless table after its inserts, deletes and updates.
 
@@ -103,7 +110,7 @@ def net_copies(changes: DataFrame, fields: Sequence[str], order: Sequence[str],
     equals the step's position among all the value's steps minus twice its
     position among the value's -1 steps. Both positions are distributed
     ordinals, so even a value holding a large share of all rows is spread
-    over every task.
+    over every task. Values without a -1 step need no order: they are summed only.
     """
     before = overlay("row", "old")
 
@@ -119,14 +126,15 @@ def net_copies(changes: DataFrame, fields: Sequence[str], order: Sequence[str],
             .when(kind == "UPDATE", F.array(step(0, before, -1), step(1, F.col("row"), 1)))
         ).alias("_e"),
     ).select(*order, "_e._sub", "_e._step", *[F.col("_e._img").getItem(f).alias(f) for f in fields])
+    checkpoint_root(changes.sparkSession)
+    steps = steps.checkpoint()  # decoded once for the sums, the removed values and their walks
     walk_order = [*order, "_sub"]
     totals = steps.groupBy(*fields).agg(F.sum("_step").alias("_total"))
-    removals = subset_ordinals(steps, list(fields), walk_order, F.col("_step") < 0, "_pos", "_removal")
-    lows = removals.groupBy(*fields).agg(F.min(F.col("_pos") - 2 * F.col("_removal")).alias("_low"))
-    cond = None
-    for f in fields:
-        c = totals[f].eqNullSafe(lows[f])
-        cond = c if cond is None else cond & c
-    joined = totals.join(lows, cond, "left").select(*[totals[f] for f in fields], "_total", "_low")
+    removed = steps.filter(F.col("_step") < 0).select(*[F.col(f).alias(f"_removed_{f}") for f in fields]).distinct()
+    walks = steps.join(removed, _same(fields, "_removed_"), "left_semi")
+    removals = subset_ordinals(walks, list(fields), walk_order, F.col("_step") < 0, "_pos", "_removal")
+    lows = removals.groupBy(*[F.col(f).alias(f"_low_{f}") for f in fields]).agg(
+        F.min(F.col("_pos") - 2 * F.col("_removal")).alias("_low"))
+    joined = totals.join(lows, _same(fields, "_low_"), "left")
     copies = F.col("_total") - F.least(F.lit(0), F.coalesce(F.col("_low"), F.lit(0)))
     return joined.select(*fields, copies.cast("bigint").alias("copies")).filter(F.col("copies") > 0)
