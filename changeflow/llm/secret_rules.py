@@ -31,8 +31,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]+", least=24),
 )
+# A key reaches to its END line. Without one before the next BEGIN line, as in a cut
+# text, it reaches over headers and base64 lines, of which only the last may be short.
+_KEY_TO_END = r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+_KEY_GAP = r"""(?:\\+[rn]|[\s"'+>,;#*|\\])++"""  # line breaks, also escaped ones, and quotes around lines
+_KEY_LINES = (
+    rf"(?:{_KEY_GAP}[A-Za-z]+-[A-Za-z]+:\x20\S+)*+(?:{_KEY_GAP}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"""(?:{_KEY_GAP}[A-Za-z0-9+/=]++(?=["'\\]|[^\S\n]*(?:\n|\Z)))?"""
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_LINES})"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("prefixed", r"(?:ghp_|gho_|github_pat_|xoxb-|xoxp-|sk_live_|glpat-)[A-Za-z0-9_-]{16,}"),
     Rule("url_password", r"[a-z][a-z0-9+.]*://[^\s/:@]+:[^\s/:@]+@"),
