@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import language, mixing, nearest, packing, quality, secrets, simhash, substrings, tokens
+from changeflow.llm import (
+    language, language_model, mixing, nearest, packing, quality, search, secrets, simhash, substrings, tokens,
+)
 from changeflow.llm.secret_rules import BASE_RULES
 from changeflow.session import read_table
 
@@ -93,3 +95,17 @@ def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the token limit."""
     counts = tokens.token_counts(read_table(spark, base, "documents"), vocabulary("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document under a language model learned from six of seven folds."""
+    documents = read_table(spark, base, "documents")
+    model = language_model.trained(documents.filter(_fold(7) != 2))
+    return language_model.scores(documents, model).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    return search.ranked(read_table(spark, base, "benchmark"), read_table(spark, base, "documents"), top=20)

@@ -7,10 +7,13 @@ With ``split_marks`` runs of ASCII punctuation are words of their own.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+PIECE_BYTES = 1 << 22
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -50,6 +53,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pieces_of(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A text in pieces of about ``size`` bytes, cut at spaces, so that the words of a very long one are never all held."""
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + size) if len(text) - at > size else -1
+        yield text[at : end if end >= 0 else len(text)]
+        at = end if end >= 0 else len(text)
+
+
 def word_spans(raw: np.ndarray, rows: np.ndarray, split_marks: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and where each row's words begin among them."""
     kinds = np.zeros(len(raw) + 2, np.uint8)
