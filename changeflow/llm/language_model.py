@@ -34,10 +34,10 @@ END = b""  # the token that closes a text; no word is empty
 FREQUENT_WORDS = 1 << 18  # at most so many words travel to every task with their counts
 OWN_CLASSES = 60
 ENDING_CLASSES = 66
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 HELD_WORDS = 300_000  # different words that a task counts before it passes them on
 FEATURES = 4  # of every history
-ROUNDS = 15
+ROUNDS = 12
 
 
 class Vocabulary(dict[bytes, int]):
@@ -117,11 +117,11 @@ def _histories(classes: np.ndarray, ends: np.ndarray, end_class: int, n_classes:
     return two.astype(np.int64) * n_classes + one
 
 
-def _features(histories: np.ndarray, n_classes: int) -> np.ndarray:
+def _features(histories: np.ndarray, n_classes: int, buckets: int) -> np.ndarray:
     """Buckets of each history's features: one that all share, the class before, the one before that, and the pair."""
     two, one = np.divmod(histories.astype(np.uint64), np.uint64(n_classes))
     kinds = (one, two + np.uint64(1 << 20), histories.astype(np.uint64) + np.uint64(1 << 40))
-    hashed = [mixed(k * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)) % np.uint64(BUCKETS - 1) + np.uint64(1) for k in kinds]
+    hashed = [mixed(k * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)) % np.uint64(buckets - 1) + np.uint64(1) for k in kinds]
     return np.stack([np.zeros(len(histories), np.int64), *(h.astype(np.int64) for h in hashed)], axis=1)
 
 
@@ -169,7 +169,7 @@ def _learned(followers: DataFrame, start: np.ndarray, rounds: int, smooth: float
                 cells = batch["followers"].flatten()
                 seen = np.zeros((len(histories), n_classes))
                 seen[np.repeat(np.arange(len(histories)), lengths), cells.field("class").to_numpy()] = cells.field("n").to_numpy()
-                features = _features(histories, n_classes)
+                features = _features(histories, n_classes, len(now))
                 likely = np.exp(_class_log_probabilities(now, features))
                 sums = np.concatenate((seen, seen.sum(1, keepdims=True) * likely), axis=1)
                 buckets, at = np.unique(features, return_inverse=True)
@@ -248,7 +248,7 @@ def scores(documents: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every = np.arange(n_classes**2)
-        table = _class_log_probabilities(weights, _features(every, n_classes)) / np.log(10) - class_logs
+        table = _class_log_probabilities(weights, _features(every, n_classes, len(weights))) / np.log(10) - class_logs
         row = TaskContext.get().partitionId() << 33
         for part in slices(batches, "text"):
             own, rare = zip(*(_numbers(t, vocabulary) for t in part["text"].cast(pa.binary()).to_pylist()), strict=True)

@@ -51,7 +51,7 @@ def test_probabilities_add_up_to_one(documents, texts):
     unseen = model.classes[len(model.vocabulary):]
     inside[unseen] += 1
     assert inside.tolist() == model.class_sizes.tolist()
-    every = lm._features(np.arange(len(inside) ** 2), len(inside))
+    every = lm._features(np.arange(len(inside) ** 2), len(inside), len(model.weights))
     assert np.exp(lm._class_log_probabilities(model.weights, every)).sum(1) == pytest.approx(1, abs=1e-4)
 
 
