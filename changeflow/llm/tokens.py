@@ -7,7 +7,9 @@ it, so executors need no copy. Their size is fixed by the vocabulary.
 from __future__ import annotations
 
 import itertools
+import json
 import os
+import unicodedata
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,13 +17,21 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from changeflow.llm.tables import kept, slices
+from changeflow.llm.words import pieces_of, span_hashes
 
-MEMORY_WORDS = 250_000  # words or strings that a worker remembers
-MEMORY_STEMS = 800_000
-CLOSING_MARKS = frozenset(".,;:!?")
+MEMORY_WORDS = 1_000_000  # words that a worker remembers
+MEMORY_STRINGS = 250_000
+
+# How vocabularies with word ends divide a lower-cased text; the pattern is part of the format.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+_LATIN = [chr(b) for b in range(256)]
+_LATIN_LOWER = np.array([ord(c.lower()) for c in _LATIN], np.uint8)
+_LATIN_KINDS = np.array([
+    _SPACE if c in "\t\n\v\f\r \x85\xa0" else {"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(c)[0], _OTHER) for c in _LATIN], np.uint8)
 
 # How byte-level vocabularies split a text before merging; the pattern is part of the format.
 PRE_TOKENS = regex.compile(
@@ -34,6 +44,25 @@ def vocabulary(path: str) -> str:
         return file.read()
 
 
+def _latin_words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of the words into which ``SPLIT`` divides lower-cased Latin-1 text that ends in a space."""
+    kinds = _LATIN_KINDS[raw]
+    change = np.concatenate(([True], kinds[1:] != kinds[:-1])) | (kinds == _NUMBER)
+    starts = change & (kinds != _SPACE)
+    ends = np.concatenate((change[1:], [True])) & (kinds != _SPACE)
+    marks = np.flatnonzero(starts & (raw == ord("'")))
+    after = np.concatenate((raw, [0, 0]))
+    one, two = after[marks + 1], after[marks + 2]
+    short = np.isin(one, list(b"stmd"))
+    long = np.isin(one.astype(int) * 256 + two, [a * 256 + b for a, b in (b"re", b"ve", b"ll")])
+    for which, size in ((short, 2), (long, 3)):  # an apostrophe takes these letters along
+        at = marks[which]
+        ends[at] = starts[at + 1] = False
+        ends[at + size - 1] = True
+        starts[at + size] |= kinds[at + size] == _LETTER
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
 def _loaded(source: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_str(source)
@@ -42,47 +71,81 @@ def _loaded(source: str) -> Tokenizer:
     return tokenizer
 
 
-class WordEncoder(dict[str, bytes]):
-    """Token ids of words seen before, as unsigned 32-bit little-endian numbers.
+class WordEncoder:
+    """Token ids of texts, as unsigned 32-bit little-endian numbers, for vocabularies that never join text across words.
 
-    For vocabularies in lower case that drop white space and never join letters
-    with other characters. A word's case and closing mark are set aside first,
-    so that its variants are encoded once, as one stem. Words and stems are
-    forgotten when there are too many.
+    ``SPLIT`` is how such a vocabulary divides a text into words. Texts of
+    Latin-1 characters are divided all at once, as arrays of bytes, and each
+    different word, told by a 64-bit hash, is encoded once and remembered; of
+    ``MEMORY_WORDS`` the half that came first is then forgotten. The library
+    encodes other texts, those that hold a special string, and all texts if the
+    vocabulary divides them in another way.
     """
 
     def __init__(self, source: str) -> None:
-        self.tokenizer = _loaded(source)
-        self.stems: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Make sure that all ``words`` are known."""
-        missing = {w for w in words if w not in self}
-        if len(self) + len(missing) > MEMORY_WORDS:
-            self.clear()
-            missing = words
-        parts = [(w, *self._parts(w)) for w in missing]
-        stems = self.stems
-        if len(stems) > MEMORY_STEMS:
-            stems.clear()
-        new = {p for _, stem, mark in parts for p in (stem, mark) if p not in stems}
+        self.library, self.single = _loaded(source), _loaded(source)
+        self.single.normalizer = normalizers.Sequence([])
+        self.single.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self.library.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        splits = json.dumps(SPLIT) in source
+        self.apart = regex.compile("|".join(map(regex.escape, special)) or r"(?!)") if splits else regex.compile("")
+        self.words: dict[int, bytes] = {}
+
+    def encoded(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The token ids of each text; a null text has none."""
+        out, plain, places = [b""] * len(texts), [], []
+        for i, text in enumerate(texts):
+            try:
+                raw = (text or "").encode("latin-1")
+            except UnicodeEncodeError:
+                raw = None
+            if raw is None or self.apart.search(text or ""):
+                out[i] = b"".join(
+                    np.array(self.library.encode_batch_fast([piece], add_special_tokens=False)[0].ids, "<u4").tobytes()
+                    for piece in pieces_of(text or "", 1 << 20))
+            else:
+                plain.append(raw)
+                places.append(i)
+        if plain:
+            ids, cuts = self._of_latin(plain)
+            for i, (a, b) in zip(places, itertools.pairwise(cuts.tolist()), strict=True):
+                out[i] = ids[a:b].tobytes()
+        return out
+
+    def _of_latin(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after the other, and where each text's ids begin (one more entry than texts)."""
+        raw = _LATIN_LOWER[np.frombuffer(b" ".join((*texts, b"")), np.uint8)]
+        starts, ends = _latin_words(raw)
+        found, first, which = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
+        hashes = found.tolist()
+        new = [i for i, h in enumerate(hashes) if h not in self.words]
+        if len(self.words) + len(new) > MEMORY_WORDS:
+            for h in list(itertools.islice(self.words, len(self.words) // 2)):
+                del self.words[h]
+            new = [i for i, h in enumerate(hashes) if h not in self.words]
+        text = raw.tobytes().decode("latin-1")
         for some in itertools.batched(new, 10_000):
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            cuts = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(some) + 1))).tolist()
-            stems.update((w, ids[a:b]) for w, (a, b) in zip(some, itertools.pairwise(cuts), strict=True))
-        self.update((w, stems[stem] + stems[mark] if mark else stems[stem]) for w, stem, mark in parts)
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        stem, mark = (word[:-1], word[-1]) if word[-1:] in CLOSING_MARKS else (word, "")
-        if not stem.isalpha():
-            return word, ""
-        return (stem.lower() if stem.isascii() else stem), mark
+            at = first[list(some)]
+            words = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+            ids = np.array(self.single.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            cuts = [0, *(4 * np.flatnonzero(self.closing[ids]) + 4).tolist()]
+            known = ids.tobytes()
+            self.words.update((hashes[i], known[a:b]) for i, (a, b) in zip(some, itertools.pairwise(cuts), strict=True))
+        own = [self.words[h] for h in hashes]
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        begins = np.cumsum(sizes) - sizes
+        times = sizes[which]
+        ends_at = np.cumsum(times)
+        ids = np.frombuffer(b"".join(own), "<u4")[np.repeat(begins[which] - ends_at + times, times) + np.arange(times.sum())]
+        bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        return ids, np.concatenate(([0], ends_at))[bounds]
 
 
 class TokenCounter(dict[str, int]):
-    """How many tokens strings seen before have. It starts anew when it holds ``MEMORY_WORDS``."""
+    """How many tokens strings seen before have. It starts anew when it holds ``MEMORY_STRINGS``."""
 
     def __init__(self, source: str) -> None:
         self.tokenizer = _loaded(source)
@@ -90,7 +153,7 @@ class TokenCounter(dict[str, int]):
     def learn(self, texts: set[str]) -> None:
         """Make sure that all ``texts`` are known."""
         missing = {t for t in texts if t not in self}
-        if len(self) + len(missing) > MEMORY_WORDS:
+        if len(self) + len(missing) > MEMORY_STRINGS:
             self.clear()
             missing = texts
         for some in itertools.batched(missing, 10_000):
@@ -104,8 +167,7 @@ def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piec
 
     Every piece also has its document's ``keep`` columns.
 
-    For vocabularies that drop white space and never join text across it: each
-    different word is encoded once and remembered. ``ids`` are unsigned 32-bit
+    Each different word is encoded once and remembered. ``ids`` are unsigned 32-bit
     little-endian numbers; ``end_id`` closes every document. Only documents
     longer than a piece are cut. A null or empty text holds ``end_id`` alone, and
     has one empty piece without it.
@@ -116,11 +178,9 @@ def token_ids(documents: DataFrame, source: str, end_id: int | None = None, piec
         known = kept(f"words {hash(source)}", lambda: WordEncoder(source))
         end = b"" if end_id is None else np.uint32(end_id).tobytes()
         for part in slices(batches, "text", keep=True):
-            texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
-            known.learn(set(itertools.chain.from_iterable(texts)))
             pieces: list[tuple] = []
-            for row, words in enumerate(texts):
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for row, ids in enumerate(known.encoded(part["text"].to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, max(len(ids), 1), 4 * piece_tokens)):
                     cut = ids[at : at + 4 * piece_tokens]
                     pieces.append((row, piece, at // 4, len(cut) // 4, cut))

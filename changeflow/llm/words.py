@@ -53,11 +53,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces_of(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
-    """A text in pieces of about ``size`` bytes, cut at spaces, so that the words of a very long one are never all held."""
-    at = 0
+def pieces_of[T: (str, bytes)](text: T, size: int = PIECE_BYTES) -> Iterator[T]:
+    """A text in pieces of about ``size``, cut before spaces, so that the words of a very long one are never all held."""
+    at, space = 0, " " if isinstance(text, str) else b" "
     while at < len(text):
-        end = text.find(b" ", at + size) if len(text) - at > size else -1
+        end = text.find(space, at + size) if len(text) - at > size else -1
         yield text[at : end if end >= 0 else len(text)]
         at = end if end >= 0 else len(text)
 
@@ -78,12 +78,17 @@ def word_hashes(texts: pa.Array, split_marks: bool = False) -> tuple[np.ndarray,
     """A 64-bit hash of every word of every text, and where each text's words begin (one more entry than texts)."""
     raw, rows = text_bytes(texts)
     starts, ends, bounds = word_spans(raw, rows, split_marks)
+    return span_hashes(raw, starts, ends), bounds
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each of ``starts`` up to its end."""
     if not len(starts):
-        return np.zeros(0, np.uint64), bounds
+        return np.zeros(0, np.uint64)
     power, inverse = _powers(1 << int(len(raw)).bit_length())
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * power[: len(raw)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts]), bounds
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
