@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from changeflow.llm.words import mixed, word_hashes
 
 
+def _highest_hash(rows: int, most: int) -> int:
+    """The 64-bit signed value that about ``most`` of so many random ones do not exceed."""
+    return min(2**63 - 1, most * 2**64 // max(rows, 1) - 2**63)
+
+
 def sample_rows(rows: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows of ``rows`` (all, if there are fewer), chosen by a hash of ``doc_id``."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.filter(F.xxhash64(F.lit("sample"), "doc_id") <= _highest_hash(rows.count(), most))
 
 
 def word_features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -88,23 +88,32 @@ def trained(documents: DataFrame, sample: int = SAMPLE_ROWS) -> Model:
     return Model(languages, (scores - scores.mean(1, keepdims=True) if languages else scores).astype(np.float32), narrowed.astype(np.float32))
 
 
-def word_scores(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Score of every word for every language, and where each text's words begin."""
+def word_scores(texts: pa.Array, model: Model, words: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
+    """Score of every word for every language, and where each text's words begin. So many ``words`` are scored at a time."""
     raw, rows = text_bytes(texts)
     starts, ends, bounds = word_spans(raw, rows)
-    sums = np.zeros((len(raw) + 1, len(model.languages)))
-    np.cumsum(model.triples[_triples(raw)] + model.scripts[_SCRIPT[raw]], axis=0, out=sums[1:])
-    return sums[ends] - sums[starts], bounds
+    scores = np.zeros((len(starts), len(model.languages)), np.float32)
+    for at in range(0, len(starts), words):
+        own, first = slice(at, at + words), starts[at]
+        part = raw[first : ends[own][-1]]
+        sums = np.zeros((len(part) + 1, len(model.languages)))
+        np.cumsum(model.triples[_triples(part)] + model.scripts[_SCRIPT[part]], axis=0, out=sums[1:])
+        scores[own] = sums[ends[own] - first] - sums[starts[own] - first]
+    return scores, bounds
+
+
+def _most_gained(one: np.ndarray, other: np.ndarray) -> float:
+    """The most that the sum over any span of words is larger in ``one`` than in ``other``."""
+    gain = np.concatenate(([0.0], np.cumsum(one - other, dtype=np.float64)))
+    return (gain - np.minimum.accumulate(gain)).max()
 
 
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The language of each word that makes the sum of scores, less ``penalty`` per switch, largest."""
-    total = scores.sum(0)
-    main = int(total.argmax())
-    gain = np.cumsum(np.vstack((np.zeros(scores.shape[1]), scores - scores[:, main : main + 1])), axis=0)
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
-        return np.full(len(scores), main)  # no span gains what a switch costs
-    back, best = np.zeros(scores.shape, np.int32), scores[0]
+    main = int(scores.sum(0, dtype=np.float64).argmax())
+    if max(_most_gained(other, scores[:, main]) for other in scores.T) <= penalty / 2:
+        return np.full(len(scores), main)  # a path of n spans has n - 1 switches at least, which cost more than n such gains
+    back, best = np.zeros(scores.shape, np.int16), scores[0].astype(np.float64)
     stay = np.arange(scores.shape[1])
     for i in range(1, len(scores)):
         top = int(best.argmax())

@@ -26,15 +26,26 @@ def _size() -> Column:
     return F.coalesce(F.char_length("text"), F.lit(0)).cast("long") + 1
 
 
-def tempered_shares(documents: DataFrame, power: float = 0.7, cycle: int = CYCLE) -> DataFrame:
-    """``source`` and ``share``: slots of a cycle in proportion to its characters to the power ``power``.
+def source_sizes(documents: DataFrame) -> DataFrame:
+    """``source`` and ``chars``, each document counting one more than it has characters."""
+    return documents.groupBy("source").agg(F.sum(_size()).alias("chars"))
 
-    A power below 1 gives small sources more than their size; every source gets
-    at least one slot. A null source is a source of its own.
+
+def tempered_shares(sizes: DataFrame, power: float = 0.7, cycle: int = CYCLE) -> DataFrame:
+    """``source``, ``lane`` and ``share``: slots of a cycle in proportion to the source's ``chars`` to the power ``power``.
+
+    A power below 1 gives small sources more than their size. Sources that are
+    due less than a slot share one lane, named after the first of them, so that
+    many of them together get no more than their part. Every lane has at least
+    one slot. A null source is a source of its own.
     """
-    sizes = documents.groupBy("source").agg(F.sum(_size()).alias("chars"))
     weight = F.pow("chars", F.lit(power))
-    return sizes.select("source", F.greatest(F.lit(1), F.round(weight / F.sum(weight).over(Window.partitionBy()) * cycle)).cast("int").alias("share"))
+    slots = sizes.select("source", (weight / F.sum(weight).over(Window.partitionBy()) * cycle).alias("slots"))
+    small = F.col("slots") < 1
+    lane = F.when(small, F.min(F.when(small, F.col("source"))).over(Window.partitionBy())).otherwise(F.col("source"))
+    lanes = slots.withColumn("lane", lane)
+    share = F.greatest(F.lit(1), F.round(F.sum("slots").over(Window.partitionBy("lane")))).cast("int")
+    return lanes.select("source", "lane", share.alias("share"))
 
 
 def schedule(shares: DataFrame) -> DataFrame:
@@ -72,26 +83,26 @@ def mixed(documents: DataFrame, shares: DataFrame | None = None, block_chars: in
     ``block_chars`` characters each, so a source holding most rows is spread as
     any other. ``shares`` (``source``, ``share``) defaults to ``tempered_shares``;
     a source it lacks, or gives no slot, comes after all others. No row is
-    dropped or repeated. An empty table gives an empty result.
+    dropped or repeated. An empty table gives an empty result. Columns that have
+    the names of the new ones are replaced.
     """
-    plan = schedule(tempered_shares(documents) if shares is None else shares)
-    slots = plan.groupBy("source").agg(
-        F.array_sort(F.collect_list("slot")).alias("_slots"), F.max("cycle").cast("long").alias("_cycle"))
-    blocks = documents.groupBy(F.col("source").alias("_source")).agg(
-        F.ceil(F.sum(_size()) / F.lit(block_chars)).alias("_blocks"))
-    sources = stored(
-        blocks.join(slots, F.col("_source").eqNullSafe(F.col("source")), "left").drop("source"), "mixing")
+    sizes = stored(source_sizes(documents), "source-sizes")
+    lanes = tempered_shares(sizes) if shares is None else shares.select("source", F.col("source").alias("lane"), "share")
+    slots = schedule(lanes.select(F.col("lane").alias("source"), "share").distinct()).groupBy(F.col("source").alias("slots_of")).agg(
+        F.array_sort(F.collect_list("slot")).alias("slots"), F.max("cycle").cast("long").alias("cycle"))
+    planned = sizes.select(F.col("source").alias("name"), "chars").join(lanes, F.col("name").eqNullSafe(F.col("source")), "left")
+    lane = F.when(F.col("share").isNull(), F.col("name")).otherwise(F.col("lane"))
+    blocks = F.ceil(F.sum("chars").over(Window.partitionBy("lane")) / F.lit(block_chars))
+    sources = planned.select("name", lane.alias("lane"), "chars").select("name", "lane", blocks.alias("blocks"))
+    sources = stored(sources.join(slots, F.col("lane").eqNullSafe(F.col("slots_of")), "left").drop("slots_of"), "mixing")
     if sources.count() <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.col("_blocks"))
-    turns = F.size("_slots")
-    slot = F.floor(F.col("mix_block") / turns) * F.col("_cycle") + F.get("_slots", (F.col("mix_block") % turns).cast("int"))
-    return (
-        documents.join(sources, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("mix_block", block)
-        .withColumn("mix_slot", F.coalesce(slot, F.lit(LAST)).cast("long"))
-        .select(*[documents[c] for c in documents.columns], "mix_block", "mix_slot")
-    )
+    columns = [c for c in documents.columns if c not in ("mix_block", "mix_slot")]
+    rows = documents.select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", "text").alias("draw"))
+    rows = rows.join(sources, F.col("row.source").eqNullSafe(F.col("name"))).withColumn("block", F.pmod("draw", "blocks"))
+    turns = F.size("slots")
+    slot = F.floor(F.col("block") / turns) * F.col("cycle") + F.get("slots", (F.col("block") % turns).cast("int"))
+    return rows.select("row.*", F.col("block").alias("mix_block"), F.coalesce(slot, F.lit(LAST)).cast("long").alias("mix_slot"))
 
 
 def in_mix_order(documents: DataFrame, shares: DataFrame | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from changeflow.llm.tokens import token_ids
 from changeflow.operators.ordering import with_ordinal
 
 BLOCK_PIECES = 4096
+BLOCK = "_packing_block"
 Packing = list[list[int]]  # piece numbers of each sequence
 
 
@@ -120,11 +121,11 @@ def packed(pieces: DataFrame, capacity: int = 4096, islands: int = 2, epochs: in
     rows = pieces.withColumn("length", F.col("length").cast("long"))
     if order is None:
         blocks = rows.count() // block_pieces + 1
-        rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
+        rows = rows.withColumn(BLOCK, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
     else:
-        placed = with_ordinal(rows, [], [order, "doc_id", "piece"], name="block")
-        rows = stored(placed.withColumn("block", F.floor((F.col("block") - 1) / block_pieces)), "packing-order")
-    homes = rows.select("block", "doc_id", "piece", "length").withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
+        placed = with_ordinal(rows, [], [order, "doc_id", "piece"], name=BLOCK)
+        rows = stored(placed.withColumn(BLOCK, F.floor((F.col(BLOCK) - 1) / block_pieces)), "packing-order")
+    homes = rows.select(F.col(BLOCK).alias("block"), "doc_id", "piece", "length").withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
     plan_schema = "block long, island int, sequences int, plan binary"
 
     def evolve(epoch: int):
@@ -155,8 +156,8 @@ def packed(pieces: DataFrame, capacity: int = 4096, islands: int = 2, epochs: in
         own["offset"] = own.groupby("sequence_id")["length"].cumsum() - own["length"]
         return own[[*columns, "sequence_id", "offset"]]
 
-    kept = ", ".join(f"`{c}` {t}" for c, t in rows.drop("block").dtypes)
-    return rows.groupBy("block").cogroup(best.groupBy("block")).applyInPandas(place, f"{kept}, sequence_id long, offset long")
+    kept = ", ".join(f"`{c}` {t}" for c, t in rows.drop(BLOCK).dtypes)
+    return rows.groupBy(BLOCK).cogroup(best.groupBy("block")).applyInPandas(place, f"{kept}, sequence_id long, offset long")
 
 
 def reading_order() -> Column:

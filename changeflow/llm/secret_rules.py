@@ -13,7 +13,11 @@ MOST_STRINGS = 32  # alternatives followed before their trigrams are taken
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its pattern, and how long the whole match and group 2 must be."""
+    """A kind of secret: its pattern, and how long the whole match and group 2 must be.
+
+    A pattern with a group ``secret`` marks only that part. So it can begin where a
+    run of letters begins, and a very long run is read once instead of once per letter.
+    """
 
     kind: str
     pattern: str
@@ -41,9 +45,10 @@ _KEY_LINES = (
 )
 MORE_RULES = (
     Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_LINES})"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+"
+         r"(?P<secret>eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+)"),
     Rule("prefixed", r"(?:ghp_|gho_|github_pat_|xoxb-|xoxp-|sk_live_|glpat-)[A-Za-z0-9_-]{16,}"),
-    Rule("url_password", r"[a-z][a-z0-9+.]*://[^\s/:@]+:[^\s/:@]+@"),
+    Rule("url_password", r"(?<![a-z0-9+.])[0-9+.]*+(?P<secret>[a-z][a-z0-9+.]*+://[^\s/:@]+:[^\s/:@]+@)"),
 )
 
 # A trigram query is a set of alternatives, each a set of trigrams that must all

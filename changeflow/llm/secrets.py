@@ -9,7 +9,7 @@ every text. Texts stay where they are read: nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,30 @@ def _candidates(query: Query, postings: dict[int, np.ndarray], n: int) -> np.nda
     return np.flatnonzero(out)
 
 
+Spans = list[tuple[int, int, int]]  # start, number of the rule, end
+
+
+def _searcher(rules: Sequence[Rule]) -> Callable[[pa.Array], Iterator[tuple[str | None, Spans]]]:
+    """A function that gives each text of an Arrow column with its secrets, in order."""
+    queries = [trigram_query(r.pattern) for r in rules]
+    codes = np.array(sorted({_code(t) for q in queries for alternative in q for t in alternative}), np.int64)
+
+    def search(column: pa.Array) -> Iterator[tuple[str | None, Spans]]:
+        texts, postings = column.to_pylist(), _postings(column, codes)
+        spans: list[Spans] = [[] for _ in texts]
+        for order, (rule, query) in enumerate(zip(rules, queries, strict=True)):
+            pattern = rule.compiled()
+            part = "secret" if "secret" in pattern.groupindex else 0
+            for i in _candidates(query, postings, len(texts)).tolist():
+                for m in pattern.finditer(texts[i] or ""):
+                    start, end = m.span(part)
+                    if end - start >= rule.least and (not rule.least_value or len(m[2]) >= rule.least_value):
+                        spans[i].append((start, order, end))
+        return zip(texts, map(sorted, spans), strict=True)
+
+    return search
+
+
 def with_secrets(documents: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES, name: str = "secrets") -> DataFrame:
     """``documents`` with ``name``: where secrets are, as (start, kind, end) in code points, by start.
 
@@ -65,22 +89,12 @@ def with_secrets(documents: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE
     fail the rule's lengths are dropped. Equal starts follow the order of
     ``rules``. A null or empty text has none. ``text`` is the searched column.
     """
-    queries = [trigram_query(r.pattern) for r in rules]
-    codes = np.array(sorted({_code(t) for q in queries for alternative in q for t in alternative}), np.int64)
+    search = _searcher(rules)
     columns, kinds = documents.columns, pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = [r.compiled() for r in rules]
         for part in slices(batches, "text"):
-            texts = part["text"].to_pylist()
-            postings = _postings(part["text"], codes)
-            spans: list[list[tuple]] = [[] for _ in texts]
-            for order, (rule, query, pattern) in enumerate(zip(rules, queries, patterns, strict=True)):
-                for i in _candidates(query, postings, len(texts)).tolist():
-                    for m in pattern.finditer(texts[i] or ""):
-                        if m.end() - m.start() >= rule.least and (not rule.least_value or len(m[2]) >= rule.least_value):
-                            spans[i].append((m.start(), order, m.end()))
-            found = [[{"start": a, "kind": rules[k].kind, "end": b} for a, k, b in sorted(s)] for s in spans]
+            found = [[{"start": a, "kind": rules[k].kind, "end": b} for a, k, b in spans] for _, spans in search(part["text"])]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(kinds))], [*columns, name])
 
     types = ", ".join(f"`{c}` {t}" for c, t in documents.dtypes)
@@ -92,20 +106,25 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _masked(text: str, spans: Spans, mask: str) -> str:
+    out, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            out += [text[at:start], mask]
+        at = max(at, end)
+    return "".join((*out, text[at:]))
+
+
 def redacted(documents: DataFrame, rules: Sequence[Rule] = BASE_RULES + MORE_RULES, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mask``; overlapping ones by one mask.
 
     Other columns and texts without secrets stay as they are.
     """
-    found = with_secrets(documents, rules, "_secrets")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        return F.when(span["start"] < done["at"], F.struct(
-            done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at"),
-        )).otherwise(F.struct(F.concat(done["text"], gap, F.lit(mask)).alias("text"), span["end"].alias("at")))
-
-    clean = F.aggregate("_secrets", start, step, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text"))).drop("_secrets")
+    search, columns = _searcher(rules), documents.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            clean = pa.array([_masked(text, spans, mask) if spans else text for text, spans in search(part["text"])], part["text"].type)
+            yield part.set_column(columns.index("text"), "text", clean)
+
+    return documents.mapInArrow(run, documents.schema)

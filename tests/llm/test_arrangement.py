@@ -126,3 +126,19 @@ def test_grid_vectors_leave_out_unusable_ones(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = {r.vec_id: r.v for r in table.select("vec_id", nearest.grid_vector(F.col("embedding")).alias("v")).collect()}
     assert found == {0: [128, -1], 1: None, 2: None, 3: None, 4: None, 5: []}
+
+
+def test_columns_named_like_new_ones_do_no_harm(documents, spark):
+    pieces = spark.createDataFrame([(1, 0, 5, "a"), (2, 0, 6, "b")], "doc_id long, piece int, length long, block string")
+    assert {(r.doc_id, r.block) for r in packing.packed(pieces, capacity=10).collect()} == {(1, "a"), (2, "b")}
+    rows = documents(["a", "b"]).selectExpr("*", "'x' AS mix_slot", "'y' AS slots", "'z' AS name", "1 AS blocks", "2 AS draw")
+    found = mixing.mixed(rows).collect()
+    assert {(r.slots, r.name, r.blocks, r.draw) for r in found} == {("y", "z", 1, 2)} and all(r.mix_slot >= 0 for r in found)
+
+
+def test_many_small_sources_get_no_more_than_their_part(spark):
+    sizes = [("big", 28_000_000), ("other", 60_000_000), *((f"s{i}", 2400) for i in range(5000))]
+    shares = mixing.tempered_shares(spark.createDataFrame(sizes, "source string, chars long"), power=1.0).collect()
+    assert len(shares) == 5002
+    lanes = {r.lane: r.share for r in shares}
+    assert lanes == {"big": 280, "other": 600, "s0": 120}
