@@ -16,9 +16,12 @@ from changeflow.session import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labelled ones among ``docs``."""
+    """Documents that the quality classifier accepts; it learns from all labelled ones. Without labels all stay."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.with_quality(docs, quality.trained(docs, labels), "_score")
+    weights = quality.trained(read_table(spark, sf_dir, "documents"), labels)
+    if not weights.any():
+        return docs
+    scored = quality.with_quality(docs, weights, "_score")
     return scored.filter(F.col("_score") >= queries.QUALITY_THRESHOLD).select(*docs.columns)
 
 
