@@ -93,7 +93,7 @@ def matches_glob(c: str | Column, glob: str) -> Column:
 
 def full_match(c: str | Column, pattern: str) -> Column:
     """Regular expression matched against the whole text, case-sensitive."""
-    return col_of(c).rlike(f"^(?:{pattern})$")
+    return col_of(c).rlike(rf"\A(?:{pattern})\z")
 
 
 def null_safe_differs(a: Column, b: Column) -> Column:
@@ -107,6 +107,6 @@ def split_words(line: str | Column) -> Column:
     Leading and inner empty tokens stay; a line of only spaces gives no word and
     an empty line one empty word. Tabs and carriage returns belong to words.
     """
-    trimmed = F.regexp_replace(col_of(line), " +$", "")
-    only_spaces = col_of(line).rlike("^ +$")
+    trimmed = F.regexp_replace(col_of(line), r" +\z", "")
+    only_spaces = col_of(line).rlike(r"\A +\z")
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))

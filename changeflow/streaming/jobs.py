@@ -10,11 +10,12 @@ restart on the same checkpoint neither loses nor double-counts a batch.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import local_day_end, split_words
@@ -64,11 +65,14 @@ def visitor_sink(out: str, store: Callable[[DataFrame, int], None] | None = None
     fills it anew once it has expired.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store is not None:
-            store(batch.select(F.concat(F.lit("uv:"), "dt").alias("kv_key"), F.col("user_id").alias("member")),
-                  batch_id)
-        counts = batch.filter("first_batch = last_batch").groupBy("dt").agg(F.count(F.lit(1)).alias("new_visitors"))
-        runner.write_part(counts, out, batch_id)
+        batch = batch.persist()  # both outputs come from one update of the state
+        try:
+            if store is not None:
+                store(batch.select(F.concat(F.lit("uv:"), "dt").alias("kv_key"), F.col("user_id").alias("member")), batch_id)
+            counts = batch.filter("first_batch = last_batch").groupBy("dt").agg(F.count(F.lit(1)).alias("new_visitors"))
+            runner.write_part(counts, out, batch_id)
+        finally:
+            batch.unpersist()
     return sink
 
 
@@ -299,17 +303,25 @@ def change_audit(entries: DataFrame, out: str, exclude: Sequence[str], batch_siz
                  step_batches: int = replay.STEP_BATCHES, most_batches: int | None = None) -> int:
     """Audit the log's row changes in bounded batches, in log order: one row per image column, with its ``batch_no``.
 
-    Each step writes its rows as one part under ``out``, named by the number of
-    entries done with it; that acknowledges them. Called again, the job goes on
-    after the last part, entries added since included. Returns the entries done.
+    Each step saves the log position it reaches under ``out/_positions`` and then
+    writes its rows as one part under ``out``, named by the number of entries
+    done with it; that acknowledges them. Called again, the job goes on at the
+    position of the last part and reads only what the log has gained since.
+    Returns the entries done.
     """
     from changeflow.plans.binlog import audit_columns
 
-    def handle(rows: DataFrame, upto: int) -> None:
-        runner.write_part(audit_columns(rows, exclude, keep=("batch_no",)), out, upto)
+    spark, positions = entries.sparkSession, f"{out.rstrip('/')}/_positions"  # readers of ``out`` pass over it
+
+    def handle(rows: DataFrame, reached: replay.LogPosition) -> None:
+        saved = spark.createDataFrame([dataclasses.astuple(reached)], "done long, log_file string, log_offset long, repeats long")
+        runner.write_part(saved.coalesce(1), positions, reached.done)
+        runner.write_part(audit_columns(rows, exclude, keep=("batch_no",)), out, reached.done)
 
-    done = max(runner.list_batches(entries.sparkSession, out), default=0)
-    return replay.replay(entries, handle, done, batch_size, step_batches, most_batches)
+    start = replay.LogPosition()
+    if done := max(runner.list_batches(spark, out), default=0):
+        start = replay.LogPosition(*spark.read.parquet(runner.part_path(positions, done)).first())
+    return replay.replay(entries, handle, start, batch_size, step_batches, most_batches).done
 
 
 def per_batch_job(stream: DataFrame, compute: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
@@ -406,37 +418,54 @@ def read_active_batches(spark: SparkSession, out: str, keys: Sequence[str] = ("d
     return parts.groupBy(*keys).agg(F.count_distinct("batch_id").alias("batches"))
 
 
+BLOCK = "block"
+
+
 def batch_totals_job(clicks: DataFrame, keys: Sequence[str], counts: str, out: str, checkpoint: str,
-                     batch: str = "batch_id", processing_time: str | None = None):
-    """Running totals per key at each batch (a column of the rows), emitting only the keys a micro-batch touched.
-
-    The stream keeps one count per (batch, key) in its state and writes the
-    counts it changed; for the keys it touched, each micro-batch recomputes
-    their running totals over their per-batch counts (one row per batch and
-    key, bounded by the time span) and writes them. Records arriving late for
-    an earlier batch therefore correct every later total of their key.
+                     batch: str = "batch_id", block_batches: int = 8640, processing_time: str | None = None):
+    """Running counts per key at each batch (a column of the rows), emitting only the keys a micro-batch touched.
+
+    The stream keeps one count per (batch, key) in its state. Batches are grouped
+    into blocks of ``block_batches``, by default a day of ten-second batches.
+    Each micro-batch files the counts it changed under their blocks, reads back
+    only those blocks and writes ``in_block``, the key's running count since the
+    block began. ``read_batch_running_totals`` adds the blocks before it, so a
+    late row corrects every later total although later blocks are not touched.
     """
     per_batch = clicks.groupBy(batch, *keys).agg(F.count(F.lit(1)).alias("_n"))
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        runner.write_part(changed, counts, batch_id)
-        touched = changed.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
-        history = runner.read_newest_per_key(spark, counts, [batch, *keys])
-        cond = None
-        for k in keys:
-            eq = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
-            cond = eq if cond is None else cond & eq
-        mine = history.join(touched, cond, "left_semi")
-        runner.write_part(metrics.running_sum(mine, keys, batch, "_n", "total"), out, batch_id)
+        filed = changed.withColumn(BLOCK, F.floor(F.col(batch) / block_batches)).persist()
+        try:
+            # A micro-batch that runs again makes the same folders again and replaces them.
+            filed.repartition(BLOCK, *keys).withColumn(runner.BATCH, F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy(BLOCK, runner.BATCH).parquet(counts)
+            blocks = [r[BLOCK] for r in filed.select(BLOCK).distinct().collect()]  # days with clicks in this micro-batch
+            touched = filed.select(*[F.col(k).alias(f"_of_{k}") for k in (BLOCK, *keys)]).distinct()
+            if blocks:
+                folders = [f"{counts}/{BLOCK}={b}" for b in blocks]
+                history = spark.read.schema(filed.schema.add(runner.BATCH, "long")).option("basePath", counts).parquet(*folders)
+                history = history.groupBy(BLOCK, batch, *keys).agg(F.max_by("_n", runner.BATCH).alias("_n"))
+                own = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in (BLOCK, *keys)])
+                mine = history.join(touched, own, "left_semi")
+                runner.write_part(metrics.running_sum(mine, [BLOCK, *keys], batch, "_n", "in_block"), out, batch_id)
+        finally:
+            filed.unpersist()
 
     return runner.run(per_batch, sink, checkpoint, "update", processing_time)
 
 
 def read_batch_running_totals(spark: SparkSession, out: str, keys: Sequence[str],
                               batch: str = "batch_id") -> DataFrame:
-    """The final running total of every (batch, key), the newest emission winning."""
-    return runner.read_newest_per_key(spark, out, [batch, *keys])
+    """The final running total of every (batch, key): its newest count in the block and the key's blocks before."""
+    newest = runner.read_newest_per_key(spark, out, [batch, *keys])
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = newest.groupBy(BLOCK, *keys).agg(F.max("in_block").alias("_in_block"))  # one row per key and day
+    before = blocks.select(
+        *[F.col(k).alias(f"_of_{k}") for k in (BLOCK, *keys)], F.coalesce(F.sum("_in_block").over(earlier), F.lit(0)).alias("_before"))
+    same = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in (BLOCK, *keys)])
+    return newest.join(before, same).select(batch, *keys, (F.col("in_block") + F.col("_before")).cast("bigint").alias("total"))
 
 
 def sliding_counts_job(rows: DataFrame, keys: Sequence[str], time: str, length: str, slide: str, start: str,

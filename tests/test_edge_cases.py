@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.functions.columns import full_match, split_words
 from changeflow.operators import apply as applying
 from changeflow.operators import binlog, metrics, routing
 from changeflow.operators.clicks import bind_rows
@@ -174,3 +175,12 @@ def test_partition_routing_laws(spark):
     assert sorted(map(tuple, one.distinct().collect()), key=str) == sorted(
         map(tuple, other.distinct().collect()), key=str)
     assert one.filter(F.col("table") == "user_click_log").first().target_partition == 0
+
+
+def test_line_breaks_are_part_of_words_and_names(spark):
+    lines = ["a  \r", "   \r", "a \n", "b  ", "  ", ""]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, value string")
+    found = {r.i: r.words for r in rows.select("i", split_words("value").alias("words")).collect()}
+    assert found == {0: ["a", "", "\r"], 1: ["", "", "", "\r"], 2: ["a", "\n"], 3: ["b"], 4: [], 5: [""]}
+    assert [r.i for r in rows.filter(full_match("value", "b  |a")).collect()] == [3]
+    assert rows.filter(full_match(F.lit("crm.account\n"), r"crm\.account")).count() == 0

@@ -1,6 +1,7 @@
 """Database round trips on an in-memory database, and checks on the physical plans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.plans import changes, database, kv, topics, traffic
 from changeflow.sinks import jdbc as jdbc_sink
@@ -33,6 +34,22 @@ def test_partitioned_read_reads_every_row_once(spark):
     assert df.rdd.getNumPartitions() == 8
 
 
+def test_slices_hold_equally_many_rows_whatever_the_keys(spark):
+    url = database.embedded_url()
+    keys = [*range(1, 800), 10**15, None, *[5] * 3]  # one key far away, one missing, one repeated
+    rows = spark.createDataFrame([(k,) for k in keys], "id bigint")
+    jdbc_sink.append_rows(rows, url, "SPREAD", {"id": "BIGINT"}, recreate=True)
+    df = jdbc_source.read_table(spark, url, "SPREAD", key="id", slices=8)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and sum(sizes) == len(keys) and max(sizes) <= 105
+    assert sorted(str(r.id) for r in df.collect()) == sorted(map(str, keys))
+    one = rows.filter("id = 5")
+    jdbc_sink.append_rows(one, url, "ONE", {"id": "BIGINT"}, recreate=True)
+    assert jdbc_source.read_table(spark, url, "ONE", key="id", slices=8).count() == 4
+    jdbc_sink.append_rows(rows.limit(0), url, "NO_ROWS", {"id": "BIGINT"}, recreate=True)
+    assert jdbc_source.read_table(spark, url, "NO_ROWS", key="id", slices=8).count() == 0
+
+
 def test_parameter_read_pushes_the_range_and_checks_exactly(spark):
     base = data_dir("odd")
     df = database.jdbc_parameter_read(spark, base)

@@ -144,6 +144,41 @@ def test_change_audit_goes_on_where_it_stopped(spark, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_audit_of_new_entries_reads_only_those(spark, scratch, monkeypatch):
+    from changeflow.sources import replay
+
+    numbered, number = [], replay.with_ordinal
+
+    def counting(entries, *args, **named):
+        numbered.append(entries.count())
+        return number(entries, *args, **named)
+
+    monkeypatch.setattr(replay, "with_ordinal", counting)
+    log = spark.range(2000).selectExpr(
+        "concat('log.', 1 + id DIV 1000) AS log_file", "id DIV 2 AS log_offset", "'ROWDATA' AS entry_type", "'crm' AS schema_name",
+        "'account' AS table_name", "'INSERT' AS event_type", "false AS is_ddl",
+        "array(struct(CAST(NULL AS map<string,string>) AS before, map('id', string(id DIV 2)) AS after)) AS rows")
+    out = os.path.join(scratch, "audit")
+    early = log.filter("log_offset < 995")  # every entry is there twice; a batch of 33 ends between two of them
+    assert jobs.change_audit(early, out, (), batch_size=33, step_batches=5, most_batches=3) == 99
+    assert jobs.change_audit(early, out, (), batch_size=33, step_batches=5) == 1990
+    assert jobs.change_audit(log, out, (), batch_size=33, step_batches=5) == 2000
+    assert jobs.change_audit(log, out, (), batch_size=33, step_batches=5) == 2000
+    assert numbered == [1990, 1990 - 98, 12]  # what shares the last place is looked at again
+    got = runner.read_parts(spark, out)
+    places = [(r.batch_no, int(r.value)) for r in got.select("batch_no", "value").collect()]
+    assert sorted(places) == [(i // 33, i // 2) for i in range(2000)]
+
+
+def test_each_micro_batch_updates_its_state_once(spark, scratch):
+    folder, out = os.path.join(scratch, "clicks"), os.path.join(scratch, "out")
+    spark.range(100).selectExpr("'2025-03-10' AS dt", "string(id) AS user_id").write.parquet(folder)
+    clicks = spark.readStream.schema("dt string, user_id string").parquet(folder)
+    query = runner.run(jobs.daily_visitors(clicks), jobs.visitor_sink(out, jobs.set_store_writer(out + "-sets")), out + "-ck", "update")
+    query.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) == 100
+
+
 def test_late_rows_count_by_default(spark, scratch):
     """Three made-up files, the oldest rows in the last one."""
     folder = os.path.join(scratch, "lines")
@@ -255,6 +290,25 @@ def test_batch_totals_correct_late_batches(spark, scratch):
     assert got == want
 
 
+def test_batch_totals_read_only_the_blocks_they_touch(spark, scratch):
+    """Made-up clicks of three hours: the last file corrects the second, and the first hour's counts are out of reach."""
+    folder, counts, out = (os.path.join(scratch, n) for n in ("clicks", "counts", "totals"))
+
+    def add(*batches):
+        spark.createDataFrame([(b, k) for b in batches for k in ("a", None)], "batch_id long, k string").write.mode("append").parquet(folder)
+        clicks = spark.readStream.schema("batch_id long, k string").parquet(folder)
+        jobs.batch_totals_job(clicks, ["k"], counts, out, out + "-ck", block_batches=360).awaitTermination()
+
+    add(1, 5, 5)
+    add(400, 800)
+    with open(os.path.join(counts, "block=0", "micro_batch=0", "broken.parquet"), "w") as file:
+        file.write("reading this fails")
+    add(390)
+    found = {(r.batch_id, r.k): r.total for r in jobs.read_batch_running_totals(spark, out, ["k"]).collect()}
+    want = {1: 1, 5: 3, 390: 4, 400: 5, 800: 6}
+    assert found == {(b, k): n for b, n in want.items() for k in ("a", None)}
+
+
 def test_sliding_counts_stream_equals_batch(spark, scratch):
     from changeflow.operators.clicks import click_rows
     from changeflow.plans import traffic
