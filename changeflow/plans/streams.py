@@ -24,7 +24,7 @@ from changeflow.session import read_table, table_path, work_dir
 from changeflow.sinks import stores
 from changeflow.sources import replay
 from changeflow.sources.topics import topic_stream
-from changeflow.streaming import jobs, runner
+from changeflow.streaming import jobs, live, runner
 
 # Days a day's visitor pairs are kept by the retention job before being freed.
 UV_RETENTION = "2 days"
@@ -185,6 +185,23 @@ def change_audit_replay_stream(spark: SparkSession, base: str) -> DataFrame:
     return runner.read_parts(spark, out).drop(runner.BATCH)
 
 
+def live_visitor_console(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Size of each daily visitor set still alive, every five seconds, while the clicks stream in.
+
+    A set expires 20 seconds after its day's last click. The job stops when all
+    records are read and is then resumed with one tick of the clock, a day after
+    the last record, which lets the last sets expire.
+    """
+    work = work_dir(spark, "live_visitor_console")
+    last = read_table(spark, base, "topic_records").agg((F.max("timestamp") + F.expr("INTERVAL 1 DAY")).alias("timestamp"))
+    for tick in (last.limit(0), last):
+        tick.write.mode("append").parquet(f"{work}/clock")
+        clock = spark.readStream.schema("timestamp timestamp").parquet(f"{work}/clock")
+        records = record_stream(spark, base, max_files=max_files)
+        _wait(live.live_visitors_job(records, clock, f"{work}/out", f"{work}/checkpoint"))
+    return live.read_live_visitors(spark, f"{work}/out")
+
+
 def kv_store_after_uv_job(spark: SparkSession, base: str) -> DataFrame:
     """The whole key-value store after the main job has added its visitors, stopped once and resumed.
 

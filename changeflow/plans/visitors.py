@@ -56,8 +56,8 @@ SELECT dt, CAST(sum(late) AS BIGINT) AS late_rows, count(*) FILTER (WHERE late >
 FROM n GROUP BY dt HAVING sum(late) > 0"""
 
 
-def live_visitor_console(spark: SparkSession, base: str) -> DataFrame:
-    """Size of each daily visitor set still alive, every five seconds.
+def live_visitor_report(spark: SparkSession, base: str) -> DataFrame:
+    """Size of each daily visitor set still alive, every five seconds, worked out from the whole table at once.
 
     A set lives until 20 seconds pass without a click of its day; every click
     renews it. Users are first reduced to their first arrival in each lifetime,

@@ -372,6 +372,28 @@ def test_idle_expiry_stream_equals_batch(spark, scratch):
     assert got == sorted(tuple(r) for r in traffic.uv_idle_expiry_lifetimes(spark, base).collect())
 
 
+def test_visitor_sets_expire_in_the_stream(spark, scratch):
+    """Over several files, with a stop between them, the console shows what the report over the whole table does."""
+    from changeflow.plans import visitors
+    from changeflow.streaming import live
+
+    base, clock = data_dir("odd"), os.path.join(scratch, "clock")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    end = read_table(spark, base, "topic_records").agg((F.max("timestamp") + F.expr("INTERVAL 1 DAY")).alias("timestamp"))
+    end.limit(0).write.parquet(clock)
+
+    def start(records):
+        return live.live_visitors_job(records, spark.readStream.schema(end.schema).parquet(clock), out, ck, shards=3)
+
+    _run_in_two_halves(spark, base, scratch, start)
+    end.write.mode("append").parquet(clock)
+    last = start(topic_stream(spark, os.path.join(scratch, "records"), fmt="parquet"))
+    last.awaitTermination()
+    assert last.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] <= 1  # every set has expired
+    got, want = live.read_live_visitors(spark, out), visitors.live_visitor_report(spark, base)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_files_per_batch_can_be_limited(spark, scratch):
     base = data_dir("odd")
     _stage(spark, base, os.path.join(scratch, "topic_records.parquet"), range(PARTS))

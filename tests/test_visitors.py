@@ -49,9 +49,10 @@ def test_late_corrections(spark, clicks):
 
 def test_live_console(spark, clicks):
     base = clicks([(1, "a", "2025-03-03", "x"), (6, None, "2025-03-03", "x"), (7, "b", "2025-03-03", "x"), (28, "a", "2025-03-03", "x")])
-    rows = visitors.live_visitor_console(spark, base).select(F.unix_seconds("looked_at").alias("at"), "dt", "uv").collect()
-    found = sorted((r.at - int(NOON.timestamp()), r.uv) for r in rows)
-    assert found == [(5, 1), (10, 2), (15, 2), (20, 2), (25, 2), (30, 1), (35, 1), (40, 1), (45, 1)]
+    for report in (visitors.live_visitor_report, streams.live_visitor_console):
+        rows = report(spark, base).select(F.unix_seconds("looked_at").alias("at"), "dt", "uv").collect()
+        found = sorted((r.at - int(NOON.timestamp()), r.uv) for r in rows)
+        assert found == [(5, 1), (10, 2), (15, 2), (20, 2), (25, 2), (30, 1), (35, 1), (40, 1), (45, 1)]
 
 
 @pytest.mark.parametrize("name", ["visitor_return_cohorts", "late_batch_corrections"])
