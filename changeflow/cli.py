@@ -77,8 +77,8 @@ def hour_keys_uv(args: argparse.Namespace) -> None:
     spark = _session()
     schema = spark.read.parquet(args.visits).schema
     visits = spark.readStream.schema(schema).parquet(args.visits)
-    pairs = args.checkpoint.rstrip("/") + "_pairs"
-    jobs.hour_keys_uv_job(visits, args.url, args.table, pairs, args.checkpoint).awaitTermination()
+    counts = args.checkpoint.rstrip("/") + "_counts"
+    jobs.hour_keys_uv_job(visits, args.url, args.table, counts, args.checkpoint).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -39,7 +39,7 @@ def running_totals(stream: DataFrame, keys: Sequence[str], out: str, checkpoint:
     """
     totals = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
     mode = "complete" if complete else "update"
-    return runner.run(totals, runner.part_sink(out), checkpoint, mode, processing_time)
+    return runner.run(totals, runner.part_sink(out, newest_only=complete), checkpoint, mode, processing_time)
 
 
 def daily_visitors(clicks: DataFrame, retention: str | None = None) -> DataFrame:
@@ -64,13 +64,15 @@ def visitor_sink(out: str, store: Callable[[DataFrame, int], None] | None = None
     Users seen before are sent again, which renews the expiry of their set and
     fills it anew once it has expired.
     """
+    write_counts = runner.Parts(out)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # both outputs come from one update of the state
         try:
             if store is not None:
                 store(batch.select(F.concat(F.lit("uv:"), "dt").alias("kv_key"), F.col("user_id").alias("member")), batch_id)
             counts = batch.filter("first_batch = last_batch").groupBy("dt").agg(F.count(F.lit(1)).alias("new_visitors"))
-            runner.write_part(counts, out, batch_id)
+            write_counts(counts, batch_id)
         finally:
             batch.unpersist()
     return sink
@@ -82,9 +84,7 @@ def set_store_writer(path: str) -> Callable[[DataFrame, int], None]:
     Writing a batch again replaces its part, so redelivery adds nothing; the
     store's sets are the union of all parts.
     """
-    def write(members: DataFrame, batch_id: int) -> None:
-        runner.write_part(members, path, batch_id)
-    return write
+    return runner.part_sink(path)
 
 
 def daily_uv_job(records: DataFrame, out: str, checkpoint: str, store=None, retention: str | None = None,
@@ -161,11 +161,13 @@ def word_count_job(lines: DataFrame, out: str, checkpoint: str, arrival: str | N
     batch, as a socket job counts.
     """
     if arrival is None:
+        write = runner.Parts(out)
+
         def sink(df: DataFrame, batch_id: int) -> None:
             counts = metrics.word_count(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             if show:
                 counts.orderBy(F.col("n").desc(), "word").show(10, truncate=False)
-            runner.write_part(counts, out, batch_id)
+            write(counts, batch_id)
         return runner.run(lines, sink, checkpoint, "append", processing_time)
     kept = lines if lateness is None else lines.withWatermark(arrival, lateness)
     words = kept.select(
@@ -331,9 +333,11 @@ def per_batch_job(stream: DataFrame, compute: Callable[[DataFrame], DataFrame],
     Nothing is remembered across batches: this is how per-batch distinct rows
     and per-batch counts behave, unlike a streaming ``dropDuplicates``.
     """
+    write = runner.Parts(out)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        runner.write_part(compute(tagged), out, batch_id)
+        write(compute(tagged), batch_id)
     return runner.run(stream, sink, checkpoint, "append", processing_time)
 
 
@@ -385,31 +389,28 @@ def consume_and_commit(records: DataFrame, group_id: str, out: str, commits: str
     return runner.run(records, sink, checkpoint, "append", processing_time)
 
 
-def hour_keys_uv_job(visits: DataFrame, url: str, table: str, pairs: str, checkpoint: str,
+def hour_keys_uv_job(visits: DataFrame, url: str, table: str, counts: str, checkpoint: str,
                      processing_time: str | None = "20 seconds"):
     """Exact daily visitors of the hour-keyed feed, refreshed into a database table.
 
-    The day is the text of ``datehour`` before its first colon. Each new
-    (day, guid) pair is kept once in the job's state and in the ``pairs``
-    table; every batch recounts the days it touched and upserts them, so a
-    day's row is replaced, never added twice.
+    The day is the text of ``datehour`` before its first colon. The (day, guid)
+    pairs are the job's state. Every batch notes how many were new per day under
+    ``counts`` and upserts the sums of those days, so a day's row is replaced,
+    never added twice.
     """
     from changeflow.sinks import jdbc as jdbc_sink
 
-    new_pairs = (
-        visits.filter(F.col("datehour").isNotNull() & F.col("guid").isNotNull() & (F.col("guid") != ""))
-        .select(F.substring_index("datehour", ":", 1).alias("day"), "guid")
-        .dropDuplicates(["day", "guid"])
-    )
+    seen = visits.filter(F.col("datehour").isNotNull() & (F.col("guid") != "")).select(
+        F.substring_index("datehour", ":", 1).alias("dt"), F.col("guid").alias("user_id"))
+    count_new = visitor_sink(counts)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        runner.write_part(batch, pairs, batch_id)
-        touched = batch.select("day").distinct()
-        seen = runner.read_parts(batch.sparkSession, pairs).join(touched, "day")
-        uv = seen.groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
+        count_new(batch, batch_id)
+        touched = batch.sparkSession.read.parquet(runner.part_path(counts, batch_id)).select("dt")
+        uv = read_daily_uv(batch.sparkSession, counts).join(touched, "dt").select(F.col("dt").alias("day"), "uv")
         jdbc_sink.upsert(uv, url, table, ["day"], key_types={"day": "VARCHAR(64)"})
 
-    return runner.run(new_pairs, refresh, checkpoint, "append", processing_time)
+    return runner.run(daily_visitors(seen), refresh, checkpoint, "update", processing_time)
 
 
 def read_active_batches(spark: SparkSession, out: str, keys: Sequence[str] = ("dt", "province")) -> DataFrame:
@@ -433,6 +434,7 @@ def batch_totals_job(clicks: DataFrame, keys: Sequence[str], counts: str, out: s
     late row corrects every later total although later blocks are not touched.
     """
     per_batch = clicks.groupBy(batch, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    write_totals = runner.Parts(out)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -449,7 +451,7 @@ def batch_totals_job(clicks: DataFrame, keys: Sequence[str], counts: str, out: s
                 history = history.groupBy(BLOCK, batch, *keys).agg(F.max_by("_n", runner.BATCH).alias("_n"))
                 own = functools.reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in (BLOCK, *keys)])
                 mine = history.join(touched, own, "left_semi")
-                runner.write_part(metrics.running_sum(mine, [BLOCK, *keys], batch, "_n", "in_block"), out, batch_id)
+                write_totals(metrics.running_sum(mine, [BLOCK, *keys], batch, "_n", "in_block"), batch_id)
         finally:
             filed.unpersist()
 

@@ -9,11 +9,15 @@ batch as done only after its part is written:
   newest part;
 * update-mode jobs write the keys each batch changed, and readers take the
   newest row per key.
+
+A job that runs for long merges its older parts, see ``Parts``.
 """
 
 from __future__ import annotations
 
+import functools
 import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "micro_batch"
+MERGED = "merged"
+MERGE_EVERY = 50
 
 
 def stream_path(path: str) -> str:
@@ -62,11 +68,54 @@ def write_part(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(part_path(path, batch_id))
 
 
-def part_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch as its own part."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_part(batch, path, batch_id)
-    return sink
+class Parts:
+    """The parts that one run of a job writes, merged so that their number stays small.
+
+    Once ``merge_every`` parts are there, they are copied into one folder
+    ``merged=<first>-<last>-<run>``, which holds each row's batch in a column; as
+    many of those are merged again, and so on. A merged folder counts from the
+    moment its write committed, and from then on readers pass over the parts it
+    holds. Those are removed one merge later, so a reader that has begun with
+    them can finish. A stop at any point leaves either the parts or the whole
+    merged folder. Only folders written by this run are merged and removed.
+    With ``newest_only``, for jobs whose every part is the whole result, older
+    parts are removed without being merged.
+    """
+
+    def __init__(self, path: str, merge_every: int = MERGE_EVERY, newest_only: bool = False) -> None:
+        self.path, self.merge_every, self.newest_only = path.rstrip("/"), merge_every, newest_only
+        self.run = uuid.uuid4().hex[:8]
+        self.levels: list[list[tuple[int, int, str]]] = [[]]  # first and last batch, and folder
+        self.replaced: list[str] = []
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        """Write ``rows`` as the part of a batch. The batches before it are done for good, so their parts may be merged first."""
+        for level in range(len(self.levels)):
+            if len(self.levels[level]) >= self.merge_every:
+                self._merge(rows.sparkSession, level)
+        write_part(rows, self.path, batch_id)
+        self.levels[0].append((batch_id, batch_id, part_path(self.path, batch_id)))
+
+    def _merge(self, spark: SparkSession, level: int) -> None:
+        parts = self.levels[level]
+        first, last = parts[0][0], parts[-1][1]
+        folder = f"{self.path}/{MERGED}={first}-{last}-{self.run}"
+        if not self.newest_only:
+            _read_folders(spark, self.path, [p[2] for p in parts]).write.parquet(folder)
+        for old in self.replaced:
+            _remove(spark, old)
+        self.replaced, self.levels[level] = [p[2] for p in parts], []
+        if self.newest_only:
+            return
+        if level + 1 == len(self.levels):
+            self.levels.append([])
+        self.levels[level + 1].append((first, last, folder))
+
+
+def part_sink(path: str, newest_only: bool = False) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each batch as its own part and merges older ones."""
+    parts = Parts(path, newest_only=newest_only)
+    return lambda batch, batch_id: parts(batch, batch_id)
 
 
 def read_newest_part(spark: SparkSession, path: str) -> DataFrame:
@@ -77,12 +126,58 @@ def read_newest_part(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(part_path(path, batches[-1]))
 
 
-def read_parts(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All parts with their ``batch_id``."""
-    reader = spark.read
+def _committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write committed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    return [p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run wrote."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def live_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders that together hold every batch once: merged ones, and parts and smaller merges that none of them holds."""
+    names = _committed_folders(spark, path)
+    ranges = {n: tuple(map(int, n.split("=")[1].split("-")[:2])) for n in names if n.startswith(MERGED + "=")}
+    ranges |= {n: (int(n.split("=")[1]),) * 2 for n in names if n.startswith(BATCH + "=")}
+    live: list[str] = []
+    upto = None
+    for name in sorted(ranges, key=lambda n: (ranges[n][0], -ranges[n][1], n.startswith(BATCH), n)):
+        if upto is None or ranges[name][1] > upto:
+            live.append(f"{path.rstrip('/')}/{name}")
+            upto = ranges[name][1]
+    return live
+
+
+def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: str | None = None) -> DataFrame:
+    reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("mergeSchema", "true").parquet(path)
+        reader = reader.schema(f"{schema}, {BATCH} long")
+    merged = [f for f in folders if f.rsplit("/", 1)[1].startswith(MERGED)]
+    single = [f for f in folders if f not in merged]
+    found = []
+    if merged:
+        found.append(reader.parquet(*merged))
+    if single:
+        found.append(reader.option("basePath", path).parquet(*single))
+    found = [df.withColumn(BATCH, F.col(BATCH).cast("long")) for df in found]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+
+
+def read_parts(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows written under ``path``, with their batch as ``micro_batch``."""
+    folders = live_parts(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"no result parts under {path}")
+    return _read_folders(spark, path, folders, schema)
 
 
 def read_newest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
