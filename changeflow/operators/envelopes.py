@@ -92,6 +92,7 @@ def parse_envelopes(
     strict: bool = False,
     valid_only: bool = False,
     row_fields: Sequence[str] | None = None,
+    numbers: Sequence[str] = (),
 ) -> DataFrame:
     """Decode each record's value into envelope columns plus ``reject_reason``.
 
@@ -106,8 +107,12 @@ def parse_envelopes(
     after the parse; the fields need no masking then, which keeps the
     expressions of jobs that only read row changes short. ``row_fields``
     decodes only those fields of each changed row (see ``envelope_schema``).
+
+    Row changes are also rejected when one of the times and ids in ``numbers``
+    is missing or not a whole JSON number; numbers written as text are not taken.
     """
     schema = envelope_schema(fields, row_fields)
+    schema = T.StructType([T.StructField(f.name, T.LongType() if f.name in numbers else f.dataType) for f in schema])
     names = schema.names
     keep = _passthrough(messages, value) + ([value] if keep_value else [])
     parsed = messages.select(
@@ -119,6 +124,8 @@ def parse_envelopes(
     )
     if "data" in names:
         reason = reason.when(~env["isDdl"] & env["data"].isNull(), F.lit("data missing or not an array"))
+    for name in numbers:
+        reason = reason.when(~env["isDdl"] & env[name].isNull(), F.lit(f"{name} missing or not a whole number"))
     if strict:
         failure = F.raise_error(F.concat(F.lit("rejected change message: "), reason))
         reason = F.when(reason.isNull(), F.lit(None).cast("string")).otherwise(failure.cast("string"))

@@ -28,6 +28,7 @@ from changeflow.streaming import runner
 
 # The click job's batch interval.
 CLICK_INTERVAL = "10 seconds"
+REJECT_COLUMNS = ("topic", "partition", "offset", "value", "reject_reason")  # of a record set aside
 
 
 def running_totals(stream: DataFrame, keys: Sequence[str], out: str, checkpoint: str,
@@ -130,7 +131,7 @@ def quarantine_job(records: DataFrame, out: str, checkpoint: str, processing_tim
     """Set aside records that are not valid envelopes, with the reason."""
     rejects = parse_envelopes(drop_empty(records), ("data", "isDdl"), keep_value=True).filter(
         F.col("reject_reason").isNotNull()
-    ).select("topic", "partition", "offset", "value", "reject_reason")
+    ).select(*REJECT_COLUMNS)
     return runner.run(rejects, runner.part_sink(out), checkpoint, "append", processing_time)
 
 
@@ -179,33 +180,45 @@ def word_count_job(lines: DataFrame, out: str, checkpoint: str, arrival: str | N
     return runner.run(counts, runner.part_sink(out), checkpoint, "update", processing_time)
 
 
-def ad_replica_sink(snapshot: DataFrame, out: str, key: str, order: Sequence[str], columns: dict[str, str]):
-    """Per batch: apply the batch's ad changes on top of the previous replica version."""
+def ad_replica_sink(snapshot: DataFrame, out: str, key: str, order: Sequence[str], columns: dict[str, str],
+                    quarantine: str):
+    """Per batch: set unreadable records aside, then apply the changes on top of the previous replica version."""
+    position = [o for o in order if o != "row_pos"]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [b for b in runner.list_batches(spark, out) if b < batch_id]
-        base = spark.read.parquet(runner.part_path(out, earlier[-1])) if earlier else snapshot
-        version = applying.apply_changes(batch, key, order, columns, base=base, keep_order=True)
-        runner.write_part(version, out, batch_id)
+        batch = batch.persist()  # decoded once for both outputs
+        try:
+            runner.write_part(batch.filter("reject_reason IS NOT NULL").select(*REJECT_COLUMNS), quarantine, batch_id)
+            earlier = [b for b in runner.list_batches(spark, out) if b < batch_id]
+            base = spark.read.parquet(runner.part_path(out, earlier[-1])) if earlier else snapshot
+            changes = explode_rows(batch, keep=(*position, "database", "table")).dropna(subset=position)
+            runner.write_part(applying.apply_changes(changes, key, order, columns, base=base, keep_order=True), out, batch_id)
+        finally:
+            batch.unpersist()
     return sink
 
 
 def ad_replica_job(records: DataFrame, snapshot: DataFrame, out: str, checkpoint: str, columns: dict[str, str],
                    database: str = "adtrack", table: str = "ad_registry",
-                   order: Sequence[str] = ("partition", "offset", "row_pos"), processing_time: str | None = None):
+                   order: Sequence[str] = ("partition", "offset", "row_pos"), processing_time: str | None = None,
+                   quarantine: str | None = None):
     """Keep a replica table current from the change stream, one new version per batch.
 
     Deleted ids stay as tombstones between versions, and each row keeps the
     log position of its last change, so the replica equals one batch run over
-    the same records however they were split into batches.
+    the same records however they were split into batches. Records that are no
+    valid envelopes, or lack one of the numbers that ``order`` needs, go to
+    ``quarantine`` with the reason (by default the folder ``out`` with ``_rejects`` added).
     """
-    position = [o for o in order if o != "row_pos"]
-    fields = ("data", "database", "table", "type", "isDdl", *[o for o in position if o in ENVELOPE_FIELDS])
-    envelopes = parse_envelopes(drop_empty(records), fields, valid_only=True, row_fields=list(columns))
-    changes = explode_rows(envelopes, keep=(*position, "database", "table")).dropna(subset=position)
-    changes = changes.filter((F.col("database") == database) & (F.col("table") == table))
-    sink = ad_replica_sink(snapshot, out, "id", order, columns)
-    return runner.run(changes, sink, checkpoint, "append", processing_time)
+    numbers = [o for o in order if o in ENVELOPE_FIELDS]
+    fields = ("data", "database", "table", "type", "isDdl", *numbers)
+    envelopes = parse_envelopes(drop_empty(records), fields, keep_value=True, row_fields=list(columns), numbers=numbers)
+    rejected = F.col("reject_reason").isNotNull()
+    wanted = ~F.col("isDdl") & (F.col("database") == database) & (F.col("table") == table)
+    needed = envelopes.filter(rejected | wanted).withColumn("value", F.when(rejected, F.col("value")))
+    sink = ad_replica_sink(snapshot, out, "id", order, columns, quarantine or f"{out.rstrip('/')}_rejects")
+    return runner.run(needed, sink, checkpoint, "append", processing_time)
 
 
 def read_replica(spark: SparkSession, out: str, snapshot: DataFrame) -> DataFrame:
@@ -237,8 +250,7 @@ def table_folders_sink(out: str, quarantine: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The decoded batch feeds the quarantine, the schema and every table folder: decode it once.
         batch = batch.persist()
-        rejects = batch.filter(F.col("reject_reason").isNotNull()).select(
-            "topic", "partition", "offset", "value", "reject_reason")
+        rejects = batch.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
         rows = explode_rows(batch.filter(F.col("reject_reason").isNull()),
                             keep=("topic", "partition", "offset", "database", "table", "es", "mysqlType"))
         try:

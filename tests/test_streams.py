@@ -399,3 +399,24 @@ def test_files_per_batch_can_be_limited(spark, scratch):
     _stage(spark, base, os.path.join(scratch, "topic_records.parquet"), range(PARTS))
     got = sorted((tuple(r) for r in streams.province_daily_pv(spark, scratch, max_files=1).collect()), key=str)
     assert got == sorted((tuple(r) for r in streams.province_daily_pv(spark, base).collect()), key=str)
+
+
+def test_ad_replica_sets_aside_what_it_cannot_read(spark, scratch):
+    # Made-up messages; only the second and the last are whole changes.
+    change = '{"data":[{"id":"7","status":"%s"}],"database":"adtrack","table":"ad_registry","type":"UPDATE","isDdl":false,"es":%s,"id":%s}'
+    values = ["{broken", change % ("new", "20", "2"), change % ("text", '"30"', "3"), change % ("none", "30", "null"),
+              " ", '{"isDdl":true,"sql":"ALTER"}', change % ("old", "10", "1")]
+    folder, out = os.path.join(scratch, "records"), os.path.join(scratch, "out")
+    rows = [(v, "feed", 0, i) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, 'value string, topic string, partition int, offset long')
+    records.withColumn("timestamp", F.current_timestamp()).write.parquet(folder)
+    none = spark.createDataFrame([], "id bigint, status string")
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+    jobs.ad_replica_job(stream, none, out, os.path.join(scratch, "ck"), {"id": "bigint", "status": "string"},
+                        order=("es", "id", "row_pos")).awaitTermination()
+    assert [tuple(r) for r in jobs.read_replica(spark, out, none).select("id", "status").collect()] == [(7, "new")]
+    rejects = {r.offset: (r.value, r.reject_reason) for r in runner.read_parts(spark, f"{out}_rejects").collect()}
+    assert rejects == {
+        0: (values[0], "not a JSON object"), 2: (values[2], "es missing or not a whole number"),
+        3: (values[3], "id missing or not a whole number"),
+    }
