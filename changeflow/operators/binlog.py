@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import full_match
+from changeflow.functions.columns import full_match, null_safe_differs
 from changeflow.operators.ordering import with_previous
 
 MARKERS = ("TRANSACTIONBEGIN", "TRANSACTIONEND")
@@ -98,15 +98,14 @@ def column_change_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-def apply_row_changes(entries: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Current rows of one table after applying its row changes in log order.
+def _row_actions(entries: DataFrame, key: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """What each row change does to its keys: ``_key``, ``_order`` in the log and ``_act``, a removal or a new image.
 
     INSERT sets the row under the after image's key; UPDATE removes the before
     image's key and sets the after image under its key (so a key change moves
-    the row); DELETE removes the before image's key. Per key the last action
-    wins, found with one ``max_by`` aggregation. Columns stay text.
+    the row); DELETE removes the before image's key.
     """
-    rows = entries.select(*ENTRY_POSITION, "event_type", F.posexplode("rows").alias("row_pos", "_r"))
+    rows = entries.select(*ENTRY_POSITION, *keep, "event_type", F.posexplode("rows").alias("row_pos", "_r"))
     et = F.col("event_type")
     image = F.struct(*[F.col("_r.after").getItem(c).alias(c) for c in columns])
     removal = F.struct(F.lit(0).alias("_sub"), F.col("_r.before").getItem(key).alias("_key"),
@@ -118,15 +117,44 @@ def apply_row_changes(entries: DataFrame, key: str, columns: Sequence[str]) -> D
         .when(et == "DELETE", F.array(removal))
         .when(et == "UPDATE", F.array(removal, setting))
     )
-    events = rows.select(*ENTRY_POSITION, "row_pos", F.explode(actions).alias("_a")).select(
+    return rows.select(*ENTRY_POSITION, *keep, "row_pos", F.explode(actions).alias("_a")).select(
+        *keep,
         F.col("_a._key").alias("_key"),
         F.struct(*[F.col(c) for c in ENTRY_POSITION], "row_pos", F.col("_a._sub")).alias("_order"),
         F.struct(F.col("_a._removed").alias("_removed"), F.col("_a._image").alias("_image")).alias("_act"),
     ).filter(F.col("_key").isNotNull())
-    last = events.groupBy("_key").agg(F.max_by("_act", "_order").alias("_act"))
+
+
+def apply_row_changes(entries: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Current rows of one table after applying its row changes in log order.
+
+    Per key the last action wins, found with one ``max_by`` aggregation. Columns stay text.
+    """
+    last = _row_actions(entries, key, columns).groupBy("_key").agg(F.max_by("_act", "_order").alias("_act"))
     return last.filter(~F.col("_act._removed")).select("_act._image.*")
 
 
+def rollback_changes(entries: DataFrame, key: str, columns: Sequence[str], earlier: Column) -> DataFrame:
+    """The row changes that take a table from its present rows back to an earlier state.
+
+    ``earlier`` tells which entries had happened by then. One row per key that
+    differs: ``action`` is ``insert`` for a row to bring back, ``delete`` for one
+    to remove, else ``update``; the other ``columns`` are those of the earlier row,
+    null for a deletion. Both states of a key come from one aggregation.
+    """
+    actions = _row_actions(entries.withColumn("_earlier", earlier), key, columns, keep=("_earlier",))
+
+    def image(order: Column) -> Column:
+        last = F.max_by("_act", order)
+        return F.when(~last["_removed"], last["_image"])
+
+    states = actions.groupBy("_key").agg(
+        image(F.col("_order")).alias("now"), image(F.when(F.col("_earlier"), F.col("_order"))).alias("then"))
+    action = F.when(F.col("now").isNull(), "insert").when(F.col("then").isNull(), "delete").otherwise("update")
+    values = [F.col("then")[c].alias(c) for c in columns if c != key]
+    return states.filter(null_safe_differs(F.col("now"), F.col("then"))).select(F.col("_key").alias(key), action.alias("action"), *values)
+
+
 def _values(image: Column) -> Column:
     """An image's columns and values in a comparable form; an absent column is like a null one."""
     return F.array_sort(F.map_entries(F.map_filter(image, lambda _, value: value.isNotNull())))

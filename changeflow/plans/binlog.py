@@ -13,6 +13,8 @@ from changeflow.session import read_table
 AUDIT_EXCLUDE = (r"mysql\.slave_.*",)
 # Entries per replay batch, as the replay reader fetches them.
 REPLAY_BATCH = 1000
+# The moment that the account table is taken back to unless another is given.
+ROLLBACK_TO = "2025-03-24 00:00:00+08:00"
 ACCOUNT_COLUMNS = ("id", "name", "tier", "region", "balance_cents", "note")
 
 AUDIT_KEEP = ("log_file", "log_offset", "schema_name", "table_name", "event_type", "row_pos")
@@ -142,6 +144,26 @@ SELECT img['id'] AS id, img['name'] AS name, img['tier'] AS tier, img['region']
 FROM last WHERE n = 1 AND NOT removed"""
 
 
+def account_table_rollback(spark: SparkSession, base: str, moment: str = ROLLBACK_TO) -> DataFrame:
+    """The row changes that take the account table back to how it was at ``moment`` (a timestamp with its offset)."""
+    earlier = F.col("execute_time") < F.to_timestamp(F.lit(moment))
+    return binlog.rollback_changes(_account_entries(spark, base), "id", ACCOUNT_COLUMNS, earlier)
+
+
+def _account_rows_sql(condition: str) -> str:
+    """The account table's rows from the entries that meet a condition."""
+    return ACCOUNT_CURRENT_ROWS_SQL.replace("entry_type = 'ROWDATA'", f"entry_type = 'ROWDATA' AND {condition}")
+
+
+ACCOUNT_TABLE_ROLLBACK_SQL = f"""
+WITH present AS ({_account_rows_sql("true")}),
+earlier AS ({_account_rows_sql(f"execute_time < TIMESTAMPTZ '{ROLLBACK_TO}'")})
+SELECT coalesce(e.id, p.id) AS id, CASE WHEN p.id IS NULL THEN 'insert' WHEN e.id IS NULL THEN 'delete' ELSE 'update' END AS action,
+       e.name, e.tier, e.region, e.balance_cents, e.note
+FROM present p FULL JOIN earlier e ON p.id = e.id
+WHERE p IS DISTINCT FROM e"""
+
+
 def account_log_continuity(spark: SparkSession, base: str) -> DataFrame:
     """Account changes whose earlier image does not fit the rows replayed so far: gaps in the log."""
     return binlog.replay_problems(_account_entries(spark, base), "id")

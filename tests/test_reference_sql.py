@@ -2,10 +2,10 @@
 
 import pytest
 
-from changeflow.plans import binlog, changes, database, ingest, kv, spend, streams, topics, traffic
+from changeflow.plans import binlog, changes, database, ingest, kv, relations, spend, streams, topics, traffic
 from oracle import assert_same, data_dir, duck
 
-MODULES = (traffic, changes, binlog, kv, topics, database, streams, ingest, spend)
+MODULES = (traffic, changes, binlog, kv, topics, database, streams, ingest, spend, relations)
 RENAMED = {"DAILY_PV_UV_SQL": "daily_pv_uv_from_records"}
 
 
