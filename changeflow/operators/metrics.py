@@ -123,13 +123,13 @@ def running_sum(counts: DataFrame, keys: Sequence[str], batch: str, value: str,
     return counts.select(batch, *keys, F.sum(value).over(upto).cast("bigint").alias(name))
 
 
-def _with_start(slices: DataFrame, idle_seconds: int) -> DataFrame:
-    """Per day, the start of the lifetime that each time slice belongs to, from its ``_first`` and ``_last`` arrival."""
-    by_day = Window.partitionBy("dt").orderBy("_slice")
-    gap = F.col("_first") - F.lag("_last").over(by_day)
+def _with_start(slices: DataFrame, idle_seconds: int, key: str = "dt") -> DataFrame:
+    """Per day or other ``key``, the start of the lifetime that each time slice belongs to, from its ``_first`` and ``_last`` arrival."""
+    by_key = Window.partitionBy(key).orderBy("_slice")
+    gap = F.col("_first") - F.lag("_last").over(by_key)
     slices = slices.withColumn("_new", F.when(gap.isNull() | (gap > idle_seconds * 1_000_000), F.col("_first")))
-    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    return slices.withColumn("_started", F.max("_new").over(upto)).select("dt", "_slice", "_started", "_last")
+    upto = by_key.rowsBetween(Window.unboundedPreceding, 0)
+    return slices.withColumn("_started", F.max("_new").over(upto)).select(key, "_slice", "_started", "_last")
 
 
 def lifetime_slices(clicks: DataFrame, arrival: str = "timestamp", idle_seconds: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -175,6 +175,32 @@ def idle_lifetimes(clicks: DataFrame, arrival: str = "timestamp", idle_seconds:
     return visitor_lifetimes(slice_visitors(clicks, arrival, idle_seconds, user), idle_seconds, user)
 
 
+def session_slices(clicks: DataFrame, time: str = "event_ts", idle_seconds: int = 1800) -> DataFrame:
+    """Clicks per user, ad and time slice of ``idle_seconds``, with the times of the first and last in microseconds.
+
+    Clicks within one slice always share a session. One aggregation, so it runs
+    on a stream as on a table.
+    """
+    slices = clicks.groupBy("user_id", F.window(time, f"{idle_seconds} seconds").alias("_window"), "ad_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.unix_micros(time)).alias("_first"), F.max(F.unix_micros(time)).alias("_last"))
+    return slices.select("user_id", F.col("_window.start").alias("_slice"), "ad_id", "_n", "_first", "_last")
+
+
+def sessions(slices: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Each user's sessions from the rows of ``session_slices``: start, end, clicks and distinct ads.
+
+    A click more than ``idle_seconds`` after the user's previous one begins a new
+    session. Only one row per user and slice is put in order, however many clicks it stands for.
+    """
+    spans = slices.groupBy("user_id", "_slice").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    starts = _with_start(spans, idle_seconds, "user_id").drop("_last")
+    ads = slices.join(starts, ["user_id", "_slice"]).groupBy("user_id", "_started", "ad_id").agg(
+        F.sum("_n").alias("_n"), F.max("_last").alias("_last"))
+    return ads.groupBy("user_id", "_started").agg(
+        F.max("_last").alias("_last"), F.sum("_n").alias("clicks"), F.count("ad_id").alias("ads")).select(
+        "user_id", F.timestamp_micros("_started").alias("started"), F.timestamp_micros("_last").alias("ended"), "clicks", "ads")
+
+
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows in a fixed order, as a console preview shows them."""
     return df.orderBy(*order_by).limit(n)

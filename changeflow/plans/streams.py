@@ -11,6 +11,8 @@ table which fails goes on from its last finished batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from changeflow.session import read_table, table_path, work_dir
 from changeflow.sinks import stores
 from changeflow.sources import replay
 from changeflow.sources.topics import topic_stream
-from changeflow.streaming import jobs, live, runner
+from changeflow.streaming import jobs, live, runner, visits
 
 # Days a day's visitor pairs are kept by the retention job before being freed.
 UV_RETENTION = "2 days"
@@ -54,6 +56,16 @@ def _wait(query) -> None:
         raise query.exception()
 
 
+def records_in_two_runs(spark: SparkSession, base: str, work: str) -> Iterator[DataFrame]:
+    """The saved topic as a stream for each of two runs of a job, which reads one half by arrival, stops and resumes."""
+    records = read_table(spark, base, "topic_records")
+    middle = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    first = F.col("timestamp") <= F.lit(middle)
+    for half in (first, ~first):
+        records.filter(half).write.mode("append").parquet(f"{work}/records")
+        yield topic_stream(spark, f"{work}/records", fmt="parquet")
+
+
 def daily_uv_from_change_stream(spark: SparkSession, base: str, store: str | None = None, max_files: int | None = None) -> DataFrame:
     """The main job: exact daily unique visitors from the change stream, nothing expiring.
 
@@ -209,12 +221,7 @@ def kv_store_after_uv_job(spark: SparkSession, base: str) -> DataFrame:
     from the checkpoint of the first. All other keys and lifetimes stay.
     """
     work = work_dir(spark, "kv_store_after_uv_job")
-    records = read_table(spark, base, "topic_records")
-    middle = records.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
-    first = F.col("timestamp") <= F.lit(middle)
-    for half in (first, ~first):
-        records.filter(half).write.mode("append").parquet(f"{work}/records")
-        stream = topic_stream(spark, f"{work}/records", fmt="parquet")
+    for stream in records_in_two_runs(spark, base, work):
         _wait(jobs.daily_uv_job(stream, f"{work}/out", f"{work}/checkpoint", store=jobs.set_store_writer(f"{work}/sets")))
     items = stores.as_items(read_table(spark, base, "kv_entries"))
     members = runner.read_parts(spark, f"{work}/sets", "kv_key string, member string")
@@ -255,3 +262,42 @@ def province_totals_per_batch(spark: SparkSession, base: str, max_files: int | N
     clicks = with_batch(daily_clicks(record_stream(spark, base, max_files=max_files), keep=("timestamp",), columns=("province", "c_time")))
     _wait(jobs.batch_totals_job(clicks, ["dt", "province"], counts, out, checkpoint))
     return jobs.read_batch_running_totals(spark, out, ["dt", "province"]).select("batch_id", "dt", "province", "total")
+
+
+def visitor_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each visitor's clicks grouped into visits that end after 30 idle minutes, by click time however late they arrive."""
+    work = work_dir(spark, "visitor_sessions")
+    for stream in records_in_two_runs(spark, base, work):
+        _wait(visits.sessions_job(stream, f"{work}/out", f"{work}/checkpoint"))
+    return visits.read_sessions(spark, f"{work}/out")
+
+
+VISITOR_SESSIONS_SQL = CLICK_ROWS_CTE + """
+, c AS (
+  SELECT user_id, ad_id, CASE WHEN regexp_full_match(c_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(c_time, '%Y-%m-%d %H:%M:%S') END - INTERVAL 8 HOUR AS clicked
+  FROM click_rows WHERE user_id IS NOT NULL
+), g AS (
+  SELECT *, coalesce(clicked - lag(clicked) OVER (PARTITION BY user_id ORDER BY clicked) > INTERVAL 30 MINUTE, true) AS begins
+  FROM c WHERE clicked IS NOT NULL
+), n AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY user_id ORDER BY clicked RANGE UNBOUNDED PRECEDING) AS nth FROM g)
+SELECT user_id, min(clicked) AS started, max(clicked) AS ended, count(*) AS clicks, count(DISTINCT ad_id) AS ads FROM n GROUP BY user_id, nth"""
+
+
+def repeat_clicker_blocking(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks per day and ad that count, and those of users blocked after clicking one ad 100 times in a day."""
+    work = work_dir(spark, "repeat_clicker_blocking")
+    for stream in records_in_two_runs(spark, base, work):
+        _wait(visits.repeat_clicks_job(stream, f"{work}/out", f"{work}/checkpoint"))
+    return visits.read_click_counts(spark, f"{work}/out")
+
+
+REPEAT_CLICKER_BLOCKING_SQL = CLICK_ROWS_CTE + """
+, p AS (
+  SELECT dt, ad_id, user_id, row_number() OVER (ORDER BY "timestamp", topic, "partition", "offset", row_pos) AS place
+  FROM daily_clicks WHERE user_id IS NOT NULL AND ad_id IS NOT NULL
+), n AS (SELECT *, row_number() OVER (PARTITION BY user_id, dt, ad_id ORDER BY place) AS nth FROM p),
+b AS (SELECT user_id, min(place) AS since FROM n WHERE nth = 100 GROUP BY 1)
+SELECT dt, ad_id, count(*) FILTER (WHERE since IS NULL OR place <= since) AS counted_clicks,
+       count(*) FILTER (WHERE place > since) AS blocked_clicks
+FROM p LEFT JOIN b USING (user_id) GROUP BY 1, 2"""
