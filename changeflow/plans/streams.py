@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.columns import SOURCE_OFFSET_SECONDS
 from changeflow.operators.clicks import click_rows, daily_clicks, with_batch
 from changeflow.plans.binlog import AUDIT_EXCLUDE
 from changeflow.plans.changes import AD_COLUMNS
@@ -301,3 +302,44 @@ b AS (SELECT user_id, min(place) AS since FROM n WHERE nth = 100 GROUP BY 1)
 SELECT dt, ad_id, count(*) FILTER (WHERE since IS NULL OR place <= since) AS counted_clicks,
        count(*) FILTER (WHERE place > since) AS blocked_clicks
 FROM p LEFT JOIN b USING (user_id) GROUP BY 1, 2"""
+
+
+def click_table_merged_live(spark: SparkSession, base: str, merge_every: int = 5) -> DataFrame:
+    """Rows per day that a reader of the streamed click table sees at each midnight, while its small parts are merged.
+
+    The saved topic is handed to the running job a local day at a time. Halfway
+    the job is stopped; it resumes with the next day's records.
+    """
+    work = work_dir(spark, "click_table_merged_live")
+    records = read_table(spark, base, "topic_records")
+    day = F.floor((F.unix_seconds("timestamp") + SOURCE_OFFSET_SECONDS) / 86_400).alias("day")
+    first, last = records.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return spark.createDataFrame([], "looked_at timestamp, dt string, rows long")
+
+    def midnight(number: Column) -> Column:
+        return F.timestamp_seconds(number * 86_400 - SOURCE_OFFSET_SECONDS)
+
+    query = None
+    for number in range(first, last + 1):
+        today = records.filter((F.col("timestamp") >= midnight(F.lit(number))) & (F.col("timestamp") < midnight(F.lit(number + 1))))
+        today.write.mode("append").parquet(f"{work}/records")
+        if query is None:
+            stream = topic_stream(spark, f"{work}/records", fmt="parquet")
+            query = jobs.click_table_job(stream, f"{work}/table", f"{work}/checkpoint", merge_every, processing_time="0 seconds")
+        query.processAllAvailable()
+        seen = runner.read_parts(spark, f"{work}/table", "dt string").groupBy("dt").agg(F.count("*").alias("rows"))
+        runner.write_part(seen, f"{work}/looks", number)
+        if number in ((first + last) // 2, last):
+            query.stop()
+            query = None
+    looks = runner.read_parts(spark, f"{work}/looks", "dt string, rows long").withColumnRenamed(runner.BATCH, "day")
+    busy = runner.read_parts(spark, f"{work}/table", "timestamp timestamp").select(day).distinct()
+    return looks.join(busy, "day").select(midnight(F.col("day") + 1).alias("looked_at"), "dt", "rows")
+
+
+CLICK_TABLE_MERGED_LIVE_SQL = CLICK_ROWS_CTE + """
+, c AS (SELECT dt, floor((epoch("timestamp") + 28800) / 86400) AS arrived, count(*) AS n FROM daily_clicks GROUP BY 1, 2),
+looks AS (SELECT DISTINCT arrived FROM c)
+SELECT to_timestamp((looks.arrived + 1) * 86400 - 28800) AS looked_at, dt, CAST(sum(n) AS BIGINT) AS rows
+FROM looks JOIN c ON c.arrived <= looks.arrived GROUP BY 1, 2"""

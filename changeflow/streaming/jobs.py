@@ -431,6 +431,17 @@ def read_active_batches(spark: SparkSession, out: str, keys: Sequence[str] = ("d
     return parts.groupBy(*keys).agg(F.count_distinct("batch_id").alias("batches"))
 
 
+def click_table_job(records: DataFrame, table: str, checkpoint: str, merge_every: int = runner.MERGE_EVERY,
+                    processing_time: str | None = None):
+    """Append each micro-batch's click rows with a valid day to a table, whose small parts are merged while it is read.
+
+    ``runner.read_parts`` gives the table as it is at that moment: every row
+    once, whether its part is merged, being merged or left by an earlier run.
+    """
+    clicks = daily_clicks(records, keep=("timestamp",))
+    return runner.run(clicks, runner.Parts(table, merge_every), checkpoint, "append", processing_time)
+
+
 BLOCK = "block"
 
 

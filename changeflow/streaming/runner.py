@@ -77,23 +77,41 @@ class Parts:
     moment its write committed, and from then on readers pass over the parts it
     holds. Those are removed one merge later, so a reader that has begun with
     them can finish. A stop at any point leaves either the parts or the whole
-    merged folder. Only folders written by this run are merged and removed.
+    merged folder. What earlier runs left is merged with the rest, so restarts
+    do not add up for readers, but only folders written by this run are removed.
     With ``newest_only``, for jobs whose every part is the whole result, older
     parts are removed without being merged.
     """
 
     def __init__(self, path: str, merge_every: int = MERGE_EVERY, newest_only: bool = False) -> None:
-        self.path, self.merge_every, self.newest_only = path.rstrip("/"), merge_every, newest_only
+        self.path, self.merge_every, self.newest_only = path.rstrip("/"), max(merge_every, 2), newest_only
         self.run = uuid.uuid4().hex[:8]
         self.levels: list[list[tuple[int, int, str]]] = [[]]  # first and last batch, and folder
         self.replaced: list[str] = []
+        self.made: set[str] = set()
+        self.begun = newest_only
+
+    def _take_over(self, spark: SparkSession, batch_id: int) -> None:
+        """Sort the parts that earlier runs left into the levels, larger and older ones higher."""
+        level = 0
+        for folder in reversed(live_parts(spark, self.path)):
+            first, last = _batches_in(folder)
+            while (last - first + 1) >= self.merge_every ** (level + 1):
+                level += 1
+                self.levels.append([])
+            if last < batch_id:
+                self.levels[level].insert(0, (first, last, folder))
+        self.begun = True
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         """Write ``rows`` as the part of a batch. The batches before it are done for good, so their parts may be merged first."""
+        if not self.begun:
+            self._take_over(rows.sparkSession, batch_id)
         for level in range(len(self.levels)):
             if len(self.levels[level]) >= self.merge_every:
                 self._merge(rows.sparkSession, level)
         write_part(rows, self.path, batch_id)
+        self.made.add(part_path(self.path, batch_id))
         self.levels[0].append((batch_id, batch_id, part_path(self.path, batch_id)))
 
     def _merge(self, spark: SparkSession, level: int) -> None:
@@ -104,7 +122,9 @@ class Parts:
             _read_folders(spark, self.path, [p[2] for p in parts]).write.parquet(folder)
         for old in self.replaced:
             _remove(spark, old)
-        self.replaced, self.levels[level] = [p[2] for p in parts], []
+        self.made |= {folder}
+        self.made -= set(self.replaced)
+        self.replaced, self.levels[level] = [p[2] for p in parts if p[2] in self.made], []
         if self.newest_only:
             return
         if level + 1 == len(self.levels):
@@ -143,11 +163,16 @@ def _remove(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _batches_in(folder: str) -> tuple[int, int]:
+    """The first and last batch that a part or merged folder holds."""
+    numbers = folder.rsplit("=", 1)[1].split("-")
+    return int(numbers[0]), int(numbers[1] if len(numbers) > 1 else numbers[0])
+
+
 def live_parts(spark: SparkSession, path: str) -> list[str]:
     """The folders that together hold every batch once: merged ones, and parts and smaller merges that none of them holds."""
     names = _committed_folders(spark, path)
-    ranges = {n: tuple(map(int, n.split("=")[1].split("-")[:2])) for n in names if n.startswith(MERGED + "=")}
-    ranges |= {n: (int(n.split("=")[1]),) * 2 for n in names if n.startswith(BATCH + "=")}
+    ranges = {n: _batches_in(n) for n in names if n.startswith((MERGED + "=", BATCH + "="))}
     live: list[str] = []
     upto = None
     for name in sorted(ranges, key=lambda n: (ranges[n][0], -ranges[n][1], n.startswith(BATCH), n)):

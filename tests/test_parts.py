@@ -50,12 +50,22 @@ def test_a_stop_while_merging_loses_nothing(spark, scratch, monkeypatch):
     assert rows_of(spark, out) == expected
     os.remove(os.path.join(out, merged, "_SUCCESS"))  # as if it had stopped while copying
     assert rows_of(spark, out) == expected
-    again = runner.Parts(out, merge_every=3)  # a new run writes the unfinished batch anew and leaves older folders alone
+    again = runner.Parts(out, merge_every=3)  # a new run writes the unfinished batch anew and removes no older folder
     for i in range(3, 9):
         again(part(spark, i), i)
     assert rows_of(spark, out) == sorted((i, v) for i in range(9) for v in (i, -i))
 
 
+def test_restarts_do_not_add_up_for_readers(spark, scratch):
+    out = os.path.join(scratch, "out")
+    for i in range(24):
+        if i % 2 == 0:
+            write = runner.Parts(out, merge_every=3)  # every run writes two parts only
+        write(part(spark, i), i)
+        assert len(runner.live_parts(spark, out)) <= 8
+    assert rows_of(spark, out) == sorted((i, v) for i in range(24) for v in (i, -i))
+
+
 def test_whole_results_keep_their_newest_parts(spark, scratch):
     out = os.path.join(scratch, "out")
     write = runner.Parts(out, merge_every=2, newest_only=True)
