@@ -277,16 +277,26 @@ FROM (SELECT DISTINCT rowid_ AS r, unnest(json_keys(value)) AS json_key
 GROUP BY json_key"""
 
 
-def dedupe_redelivered_records(spark: SparkSession, base: str) -> DataFrame:
-    """The first delivery of each message; later copies (same topic, partition, key, value) dropped.
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """The record of the smallest offset among those of equal topic, partition, key and value.
 
-    One aggregation on the full key and value keeps it exact; the partial
-    aggregation collapses copies on each executor before the shuffle, so even
-    a large group of identical records leaves every task as one row.
+    Copies are found by the SHA-256 of key and value: a task that reads very
+    many long values then holds only a short digest for each. The digests of a
+    large group of copies leave every task as one row. Whole records move once,
+    spread by their offset, to meet the digests that stay.
     """
-    records = _records(spark, base)
-    first = records.groupBy("topic", "partition", "key", "value").agg(F.min("offset").alias("offset"))
-    return first.select("topic", "partition", "offset", "key", "value")
+    hashes = [F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("key", "value")]
+    marked = records.select("topic", "partition", "offset", "key", "value",
+                            F.unhex(F.sha2(F.concat(*hashes), 256)).alias("_digest"))
+    first = marked.groupBy("topic", "partition", "_digest").agg(F.min("offset").alias("offset"))
+    place = ["topic", "partition", "offset", "_digest"]
+    kept = marked.join(first, place, "left_semi").dropDuplicates(place)
+    return kept.select("topic", "partition", "offset", "key", "value")
+
+
+def dedupe_redelivered_records(spark: SparkSession, base: str) -> DataFrame:
+    """The first delivery of each message; later copies (same topic, partition, key, value) dropped."""
+    return first_deliveries(_records(spark, base))
 
 
 DEDUPE_REDELIVERED_RECORDS_SQL = """

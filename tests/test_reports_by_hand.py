@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -104,3 +105,13 @@ def test_report(spark, base, report):
 
 def test_only_the_first_delivery_stays(spark, base):
     assert sorted(r.offset for r in changes.dedupe_redelivered_records(spark, base).collect()) == [0, 1, 2, 3, 4, 5, 6, 8]
+
+
+def test_copies_are_grouped_without_their_values(spark):
+    rows = [("t", 0, 0, None, "v"), ("t", 0, 1, "v", None), ("t", 0, 2, None, "v"), ("t", 0, 3, None, None), ("t", 0, 4, "", None),
+            ("t", 0, 4, "", None), ("t", 1, 9, None, "v")]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key string, value string")
+    first = changes.first_deliveries(records)
+    assert sorted((r.partition, r.offset) for r in first.collect()) == [(0, 0), (0, 1), (0, 3), (0, 4), (1, 9)]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*\bvalue#", plan)
