@@ -3,9 +3,11 @@ give the same final result as one batch run."""
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changeflow.operators.envelopes import CHANGE_FIELDS, parse_envelopes
 from changeflow.plans import changes, streams
 from changeflow.session import read_table
 from changeflow.sources.topics import topic_stream
@@ -123,6 +125,19 @@ def test_table_folders_survive_a_type_change(spark, scratch):
     assert sorted(r.id for r in items.collect()) == ["18446744073709551615", "7", "x7"]
 
 
+def test_table_folders_read_decoded_changes_in_bounded_pieces(spark, scratch, monkeypatch):
+    """Cached rows would be read in the pieces they were decoded in, which grow with the input."""
+    record = ("t", 0, 0, '{"data": [{"id": "7"}], "database": "shop", "table": "item", "type": "INSERT", "isDdl": false, "es": 1}')
+    batch = parse_envelopes(spark.createDataFrame([record], "topic string, partition int, offset bigint, value string"),
+                            CHANGE_FIELDS + ("mysqlType",), keep_value=True)
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("the batch was cached"))
+    folders = []
+    monkeypatch.setattr(runner, "work_dir", lambda *_: folders.append(f"{scratch}/decoded") or folders[-1])
+    jobs.table_folders_sink(f"{scratch}/tables", f"{scratch}/quarantine")(batch, 0)
+    assert jobs.read_table_folder(spark, f"{scratch}/tables/shop.item").count() == 1
+    assert len(folders) == 1 and not os.path.exists(folders[0])
+
+
 def test_change_audit_goes_on_where_it_stopped(spark, scratch):
     from changeflow.plans import binlog
 
