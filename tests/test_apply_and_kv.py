@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators import apply as applying
-from changeflow.operators import kv
+from changeflow.operators import kv, spread
 
 FIELDS = ("a", "b")
 COLUMNS = {"id": "bigint", "name": "string"}
@@ -193,3 +194,15 @@ def test_uncommitted_versions_are_never_read(spark, scratch):
     assert files.read_latest_version(spark, path).first().x == 1
     target = files.write_version(spark.createDataFrame([(2,)], "x int"), path)
     assert target.endswith("version=2") and files.read_latest_version(spark, path).first().x == 2
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_busy_keys_are_dealt_over_slices_and_join_as_before(spark, how):
+    rows = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), ("lone", 2), (None, 3)], "kv_key string, n int")
+    per_key = spark.createDataFrame([("hot", "h"), ("cold", "c"), ("other", "o")], "_key string, label string")
+    busy = spread.busy_keys(rows, slice_rows=100)
+    assert [tuple(r) for r in busy.collect()] == [("hot", 5)]
+    dealt = spread.join_per_key(rows, per_key, busy, how)
+    plain = rows.join(per_key, F.col("kv_key") == F.col("_key"), how)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, plain.collect()))
+    assert dealt.columns == plain.columns
