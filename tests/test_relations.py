@@ -50,6 +50,15 @@ def test_similar_items_whatever_counts_as_busy(spark):
         assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
 
 
+def test_pairs_of_similar_items_carry_no_user_lists(spark):
+    """Lists of busy users, repeated for every pair, would fill the memory of a task."""
+    rows = spark.createDataFrame([(f"ad{i % 3}", f"user{i // 3}") for i in range(30)], "ad string, who string")
+    found = overlap.most_similar(rows, "ad", "who", busy_items=2)
+    assert {(r.ad, r.related_ad, r.common_users) for r in found.collect()} == {
+        (f"ad{a}", f"ad{b}", 10) for a in range(3) for b in range(3) if a != b}
+    assert "array_intersect" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rollback_gives_the_earlier_table(spark):
     draw, entries, table, tables = random.Random(3), [], {}, [{}]
     for at in range(60):
